@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from souk.plans import approximate as A
 from souk.plans import baskets as B
 from souk.plans import customers as C
+from souk.plans import models as ML
 from souk.plans import delivery as D
 from souk.plans import profiling as P
 from souk.plans import quality as Q
+from souk.plans import refresh as R
 from souk.plans import sales as SA
 from souk.plans import text as T
 from souk.sources.catalog import publish_table
+from souk.sources.raw import raw_glob
+from souk.streaming import jobs as ST
 from souk.warehouse import Warehouse
 
 
@@ -293,3 +297,65 @@ def product_copurchase_components(spark: SparkSession, source_dir: str) -> DataF
 
 def product_copurchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.product_copurchase_rank(Warehouse(spark, source_dir).stg_order_items)
+
+
+# The batch refresh and reading back what it stored.
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.refresh_warehouse(Warehouse(spark, source_dir))
+
+
+def mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored = monthly_category_sales(spark, source_dir)
+    return R.mart_preview(stored)
+
+
+# Models.
+def low_review_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ML.low_review_classifier(Warehouse(spark, source_dir).order_fact)
+
+
+def delivery_days_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ML.delivery_days_regression(Warehouse(spark, source_dir).order_fact)
+
+
+def rfm_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ML.rfm_kmeans_segments(Warehouse(spark, source_dir).order_fact)
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ML.monthly_revenue_forecast(SA.monthly_revenue_trend(Warehouse(spark, source_dir).order_fact))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return ML.product_recommendations(w.order_fact, w.stg_order_items)
+
+
+# Streams over the raw files, each run in a fresh working folder.
+def stream_hourly_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = ST.new_work_dir(spark, "hourly_order_counts")
+    return ST.hourly_order_counts(spark, raw_glob(source_dir, "order_headers"), work)
+
+
+def stream_dedup_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = ST.new_work_dir(spark, "dedup_order_rows")
+    return ST.dedup_order_rows(spark, raw_glob(source_dir, "order_headers"), work)
+
+
+def stream_latest_review_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = ST.new_work_dir(spark, "latest_review_per_order")
+    return ST.latest_review_per_order(spark, raw_glob(source_dir, "reviews"), work)
+
+
+def stream_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = ST.new_work_dir(spark, "order_fact")
+    paths = {t: raw_glob(source_dir, t) for t in ST.FACT_SOURCES}
+    return ST.OrderFactStream(spark, work).run(paths)
+
+
+def stream_weekly_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams order-fact rows written as files into the job's own input folder."""
+    work = ST.new_work_dir(spark, "weekly_revenue_by_state")
+    fact = Warehouse(spark, source_dir).order_fact
+    fact.write.parquet(f"{work}/input")
+    return ST.weekly_revenue_by_state(spark, f"{work}/input", fact.schema, work)

@@ -98,3 +98,8 @@ def read_raw_tables(spark: SparkSession, source_dir: str, tables=RAW_TABLES) ->
     and pushes its filters into the Parquet reader.
     """
     return {t: read_raw_table(spark, source_dir, t) for t in tables}
+
+
+def raw_glob(source_dir: str, table: str) -> str:
+    """A path pattern matching the raw table's file or folder, for file streams."""
+    return os.path.join(source_dir, f"{table}.parquet*")

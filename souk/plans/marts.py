@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.aggregates import rounded_mean
+from souk.functions.sql import pct_sql, rounded_mean_sql, rounded_ratio_sql
 from souk.functions.scalars import (
     calendar_days,
     month_start,
@@ -21,6 +22,7 @@ from souk.functions.scalars import (
 )
 from souk.operators.filters import delivered_orders, is_live
 from souk.operators.windows import share_of_total
+from souk.plans.staging import STAGING_SQL
 
 ORDER_FACT_COLUMNS = (
     "order_id",
@@ -281,3 +283,95 @@ def marts(stg: dict[str, DataFrame], fact: DataFrame | None = None) -> dict[str,
         "sales_by_state": sales_by_state(source),
         "kpi_table": kpi_table(source, stg["stg_order_items"], stg["stg_payments"], stg["stg_products"]),
     }
+
+
+# Reference SQL (DuckDB) for the marts, over the raw tables.
+_FACT_CTE = """, item_totals AS (
+    SELECT order_id, count(*) AS item_count, sum(price) AS goods_value, sum(freight) AS freight_value,
+           sum(price + freight) AS total_value
+    FROM stg_order_items GROUP BY order_id
+), payment_totals AS (
+    SELECT order_id, sum(amount) AS total_paid, max(installments) AS max_installments
+    FROM stg_payments GROUP BY order_id
+), order_fact AS (
+    SELECT o.order_id, o.customer_id, c.customer_unique_id, c.city, c.state, o.status, o.purchased_at,
+           CAST(date_trunc('month', o.purchased_at) AS DATE) AS purchase_month,
+           o.delivered_at, o.estimated_at,
+           CAST(date_diff('day', CAST(o.purchased_at AS DATE), CAST(o.delivered_at AS DATE)) AS INTEGER) AS delivery_days,
+           CASE WHEN o.delivered_at IS NULL THEN NULL WHEN o.delivered_at <= o.estimated_at THEN TRUE ELSE FALSE END AS on_time,
+           CAST(coalesce(i.item_count, 0) AS BIGINT) AS item_count,
+           CAST(coalesce(i.goods_value, 0) AS DECIMAL(20,2)) AS goods_value,
+           CAST(coalesce(i.freight_value, 0) AS DECIMAL(20,2)) AS freight_value,
+           CAST(coalesce(i.total_value, 0) AS DECIMAL(21,2)) AS total_value,
+           CAST(p.total_paid AS DECIMAL(20,2)) AS total_paid,
+           CAST(p.max_installments AS INTEGER) AS max_installments,
+           r.score AS review_score
+    FROM stg_orders o
+    JOIN stg_customers c ON o.customer_id = c.customer_id
+    LEFT JOIN item_totals i ON o.order_id = i.order_id
+    LEFT JOIN payment_totals p ON o.order_id = p.order_id
+    LEFT JOIN stg_reviews r ON o.order_id = r.order_id
+), live_lines AS (
+    SELECT CAST(date_trunc('month', o.purchased_at) AS DATE) AS month, pr.category, pr.category_en,
+           s.order_id, s.product_id, s.seller_id, s.price, s.freight
+    FROM stg_order_items s
+    JOIN stg_orders o ON s.order_id = o.order_id
+    JOIN stg_products pr ON s.product_id = pr.product_id
+    WHERE o.status NOT IN ('canceled', 'unavailable')
+)"""
+
+# Order fact and the relations derived from it, for other reports to build on.
+FACT_SQL = STAGING_SQL + _FACT_CTE
+
+ORDER_FACT_SQL = FACT_SQL + "\nSELECT * FROM order_fact"
+
+MONTHLY_CATEGORY_SALES_SQL = FACT_SQL + f"""
+SELECT month, category, category_en, count(DISTINCT order_id) AS order_count, count(*) AS units_sold,
+       CAST(sum(price) AS DECIMAL(38,2)) AS revenue, CAST(sum(freight) AS DECIMAL(38,2)) AS freight_total,
+       {rounded_mean_sql("price", 2)} AS avg_price
+FROM live_lines GROUP BY month, category, category_en"""
+
+SALES_BY_STATE_SQL = FACT_SQL + f"""
+SELECT state, count(DISTINCT customer_unique_id) AS customer_count, count(*) AS order_count,
+       CAST(sum(total_value) AS DECIMAL(38,2)) AS revenue,
+       {rounded_mean_sql("total_value", 2)} AS avg_order_value,
+       {rounded_mean_sql("delivery_days", 1, scale=0)} AS avg_delivery_days,
+       {rounded_mean_sql("review_score", 2, scale=0)} AS avg_review_score
+FROM order_fact WHERE status = 'delivered' GROUP BY state"""
+
+PAYMENT_MIX_SQL = STAGING_SQL + f""", grouped AS (
+    SELECT payment_type, count(*) AS payment_count, count(DISTINCT order_id) AS order_count,
+           CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount,
+           {rounded_mean_sql("amount", 2)} AS avg_amount,
+           {rounded_mean_sql("installments", 2, scale=0)} AS avg_installments,
+           max(installments) AS max_installments
+    FROM stg_payments GROUP BY payment_type
+)
+SELECT *, {rounded_ratio_sql("100 * total_amount", "sum(total_amount) OVER ()", 2, num_scale=2, den_scale=2)} AS amount_share_pct
+FROM grouped"""
+
+KPI_TABLE_SQL = FACT_SQL + f""", live AS (
+    SELECT * FROM order_fact WHERE status NOT IN ('canceled', 'unavailable')
+), per_person AS (
+    SELECT customer_unique_id, count(*) AS n FROM order_fact GROUP BY customer_unique_id
+), metrics AS (
+    SELECT 1 AS ordinal, 'total_revenue' AS metric, CAST((SELECT sum(total_value) FROM live) AS DECIMAL(38,2)) AS value
+    UNION ALL SELECT 2, 'order_count', CAST((SELECT count(*) FROM order_fact) AS DECIMAL(38,2))
+    UNION ALL SELECT 3, 'delivered_orders', CAST((SELECT count(*) FROM order_fact WHERE status = 'delivered') AS DECIMAL(38,2))
+    UNION ALL SELECT 4, 'canceled_pct', CAST((SELECT {pct_sql("count(*) FILTER (WHERE status = 'canceled')", "count(*)")} FROM order_fact) AS DECIMAL(38,2))
+    UNION ALL SELECT 5, 'avg_order_value', CAST((SELECT {rounded_mean_sql("total_value", 2)} FROM live) AS DECIMAL(38,2))
+    UNION ALL SELECT 6, 'customer_count', CAST((SELECT count(DISTINCT customer_unique_id) FROM order_fact) AS DECIMAL(38,2))
+    UNION ALL SELECT 7, 'repeat_customer_pct', CAST((SELECT {pct_sql("count(*) FILTER (WHERE n > 1)", "count(*)")} FROM per_person) AS DECIMAL(38,2))
+    UNION ALL SELECT 8, 'avg_items_per_order', CAST((SELECT {rounded_mean_sql("item_count", 2, scale=0, where="item_count > 0")} FROM order_fact) AS DECIMAL(38,2))
+    UNION ALL SELECT 9, 'freight_revenue', CAST((SELECT sum(freight_value) FROM live) AS DECIMAL(38,2))
+    UNION ALL SELECT 10, 'avg_delivery_days', CAST((SELECT {rounded_mean_sql("delivery_days", 1, scale=0)} FROM order_fact) AS DECIMAL(38,2))
+    UNION ALL SELECT 11, 'on_time_pct', CAST((SELECT {pct_sql("count(*) FILTER (WHERE on_time)", "count(on_time)")} FROM order_fact) AS DECIMAL(38,2))
+    UNION ALL SELECT 12, 'avg_review_score', CAST((SELECT {rounded_mean_sql("review_score", 2, scale=0)} FROM order_fact) AS DECIMAL(38,2))
+    UNION ALL SELECT 13, 'distinct_products', CAST((SELECT count(DISTINCT product_id) FROM stg_order_items) AS DECIMAL(38,2))
+    UNION ALL SELECT 14, 'category_count', CAST((SELECT count(DISTINCT category) FROM stg_products) AS DECIMAL(38,2))
+    UNION ALL SELECT 15, 'avg_installments', CAST((SELECT {rounded_mean_sql("installments", 2, scale=0)} FROM stg_payments) AS DECIMAL(38,2))
+    UNION ALL SELECT 16, 'credit_card_pct', CAST((SELECT {pct_sql("count(*) FILTER (WHERE payment_type = 'credit_card')", "count(*)")} FROM stg_payments) AS DECIMAL(38,2))
+)
+SELECT CAST(m.ordinal AS INTEGER) AS ordinal, m.metric, CAST(m.value AS DECIMAL(38,2)) AS value, d.description
+FROM metrics m JOIN (VALUES {", ".join(f"({o}, '{d}')" for o, _, d in KPI_DEFINITIONS)}) d(ordinal, description)
+ON m.ordinal = d.ordinal"""

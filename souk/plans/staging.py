@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from souk.functions.sql import title_case_sql
 from souk.functions.scalars import (
     default_if_blank,
     normalize_code,
@@ -188,3 +189,77 @@ def staging(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "stg_payments": stg_payments(raw["payments"]),
         "stg_reviews": stg_reviews(raw["reviews"]),
     }
+
+
+# Reference SQL (DuckDB) for the cleaning steps over the raw tables.  Other
+# reports' reference SQL starts with this WITH clause and adds to it.
+STAGING_SQL = rf"""
+WITH stg_customers AS (
+    SELECT left(customer_id, 64) AS customer_id,
+           left(customer_unique_id, 64) AS customer_unique_id,
+           lpad(customer_zip_code_prefix, 5, '0') AS zip_prefix,
+           {title_case_sql("customer_city")} AS city,
+           upper(trim(customer_state, ' ')) AS state
+    FROM customers WHERE customer_id IS NOT NULL
+), stg_orders AS (
+    SELECT left(order_id, 64) AS order_id, left(customer_id, 64) AS customer_id,
+           lower(trim(order_status, ' ')) AS status,
+           CAST(order_purchase_timestamp AS TIMESTAMP) AS purchased_at,
+           CAST(order_approved_at AS TIMESTAMP) AS approved_at,
+           CAST(order_delivered_carrier_date AS TIMESTAMP) AS carrier_at,
+           CAST(order_delivered_customer_date AS TIMESTAMP) AS delivered_at,
+           CAST(order_estimated_delivery_date AS TIMESTAMP) AS estimated_at
+    FROM order_headers WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
+), stg_order_items AS (
+    SELECT left(order_id, 64) AS order_id,
+           CAST(round(CAST(order_item_id AS DECIMAL(38,18)), 0) AS INTEGER) AS item_seq,
+           left(product_id, 64) AS product_id, left(seller_id, 64) AS seller_id,
+           CAST(shipping_limit_date AS TIMESTAMP) AS ship_by,
+           CAST(price AS DECIMAL(10,2)) AS price, CAST(freight_value AS DECIMAL(10,2)) AS freight
+    FROM order_items
+    WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND CAST(price AS DECIMAL(38,18)) >= 0
+), stg_products AS (
+    SELECT left(p.product_id, 64) AS product_id,
+           coalesce(nullif(trim(p.product_category_name, ' '), ''), '{UNKNOWN_CATEGORY}') AS category,
+           coalesce(nullif(trim(t.product_category_name_english, ' '), ''), '{UNKNOWN_CATEGORY_EN}') AS category_en,
+           CAST(round(CAST(p.product_photos_qty AS DECIMAL(38,18)), 0) AS INTEGER) AS photo_count,
+           CAST(p.product_weight_g AS DECIMAL(38,18)) AS weight_g,
+           CAST(p.product_length_cm AS DECIMAL(38,18)) AS length_cm,
+           CAST(p.product_height_cm AS DECIMAL(38,18)) AS height_cm,
+           CAST(p.product_width_cm AS DECIMAL(38,18)) AS width_cm
+    FROM products p LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name
+    WHERE p.product_id IS NOT NULL
+), stg_payments AS (
+    SELECT left(order_id, 64) AS order_id,
+           CAST(round(CAST(payment_sequential AS DECIMAL(38,18)), 0) AS INTEGER) AS payment_seq,
+           lower(trim(payment_type, ' ')) AS payment_type,
+           CAST(round(CAST(payment_installments AS DECIMAL(38,18)), 0) AS INTEGER) AS installments,
+           CAST(payment_value AS DECIMAL(10,2)) AS amount
+    FROM payments
+    WHERE order_id IS NOT NULL AND lower(trim(payment_type, ' ')) <> 'not_defined'
+), valid_reviews AS (
+    SELECT left(review_id, 64) AS review_id, left(order_id, 64) AS order_id,
+           CAST(round(CAST(review_score AS DECIMAL(38,18)), 0) AS INTEGER) AS score,
+           review_creation_date, review_answer_timestamp
+    FROM reviews
+    WHERE review_id IS NOT NULL AND order_id IS NOT NULL
+      AND CAST(round(CAST(review_score AS DECIMAL(38,18)), 0) AS INTEGER) BETWEEN 1 AND 5
+), stg_reviews AS (
+    SELECT review_id, order_id, score,
+           CAST(review_creation_date AS TIMESTAMP) AS created_at,
+           CAST(review_answer_timestamp AS TIMESTAMP) AS answered_at
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY order_id
+            ORDER BY review_answer_timestamp DESC NULLS FIRST, review_id DESC, score DESC,
+                     review_creation_date DESC NULLS FIRST) AS rn
+        FROM valid_reviews
+    ) WHERE rn = 1
+)"""
+
+STG_CUSTOMERS_SQL = STAGING_SQL + "\nSELECT * FROM stg_customers"
+STG_ORDERS_SQL = STAGING_SQL + "\nSELECT * FROM stg_orders"
+STG_ORDER_ITEMS_SQL = STAGING_SQL + "\nSELECT * FROM stg_order_items"
+STG_PRODUCTS_SQL = STAGING_SQL + "\nSELECT * FROM stg_products"
+STG_PAYMENTS_SQL = STAGING_SQL + "\nSELECT * FROM stg_payments"
+STG_REVIEWS_SQL = STAGING_SQL + "\nSELECT * FROM stg_reviews"

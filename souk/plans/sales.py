@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from souk.functions.aggregates import rounded_mean
 from souk.functions.scalars import pct, rounded_ratio
+from souk.functions.sql import pct_sql, rounded_mean_sql, rounded_ratio_sql
 from souk.operators.filters import LOST_STATUSES, ORDER_STATUSES, is_live
 from souk.operators.ranking import percent_rank_bucket, rows_before
 from souk.operators.windows import share_of_total
+from souk.plans.marts import FACT_SQL
+from souk.plans.staging import STAGING_SQL
 
 # Payment types reported in their own column; the rest go to "other".
 MAIN_PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card")
@@ -180,7 +183,7 @@ def order_value_deciles(fact: DataFrame) -> DataFrame:
 
 def _previous_period_growth(df: DataFrame, partition, order: str, prev_key) -> DataFrame:
     """Add ``prev_revenue`` (the row whose ``order`` equals ``prev_key``) and growth."""
-    w = Window.partitionBy(*partition).orderBy(order)
+    w = Window.partitionBy(*partition).orderBy(F.col(order).asc_nulls_last())
     prev_order = F.lag(order).over(w)
     prev_revenue = F.when(prev_order == prev_key, F.lag("revenue").over(w))
     out = df.withColumn("prev_revenue", prev_revenue)
@@ -202,7 +205,7 @@ def monthly_revenue_trend(fact: DataFrame) -> DataFrame:
     )
     with_prev = _previous_period_growth(monthly, [], "month", F.add_months(F.col("month"), -1))
     running = F.sum("revenue").over(
-        Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.orderBy(F.col("month").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return with_prev.select(
         "month", "orders", "revenue", "prev_revenue", "growth_pct", _money(running).alias("running_revenue")
@@ -317,3 +320,148 @@ def untranslated_categories(products_raw: DataFrame, translation: DataFrame, ite
     return counts.join(units, counts["raw_category"].eqNullSafe(units["_cat"]), "left").select(
         "raw_category", "reason", "products", F.coalesce("units", F.lit(0)).cast("bigint").alias("units")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables.
+_LIVE = "status NOT IN ('canceled', 'unavailable')"
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = FACT_SQL + f""", grouped AS (
+    SELECT category_en, count(*) AS units, CAST(sum(price) AS DECIMAL(38,2)) AS revenue,
+           CAST(coalesce(sum(freight), 0) AS DECIMAL(38,2)) AS freight_total,
+           {rounded_mean_sql("freight", 2)} AS avg_freight
+    FROM live_lines GROUP BY category_en
+)
+SELECT category_en, units, revenue, freight_total,
+       {rounded_ratio_sql("100 * freight_total", "revenue + freight_total", 2, den_scale=2)} AS freight_share_pct,
+       avg_freight
+FROM grouped"""
+
+REVENUE_ROLLUP_STATE_CATEGORY_SQL = FACT_SQL + f"""
+SELECT CASE grouping(f.state, p.category_en) WHEN 0 THEN 'state_category' WHEN 1 THEN 'state' ELSE 'all' END AS level,
+       f.state, p.category_en, count(*) AS units, CAST(sum(s.price) AS DECIMAL(38,2)) AS revenue
+FROM stg_order_items s
+JOIN order_fact f ON s.order_id = f.order_id
+JOIN stg_products p ON s.product_id = p.product_id
+WHERE f.{_LIVE}
+GROUP BY ROLLUP (f.state, p.category_en)"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = FACT_SQL + f"""
+SELECT item_count, count(*) AS orders, count(*) FILTER (WHERE {_LIVE}) AS live_orders,
+       {rounded_mean_sql("total_value", 2)} AS avg_total_value,
+       {rounded_mean_sql("review_score", 2, scale=0)} AS avg_review_score
+FROM order_fact GROUP BY item_count"""
+
+CANCELLATION_RATE_BY_STATE_SQL = FACT_SQL + f"""
+SELECT state, count(*) AS orders, count(*) FILTER (WHERE status = 'canceled') AS canceled,
+       count(*) FILTER (WHERE status = 'unavailable') AS unavailable,
+       count(*) FILTER (WHERE status IS NULL OR status NOT IN {ORDER_STATUSES}) AS unknown_status,
+       {pct_sql("count(*) FILTER (WHERE status IN ('canceled', 'unavailable'))", "count(*)")} AS lost_pct,
+       CAST(coalesce(sum(total_value) FILTER (WHERE status IN ('canceled', 'unavailable')), 0) AS DECIMAL(38,2)) AS lost_value
+FROM order_fact GROUP BY state"""
+
+PAYMENT_TYPE_BY_MONTH_SQL = FACT_SQL + """
+SELECT CAST(date_trunc('month', o.purchased_at) AS DATE) AS month,
+""" + ",\n".join(
+    f"       CAST(coalesce(sum(p.amount) FILTER (WHERE p.payment_type = '{t}'), 0) AS DECIMAL(38,2)) AS {t}"
+    for t in MAIN_PAYMENT_TYPES
+) + f""",
+       CAST(coalesce(sum(p.amount) FILTER (WHERE p.payment_type NOT IN {MAIN_PAYMENT_TYPES}), 0) AS DECIMAL(38,2)) AS other,
+       CAST(coalesce(sum(p.amount), 0) AS DECIMAL(38,2)) AS total
+FROM stg_payments p JOIN stg_orders o ON p.order_id = o.order_id
+WHERE o.purchased_at IS NOT NULL
+GROUP BY 1"""
+
+MULTI_PAYMENT_ORDERS_SQL = STAGING_SQL + """
+SELECT order_id, count(*) AS payments, list_sort(list(DISTINCT payment_type)) AS payment_types,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE payment_type = 'voucher'), 0) AS DECIMAL(38,2)) AS voucher_amount,
+       max(payment_seq) AS max_seq
+FROM stg_payments GROUP BY order_id HAVING count(*) >= 2"""
+
+ORDER_VALUE_DECILES_SQL = FACT_SQL + f""", ranked AS (
+    SELECT total_value, rank() OVER (ORDER BY total_value) AS rk, count(*) OVER () AS n
+    FROM order_fact WHERE {_LIVE}
+), banded AS (
+    SELECT total_value,
+           CAST(CASE WHEN n <= 1 THEN 1 ELSE least(10, 1 + (10 * (rk - 1)) // (n - 1)) END AS INTEGER) AS decile
+    FROM ranked
+), grouped AS (
+    SELECT decile, count(*) AS orders, min(total_value) AS min_value, max(total_value) AS max_value,
+           CAST(sum(total_value) AS DECIMAL(38,2)) AS revenue
+    FROM banded GROUP BY decile
+)
+SELECT *, {rounded_ratio_sql("100 * revenue", "sum(revenue) OVER ()", 2, den_scale=2)} AS revenue_share_pct
+FROM grouped"""
+
+MONTHLY_REVENUE_TREND_SQL = FACT_SQL + f""", monthly AS (
+    SELECT purchase_month AS month, count(*) AS orders, CAST(sum(total_value) AS DECIMAL(38,2)) AS revenue
+    FROM order_fact WHERE {_LIVE} GROUP BY purchase_month
+), with_prev AS (
+    SELECT m.*, p.revenue AS prev_revenue
+    FROM monthly m LEFT JOIN monthly p ON p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+)
+SELECT month, orders, revenue, prev_revenue,
+       {rounded_ratio_sql("100 * (revenue - prev_revenue)", "prev_revenue", 2, den_scale=2)} AS growth_pct,
+       CAST(sum(revenue) OVER (ORDER BY month NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_revenue
+FROM with_prev"""
+
+CATEGORY_YOY_GROWTH_SQL = FACT_SQL + f""", yearly AS (
+    SELECT category_en, CAST(year(month) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS units,
+           CAST(sum(price) AS DECIMAL(38,2)) AS revenue
+    FROM live_lines GROUP BY category_en, year(month)
+)
+SELECT y.category_en, y.year, y.units, y.revenue, p.revenue AS prev_revenue,
+       {rounded_ratio_sql("100 * (y.revenue - p.revenue)", "p.revenue", 2, den_scale=2)} AS growth_pct
+FROM yearly y LEFT JOIN yearly p ON p.category_en = y.category_en AND p.year = y.year - 1"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = FACT_SQL + f""", per_product AS (
+    SELECT category_en, product_id, count(*) AS units, CAST(sum(price) AS DECIMAL(38,2)) AS revenue
+    FROM live_lines GROUP BY category_en, product_id
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY category_en ORDER BY revenue DESC, units DESC, product_id) AS rank
+    FROM per_product
+)
+SELECT category_en, CAST(rank AS INTEGER) AS rank, product_id, units, revenue FROM ranked WHERE rank <= {TOP_PRODUCTS_PER_CATEGORY}"""
+
+INSTALLMENT_VALUE_BANDS_SQL = STAGING_SQL + """
+SELECT CASE WHEN amount < 0 THEN 'below_0' WHEN amount < 50 THEN '0_50' WHEN amount < 100 THEN '50_100'
+            WHEN amount < 200 THEN '100_200' WHEN amount < 500 THEN '200_500' WHEN amount < 1000 THEN '500_1000'
+            ELSE '1000_plus' END AS band,
+       count(*) AS payments,
+       """ + rounded_mean_sql("installments", 2, scale=0) + """ AS avg_installments,
+       max(installments) AS max_installments,
+       """ + pct_sql("count(*) FILTER (WHERE installments <= 1)", "count(installments)") + """ AS single_pct
+FROM stg_payments WHERE payment_type = 'credit_card' AND amount IS NOT NULL GROUP BY 1"""
+
+PAYMENT_RECONCILIATION_SQL = FACT_SQL + """
+SELECT order_id, status, total_value, total_paid, CAST(total_paid - total_value AS DECIMAL(22,2)) AS difference,
+       CASE WHEN total_paid IS NULL THEN 'unpaid' WHEN total_paid > total_value THEN 'overpaid' ELSE 'underpaid' END AS kind
+FROM order_fact WHERE total_paid IS NULL OR total_paid <> total_value"""
+
+SELLER_PERFORMANCE_SQL = FACT_SQL + f"""
+SELECT s.seller_id, count(*) AS units, count(DISTINCT s.order_id) AS orders,
+       CAST(sum(s.price) AS DECIMAL(38,2)) AS revenue, CAST(sum(s.freight) AS DECIMAL(38,2)) AS freight_total,
+       count(*) FILTER (WHERE NOT f.on_time) AS late_units,
+       {pct_sql("count(*) FILTER (WHERE f.on_time)", "count(f.on_time)")} AS on_time_pct,
+       {rounded_mean_sql("f.review_score", 2, scale=0)} AS avg_review_score
+FROM stg_order_items s JOIN order_fact f ON s.order_id = f.order_id
+GROUP BY s.seller_id"""
+
+UNTRANSLATED_CATEGORIES_SQL = FACT_SQL + """, per_code AS (
+    SELECT product_category_name AS code,
+           bool_or(coalesce(trim(product_category_name_english, ' ') <> '', FALSE)) AS named
+    FROM category_translation GROUP BY product_category_name
+), classified AS (
+    SELECT p.product_category_name AS raw_category, left(p.product_id, 64) AS product_id,
+           CASE WHEN c.code IS NULL THEN 'no_match' ELSE 'blank_translation' END AS reason
+    FROM products p LEFT JOIN per_code c ON p.product_category_name = c.code
+    WHERE p.product_id IS NOT NULL AND NOT coalesce(c.named, FALSE)
+), counts AS (
+    SELECT raw_category, reason, count(*) AS products FROM classified GROUP BY raw_category, reason
+), units AS (
+    SELECT i.raw_category, count(*) AS units
+    FROM stg_order_items s JOIN (SELECT DISTINCT raw_category, product_id FROM classified) i ON s.product_id = i.product_id
+    GROUP BY i.raw_category
+)
+SELECT c.raw_category, c.reason, c.products, CAST(coalesce(u.units, 0) AS BIGINT) AS units
+FROM counts c LEFT JOIN units u ON c.raw_category IS NOT DISTINCT FROM u.raw_category"""

@@ -29,7 +29,7 @@ def normalize(value):
     if isinstance(value, decimal.Decimal):
         return str(value.normalize()) if value != 0 else "0"
     if isinstance(value, float):
-        return round(value, 9)
+        return round(value, 6)
     if isinstance(value, int):
         return str(value)
     if isinstance(value, (datetime.datetime, datetime.date)):

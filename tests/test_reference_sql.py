@@ -5,7 +5,7 @@ import os
 import pytest
 
 from souk import jobs
-from souk.plans import marts, staging
+from souk.plans import marts, sales, staging
 from tests.oracle import assert_same
 
 CASES = {
@@ -20,6 +20,20 @@ CASES = {
     "sales_by_state": (jobs.sales_by_state, marts.SALES_BY_STATE_SQL),
     "payment_mix": (jobs.payment_mix, marts.PAYMENT_MIX_SQL),
     "kpi_table": (jobs.kpi_table, marts.KPI_TABLE_SQL),
+    "freight_share_by_category": (jobs.freight_share_by_category, sales.FREIGHT_SHARE_BY_CATEGORY_SQL),
+    "revenue_rollup_state_category": (jobs.revenue_rollup_state_category, sales.REVENUE_ROLLUP_STATE_CATEGORY_SQL),
+    "basket_size_distribution": (jobs.basket_size_distribution, sales.BASKET_SIZE_DISTRIBUTION_SQL),
+    "cancellation_rate_by_state": (jobs.cancellation_rate_by_state, sales.CANCELLATION_RATE_BY_STATE_SQL),
+    "payment_type_by_month": (jobs.payment_type_by_month, sales.PAYMENT_TYPE_BY_MONTH_SQL),
+    "multi_payment_orders": (jobs.multi_payment_orders, sales.MULTI_PAYMENT_ORDERS_SQL),
+    "order_value_deciles": (jobs.order_value_deciles, sales.ORDER_VALUE_DECILES_SQL),
+    "monthly_revenue_trend": (jobs.monthly_revenue_trend, sales.MONTHLY_REVENUE_TREND_SQL),
+    "category_yoy_growth": (jobs.category_yoy_growth, sales.CATEGORY_YOY_GROWTH_SQL),
+    "top_products_per_category": (jobs.top_products_per_category, sales.TOP_PRODUCTS_PER_CATEGORY_SQL),
+    "installment_value_bands": (jobs.installment_value_bands, sales.INSTALLMENT_VALUE_BANDS_SQL),
+    "payment_reconciliation": (jobs.payment_reconciliation, sales.PAYMENT_RECONCILIATION_SQL),
+    "seller_performance": (jobs.seller_performance, sales.SELLER_PERFORMANCE_SQL),
+    "untranslated_categories": (jobs.untranslated_categories, sales.UNTRANSLATED_CATEGORIES_SQL),
 }
 
 SAMPLES = ["sf0.01", "odd"]

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from souk.functions.aggregates import rounded_mean
 from souk.functions.scalars import calendar_days, month_start, pct
+from souk.functions.sql import pct_sql, rounded_mean_sql
 from souk.operators.filters import is_live
+from souk.plans.marts import FACT_SQL
 
 # Nearest-rank percentiles reported by the percentile tables.
 PERCENTILES = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
@@ -178,3 +180,85 @@ def order_timeline_anomalies(orders: DataFrame) -> DataFrame:
     counts = orders.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks])
     pairs = [F.struct(F.lit(name).alias("anomaly"), F.col(name).alias("order_rows")) for name, _ in checks]
     return counts.select(F.explode(F.array(*pairs)).alias("a")).select("a.*")
+
+
+# Reference SQL (DuckDB) over the raw tables.
+def _nearest_rank_sql(col: str, pct: int) -> str:
+    """Value at 1-based position ceil(pct% of n) of the sorted non-NULL values."""
+    return f"list_sort(list({col}))[CAST((count({col}) * {pct} + 99) // 100 AS INTEGER)]"
+
+
+def _seconds_sql(start: str, end: str) -> str:
+    return f"(epoch({end}) - epoch({start}))"
+
+
+DELIVERY_PERFORMANCE_BY_STATE_MONTH_SQL = FACT_SQL + f"""
+SELECT state, purchase_month, count(*) AS delivered, count(*) FILTER (WHERE NOT on_time) AS late,
+       {pct_sql("count(*) FILTER (WHERE on_time)", "count(*)")} AS on_time_pct,
+       {rounded_mean_sql("delivery_days", 1, scale=0)} AS avg_delivery_days,
+       max(delivery_days) AS max_delivery_days
+FROM order_fact WHERE delivered_at IS NOT NULL GROUP BY state, purchase_month"""
+
+LATE_DELIVERY_REVIEW_IMPACT_SQL = FACT_SQL + f""", bucketed AS (
+    SELECT review_score,
+           CASE WHEN delivered_at IS NULL THEN 'not_delivered'
+                WHEN estimated_at IS NULL THEN 'no_estimate'
+                WHEN on_time THEN 'on_time'
+                WHEN date_diff('day', CAST(estimated_at AS DATE), CAST(delivered_at AS DATE)) <= 0 THEN 'late_0'
+                WHEN date_diff('day', CAST(estimated_at AS DATE), CAST(delivered_at AS DATE)) <= 3 THEN 'late_1_3'
+                WHEN date_diff('day', CAST(estimated_at AS DATE), CAST(delivered_at AS DATE)) <= 7 THEN 'late_4_7'
+                ELSE 'late_8_plus' END AS bucket
+    FROM order_fact WHERE review_score IS NOT NULL
+)
+SELECT bucket, count(*) AS orders, {rounded_mean_sql("review_score", 2, scale=0)} AS avg_review_score,
+       {pct_sql("count(*) FILTER (WHERE review_score <= 2)", "count(*)")} AS low_score_pct
+FROM bucketed GROUP BY bucket"""
+
+SELLER_HANDOFF_DELAYS_SQL = FACT_SQL + f"""
+SELECT s.seller_id, count(*) AS handed_units, count(*) FILTER (WHERE o.carrier_at > s.ship_by) AS late_units,
+       {pct_sql("count(*) FILTER (WHERE o.carrier_at > s.ship_by)", "count(*)")} AS late_pct,
+       CAST(max(CASE WHEN o.carrier_at > s.ship_by THEN floor({_seconds_sql("s.ship_by", "o.carrier_at")} / 3600) END) AS BIGINT) AS max_delay_hours
+FROM stg_order_items s JOIN stg_orders o ON s.order_id = o.order_id
+WHERE o.carrier_at IS NOT NULL AND s.ship_by IS NOT NULL
+GROUP BY s.seller_id"""
+
+APPROVAL_LAG_PERCENTILES_SQL = FACT_SQL + f""", lags AS (
+    SELECT CAST(date_trunc('month', purchased_at) AS DATE) AS month,
+           CAST({_seconds_sql("purchased_at", "approved_at")} AS BIGINT) AS lag
+    FROM stg_orders WHERE purchased_at IS NOT NULL AND approved_at IS NOT NULL
+)
+SELECT month, count(*) AS orders,
+       {_nearest_rank_sql("lag", 50)} AS p50_seconds, {_nearest_rank_sql("lag", 90)} AS p90_seconds,
+       {_nearest_rank_sql("lag", 99)} AS p99_seconds, max(lag) AS max_seconds
+FROM lags GROUP BY month"""
+
+DELIVERY_DAYS_PERCENTILES_BY_STATE_SQL = FACT_SQL + f"""
+SELECT state, count(*) AS deliveries,
+       {_nearest_rank_sql("delivery_days", 50)} AS p50_days, {_nearest_rank_sql("delivery_days", 90)} AS p90_days,
+       {_nearest_rank_sql("delivery_days", 99)} AS p99_days,
+       {rounded_mean_sql("delivery_days", 2, scale=0)} AS mean_days
+FROM order_fact WHERE delivery_days IS NOT NULL GROUP BY state"""
+
+REVIEW_RESPONSE_TIMES_SQL = FACT_SQL + f"""
+SELECT score, count(*) AS reviews, count(*) FILTER (WHERE answered_at IS NULL) AS unanswered,
+       avg({_seconds_sql("created_at", "answered_at")} / 3600.0) AS avg_response_hours,
+       max({_seconds_sql("created_at", "answered_at")} / 3600.0) AS max_response_hours
+FROM stg_reviews GROUP BY score"""
+
+PURCHASE_WEEKDAY_HOUR_MATRIX_SQL = FACT_SQL + """
+SELECT CAST(isodow(purchased_at) AS INTEGER) AS weekday, CAST(hour(purchased_at) AS INTEGER) AS hour,
+       count(*) AS orders, count(*) FILTER (WHERE status NOT IN ('canceled', 'unavailable')) AS live_orders
+FROM stg_orders WHERE purchased_at IS NOT NULL GROUP BY 1, 2"""
+
+ORDER_TIMELINE_ANOMALIES_SQL = FACT_SQL + """
+SELECT anomaly, order_rows FROM (
+    SELECT count(*) FILTER (WHERE approved_at < purchased_at) AS approved_before_purchase,
+           count(*) FILTER (WHERE carrier_at < approved_at) AS carrier_before_approval,
+           count(*) FILTER (WHERE delivered_at < purchased_at) AS delivered_before_purchase,
+           count(*) FILTER (WHERE delivered_at < carrier_at) AS delivered_before_carrier,
+           count(*) FILTER (WHERE delivered_at IS NOT NULL AND status IS DISTINCT FROM 'delivered') AS delivered_without_status,
+           count(*) FILTER (WHERE status = 'delivered' AND delivered_at IS NULL) AS delivered_status_without_time,
+           count(*) FILTER (WHERE estimated_at < purchased_at) AS estimate_before_purchase
+    FROM stg_orders
+) UNPIVOT (order_rows FOR anomaly IN (approved_before_purchase, carrier_before_approval, delivered_before_purchase,
+    delivered_before_carrier, delivered_without_status, delivered_status_without_time, estimate_before_purchase))"""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from souk import jobs
-from souk.plans import marts, sales, staging
+from souk.plans import delivery, marts, sales, staging
 from tests.oracle import assert_same
 
 CASES = {
@@ -34,6 +34,14 @@ CASES = {
     "payment_reconciliation": (jobs.payment_reconciliation, sales.PAYMENT_RECONCILIATION_SQL),
     "seller_performance": (jobs.seller_performance, sales.SELLER_PERFORMANCE_SQL),
     "untranslated_categories": (jobs.untranslated_categories, sales.UNTRANSLATED_CATEGORIES_SQL),
+    "delivery_performance_by_state_month": (jobs.delivery_performance_by_state_month, delivery.DELIVERY_PERFORMANCE_BY_STATE_MONTH_SQL),
+    "late_delivery_review_impact": (jobs.late_delivery_review_impact, delivery.LATE_DELIVERY_REVIEW_IMPACT_SQL),
+    "seller_handoff_delays": (jobs.seller_handoff_delays, delivery.SELLER_HANDOFF_DELAYS_SQL),
+    "approval_lag_percentiles": (jobs.approval_lag_percentiles, delivery.APPROVAL_LAG_PERCENTILES_SQL),
+    "delivery_days_percentiles_by_state": (jobs.delivery_days_percentiles_by_state, delivery.DELIVERY_DAYS_PERCENTILES_BY_STATE_SQL),
+    "review_response_times": (jobs.review_response_times, delivery.REVIEW_RESPONSE_TIMES_SQL),
+    "purchase_weekday_hour_matrix": (jobs.purchase_weekday_hour_matrix, delivery.PURCHASE_WEEKDAY_HOUR_MATRIX_SQL),
+    "order_timeline_anomalies": (jobs.order_timeline_anomalies, delivery.ORDER_TIMELINE_ANOMALIES_SQL),
 }
 
 SAMPLES = ["sf0.01", "odd"]

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 def rows_before(df: DataFrame, value: str, ascending: bool = True, partitions: int | None = None) -> DataFrame:
     """Add ``_before``, the number of rows whose ``value`` sorts strictly first,
-    and ``_total``, the number of ranked rows.
+    and ``_total``, the number of rows of ``df``.
 
-    With ``ascending=False`` larger values sort first.  NULL values are not
-    ranked (both columns are NULL for them) and do not count for other rows.
-    Equal values get equal counts, so ``1 + _before`` is the SQL ``rank``.
+    With ``ascending=False`` larger values sort first.  NULL sorts after every
+    value, as in SQL's default ascending order, so ``1 + _before`` is SQL's
+    ``rank()`` over the whole table.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.col(value).asc() if ascending else F.col(value).desc()
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    key = F.col(value).asc_nulls_last() if ascending else F.col(value).desc_nulls_last()
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     sliced = counts.repartitionByRange(n_parts, key).withColumn("_slice", F.spark_partition_id())
     within = Window.partitionBy("_slice").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local", F.coalesce(F.sum("_n").over(within), F.lit(0)))
@@ -42,7 +42,7 @@ def rows_before(df: DataFrame, value: str, ascending: bool = True, partitions: i
     ranked = local.join(F.broadcast(offsets), "_slice").select(
         F.col(value).alias("_v"), (F.col("_offset") + F.col("_local")).alias("_before"), "_total"
     )
-    return df.join(ranked, F.col(value) == F.col("_v"), "left").drop("_v")
+    return df.join(ranked, F.col(value).eqNullSafe(F.col("_v")), "left").drop("_v")
 
 
 def percent_rank_bucket(before: str, total: str, buckets: int) -> Column:

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from souk.functions.aggregates import rounded_mean
 from souk.functions.scalars import calendar_days, pct
+from souk.functions.sql import pct_sql, rounded_mean_sql
 from souk.operators.filters import is_live
 from souk.operators.ranking import percent_rank_bucket, rows_before
+from souk.plans.marts import FACT_SQL
+from souk.plans.staging import STAGING_SQL
 
 # Gap between two orders of one person that still belongs to one session.
 SESSION_GAP = "30 minutes"
@@ -232,3 +235,128 @@ def first_purchase_category(fact: DataFrame, items: DataFrame, products: DataFra
     return first.groupBy(F.col("_first.category_en").alias("category_en")).agg(
         F.count(F.lit(1)).alias("new_customers")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables.
+_PERSONS = "customer_unique_id IS NOT NULL"
+
+
+def _score_sql(rank: str) -> str:
+    return f"CAST(CASE WHEN n <= 1 THEN 1 ELSE least({RFM_BUCKETS}, 1 + ({RFM_BUCKETS} * ({rank} - 1)) // (n - 1)) END AS INTEGER)"
+
+
+COHORT_RETENTION_SQL = FACT_SQL + f""", pm AS (
+    SELECT DISTINCT customer_unique_id, purchase_month AS month FROM order_fact
+    WHERE {_PERSONS} AND purchase_month IS NOT NULL
+), c AS (
+    SELECT *, min(month) OVER (PARTITION BY customer_unique_id) AS cohort_month FROM pm
+), g AS (
+    SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS month_offset,
+           count(*) AS active_customers
+    FROM c GROUP BY 1, 2
+), s AS (
+    SELECT *, max(CASE WHEN month_offset = 0 THEN active_customers END) OVER (PARTITION BY cohort_month) AS cohort_size FROM g
+)
+SELECT cohort_month, month_offset, cohort_size, active_customers,
+       {pct_sql("active_customers", "cohort_size")} AS retention_pct
+FROM s"""
+
+RFM_SCORES_SQL = FACT_SQL + f""", live AS (
+    SELECT * FROM order_fact WHERE status NOT IN ('canceled', 'unavailable') AND {_PERSONS}
+), pp AS (
+    SELECT customer_unique_id, max(CAST(purchased_at AS DATE)) AS last, count(DISTINCT order_id) AS frequency,
+           CAST(sum(total_value) AS DECIMAL(38,2)) AS monetary
+    FROM live GROUP BY customer_unique_id
+), m AS (
+    SELECT pp.*, CAST(date_diff('day', last, (SELECT max(CAST(purchased_at AS DATE)) FROM live)) AS INTEGER) AS recency_days
+    FROM pp
+), r AS (
+    SELECT *, rank() OVER (ORDER BY recency_days ASC NULLS LAST) AS rr, rank() OVER (ORDER BY frequency DESC) AS fr,
+           rank() OVER (ORDER BY monetary DESC) AS mr, count(*) OVER () AS n
+    FROM m
+), s AS (
+    SELECT customer_unique_id, recency_days, frequency, monetary,
+           {_score_sql("rr")} AS r_score, {_score_sql("fr")} AS f_score, {_score_sql("mr")} AS m_score
+    FROM r
+)
+SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code FROM s"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = FACT_SQL + f"""
+SELECT customer_unique_id, count(DISTINCT order_id) AS orders, min(purchased_at) AS first_purchase_at,
+       max(purchased_at) AS last_purchase_at,
+       CAST(coalesce(sum(total_value) FILTER (WHERE status NOT IN ('canceled', 'unavailable')), 0) AS DECIMAL(38,2)) AS live_value,
+       CAST(sum(total_paid) AS DECIMAL(38,2)) AS total_paid, count(DISTINCT state) AS states,
+       {rounded_mean_sql("review_score", 2, scale=0)} AS avg_review_score
+FROM order_fact WHERE {_PERSONS} GROUP BY customer_unique_id"""
+
+REPEAT_PURCHASE_INTERVALS_SQL = FACT_SQL + f""", o AS (
+    SELECT customer_unique_id, order_id, min(purchased_at) AS purchased_at FROM order_fact
+    WHERE {_PERSONS} GROUP BY customer_unique_id, order_id
+), gaps AS (
+    SELECT customer_unique_id,
+           date_diff('day', CAST(lag(purchased_at) OVER (PARTITION BY customer_unique_id ORDER BY purchased_at NULLS LAST, order_id) AS DATE),
+                     CAST(purchased_at AS DATE)) AS gap
+    FROM o
+)
+SELECT CASE WHEN gap <= 0 THEN 'same_day' WHEN gap <= 7 THEN '1_7' WHEN gap <= 30 THEN '8_30'
+            WHEN gap <= 90 THEN '31_90' WHEN gap <= 365 THEN '91_365' ELSE 'over_365' END AS bucket,
+       count(*) AS gaps, count(DISTINCT customer_unique_id) AS persons
+FROM gaps WHERE gap IS NOT NULL GROUP BY 1"""
+
+_PERSON_ORDERS_SQL = """, po AS (
+    SELECT o.*, c.customer_unique_id, c.zip_prefix, c.city, c.state
+    FROM stg_orders o JOIN stg_customers c ON o.customer_id = c.customer_id
+    WHERE c.customer_unique_id IS NOT NULL AND o.purchased_at IS NOT NULL
+)"""
+
+PURCHASE_SESSIONS_SQL = STAGING_SQL + _PERSON_ORDERS_SQL + f""", flagged AS (
+    SELECT *, CASE WHEN lag(purchased_at) OVER w IS NULL
+                     OR purchased_at > lag(purchased_at) OVER w + INTERVAL {SESSION_GAP} THEN 1 ELSE 0 END AS new_session
+    FROM po WINDOW w AS (PARTITION BY customer_unique_id ORDER BY purchased_at)
+), numbered AS (
+    SELECT *, sum(new_session) OVER (PARTITION BY customer_unique_id ORDER BY purchased_at
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+    FROM flagged
+)
+SELECT customer_unique_id, min(purchased_at) AS session_start, max(purchased_at) AS session_end,
+       count(*) AS orders, count(DISTINCT order_id) AS distinct_orders
+FROM numbered GROUP BY customer_unique_id, session"""
+
+CUSTOMER_ADDRESS_HISTORY_SQL = STAGING_SQL + _PERSON_ORDERS_SQL + """, flagged AS (
+    SELECT *, CASE WHEN row_number() OVER w = 1
+                     OR (zip_prefix, city, state) IS DISTINCT FROM lag((zip_prefix, city, state)) OVER w
+                   THEN 1 ELSE 0 END AS new_version
+    FROM po
+    WINDOW w AS (PARTITION BY customer_unique_id
+                 ORDER BY purchased_at NULLS FIRST, order_id NULLS FIRST, zip_prefix NULLS FIRST, city NULLS FIRST, state NULLS FIRST)
+), versioned AS (
+    SELECT *, CAST(sum(new_version) OVER (PARTITION BY customer_unique_id
+              ORDER BY purchased_at NULLS FIRST, order_id NULLS FIRST, zip_prefix NULLS FIRST, city NULLS FIRST, state NULLS FIRST
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS version
+    FROM flagged
+), starts AS (
+    SELECT customer_unique_id, version, zip_prefix, city, state, purchased_at AS valid_from
+    FROM versioned WHERE new_version = 1
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY customer_unique_id ORDER BY version) AS valid_to,
+       lead(version) OVER (PARTITION BY customer_unique_id ORDER BY version) IS NULL AS is_current
+FROM starts"""
+
+CUSTOMER_ADDRESS_CHANGES_SQL = STAGING_SQL + """
+SELECT customer_unique_id, count(*) AS records,
+       count(DISTINCT struct_pack(z := zip_prefix, s := state, c := city)) AS addresses,
+       count(DISTINCT state) AS states, list_sort(list(DISTINCT customer_id)) AS customer_ids
+FROM stg_customers WHERE customer_unique_id IS NOT NULL
+GROUP BY customer_unique_id
+HAVING count(DISTINCT struct_pack(z := zip_prefix, s := state, c := city)) >= 2"""
+
+FIRST_PURCHASE_CATEGORY_SQL = FACT_SQL + f""", candidates AS (
+    SELECT f.customer_unique_id, p.category_en,
+           row_number() OVER (PARTITION BY f.customer_unique_id
+                              ORDER BY f.purchased_at NULLS LAST, s.item_seq NULLS LAST, f.order_id, s.product_id, p.category_en) AS rn
+    FROM order_fact f
+    JOIN stg_order_items s ON f.order_id = s.order_id
+    JOIN stg_products p ON s.product_id = p.product_id
+    WHERE f.{_PERSONS}
+)
+SELECT category_en, count(*) AS new_customers FROM candidates WHERE rn = 1 GROUP BY category_en"""

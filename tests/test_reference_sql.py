@@ -5,7 +5,7 @@ import os
 import pytest
 
 from souk import jobs
-from souk.plans import delivery, marts, sales, staging
+from souk.plans import customers, delivery, marts, sales, staging
 from tests.oracle import assert_same
 
 CASES = {
@@ -42,6 +42,14 @@ CASES = {
     "review_response_times": (jobs.review_response_times, delivery.REVIEW_RESPONSE_TIMES_SQL),
     "purchase_weekday_hour_matrix": (jobs.purchase_weekday_hour_matrix, delivery.PURCHASE_WEEKDAY_HOUR_MATRIX_SQL),
     "order_timeline_anomalies": (jobs.order_timeline_anomalies, delivery.ORDER_TIMELINE_ANOMALIES_SQL),
+    "cohort_retention": (jobs.cohort_retention, customers.COHORT_RETENTION_SQL),
+    "rfm_scores": (jobs.rfm_scores, customers.RFM_SCORES_SQL),
+    "customer_lifetime_summary": (jobs.customer_lifetime_summary, customers.CUSTOMER_LIFETIME_SUMMARY_SQL),
+    "repeat_purchase_intervals": (jobs.repeat_purchase_intervals, customers.REPEAT_PURCHASE_INTERVALS_SQL),
+    "purchase_sessions": (jobs.purchase_sessions, customers.PURCHASE_SESSIONS_SQL),
+    "customer_address_history": (jobs.customer_address_history, customers.CUSTOMER_ADDRESS_HISTORY_SQL),
+    "customer_address_changes": (jobs.customer_address_changes, customers.CUSTOMER_ADDRESS_CHANGES_SQL),
+    "first_purchase_category": (jobs.first_purchase_category, customers.FIRST_PURCHASE_CATEGORY_SQL),
 }
 
 SAMPLES = ["sf0.01", "odd"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.operators.graph import connected_components, copurchase_degree, weighted_pagerank
+from souk.plans.marts import FACT_SQL
 
 # Orders that must hold both products for a pair to be reported.
 PAIR_MIN_ORDERS = 5
@@ -77,3 +78,22 @@ def product_copurchase_rank(items: DataFrame) -> DataFrame:
     return ranks.join(degree, "product_id", "left").select(
         "product_id", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"), "rank"
     )
+
+
+# Reference SQL (DuckDB) over the raw tables.
+PRODUCT_PAIR_COUNTS_SQL = FACT_SQL + f""", baskets AS (SELECT DISTINCT order_id, product_id FROM stg_order_items)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= {PAIR_MIN_ORDERS}"""
+
+CATEGORY_ASSOCIATION_RULES_SQL = FACT_SQL + f""", baskets AS (SELECT DISTINCT order_id, category_en FROM live_lines),
+holding AS (SELECT category_en, count(*) AS n FROM baskets GROUP BY category_en),
+pairs AS (
+    SELECT a.category_en AS antecedent, b.category_en AS consequent, count(*) AS support_orders
+    FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.category_en <> b.category_en
+    GROUP BY 1, 2 HAVING count(*) >= {RULE_MIN_ORDERS}
+)
+SELECT p.antecedent, p.consequent, p.support_orders,
+       p.support_orders / ha.n AS confidence,
+       (p.support_orders / ha.n) / (hb.n / (SELECT count(DISTINCT order_id) FROM baskets)) AS lift
+FROM pairs p JOIN holding ha ON ha.category_en = p.antecedent JOIN holding hb ON hb.category_en = p.consequent"""

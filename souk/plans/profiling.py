@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from souk.functions.scalars import NUMBER_TYPE, normalize_code
 from souk.operators.filters import UNDEFINED_PAYMENT
 from souk.plans import staging as S
+from souk.plans.staging import STAGING_SQL
+from souk.sources.raw import RAW_COLUMNS
 
 # Join keys profiled for hot values: table and column.
 JOIN_KEYS = (
@@ -227,3 +229,83 @@ def rejected_rows(raw: dict[str, DataFrame]) -> DataFrame:
 
 def quarantine_counts(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("source_table", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+
+
+# Reference SQL (DuckDB) over the raw tables.  Every column of each raw
+# table, as the source files hold them.
+ALL_RAW_COLUMNS = {
+    **RAW_COLUMNS,
+    "reviews": (
+        "review_id",
+        "order_id",
+        "review_score",
+        "review_comment_title",
+        "review_comment_message",
+        "review_creation_date",
+        "review_answer_timestamp",
+    ),
+}
+
+RAW_TEXT_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) FILTER (WHERE trim({c}, ' ') = '') AS blanks,
+       count(DISTINCT {c}) AS distinct_values, CAST(min(length({c})) AS INTEGER) AS min_length,
+       CAST(max(length({c})) AS INTEGER) AS max_length,
+       count(*) FILTER (WHERE regexp_matches({c}, '^[ \\t]|[ \\t]$')) AS padded
+FROM {t}"""
+    for t, cols in ALL_RAW_COLUMNS.items()
+    for c in cols
+)
+
+DUPLICATE_RAW_ROWS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       count(*) FILTER (WHERE n >= 2) AS repeated_groups, CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS surplus_rows
+FROM (SELECT {", ".join(cols)}, count(*) AS n FROM {t} GROUP BY ALL)"""
+    for t, cols in ALL_RAW_COLUMNS.items()
+)
+
+KEY_SKEW_PROFILE_SQL = "WITH counts AS (\n" + "\nUNION ALL\n".join(
+    f"""    SELECT '{t}.{c}' AS column_ref, {c} AS value, count(*) AS rows,
+           sum(count(*)) OVER () AS total
+    FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}"""
+    for t, c in JOIN_KEYS
+) + f"""
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY column_ref ORDER BY rows DESC, value) AS rank FROM counts
+)
+SELECT column_ref, CAST(rank AS INTEGER) AS rank, value, rows, rows / total AS share
+FROM ranked WHERE rank <= {HOT_KEYS_PER_COLUMN}"""
+
+REVIEW_ID_REUSE_SQL = """
+SELECT review_id, count(DISTINCT order_id) AS orders, list_sort(list(DISTINCT order_id)) AS order_ids, count(*) AS rows
+FROM reviews WHERE review_id IS NOT NULL AND order_id IS NOT NULL
+GROUP BY review_id HAVING count(DISTINCT order_id) >= 2"""
+
+CONFLICTING_ORDER_VERSIONS_SQL = STAGING_SQL + """, versions AS (SELECT DISTINCT * FROM stg_orders)
+SELECT order_id, count(*) AS versions,
+       list_sort(list(DISTINCT status) FILTER (WHERE status IS NOT NULL)) AS statuses,
+       list_filter([""" + ", ".join(
+    f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{c}' END"
+    for c in sorted(ORDER_VERSION_COLUMNS)
+) + """], lambda x: x IS NOT NULL) AS differing_columns
+FROM versions GROUP BY order_id HAVING count(*) >= 2"""
+
+QUARANTINE_REJECTED_ROWS_SQL = "\nUNION ALL\n".join(
+    [
+        "SELECT source_table, reason, count(*) AS rejected FROM ("
+        + "\nUNION ALL\n".join(
+            [
+                "SELECT 'customers' AS source_table, CASE WHEN customer_id IS NULL THEN 'null_key' END AS reason FROM customers",
+                "SELECT 'order_headers', CASE WHEN order_id IS NULL OR customer_id IS NULL THEN 'null_key' END FROM order_headers",
+                "SELECT 'order_items', CASE WHEN order_id IS NULL OR product_id IS NULL THEN 'null_key' "
+                "WHEN price IS NULL THEN 'null_price' WHEN CAST(price AS DECIMAL(38,18)) < 0 THEN 'negative_price' END FROM order_items",
+                "SELECT 'products', CASE WHEN product_id IS NULL THEN 'null_key' END FROM products",
+                "SELECT 'payments', CASE WHEN order_id IS NULL THEN 'null_key' WHEN payment_type IS NULL THEN 'null_payment_type' "
+                f"WHEN lower(trim(payment_type, ' ')) = '{UNDEFINED_PAYMENT}' THEN 'undefined_payment_type' END FROM payments",
+                "SELECT 'reviews', CASE WHEN review_id IS NULL OR order_id IS NULL THEN 'null_key' "
+                "WHEN NOT coalesce(round(TRY_CAST(review_score AS DECIMAL(38,18)), 0) BETWEEN 1 AND 5, FALSE) THEN 'invalid_score' END FROM reviews",
+            ]
+        )
+        + ") WHERE reason IS NOT NULL GROUP BY source_table, reason"
+    ]
+)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.operators.filters import ORDER_STATUSES
+from souk.plans.staging import STAGING_SQL
 from souk.operators.quality import (
     check_accepted_values,
     check_relationship,
@@ -164,3 +165,19 @@ def unaccepted_values(relations: dict[str, DataFrame]) -> DataFrame:
             for model, column, values in ACCEPTED_VALUE_CHECKS
         ]
     )
+
+
+# Reference SQL (DuckDB) for the detail reports on the cleaned relations.
+REFERENTIAL_VIOLATIONS_SQL = STAGING_SQL + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{child}' AS child_model, '{column}' AS child_column, c.{column} AS key_value, count(*) AS child_rows
+FROM {child} c WHERE c.{column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = c.{column})
+GROUP BY c.{column}"""
+    for child, column, parent, key in RELATIONSHIP_CHECKS
+)
+
+UNACCEPTED_VALUES_SQL = STAGING_SQL + f"""
+SELECT 'stg_orders' AS model, 'status' AS column_name, status AS value, count(*) AS occurrences
+FROM stg_orders WHERE status IS NOT NULL AND status NOT IN {ORDER_STATUSES} GROUP BY status
+UNION ALL
+SELECT 'stg_reviews', 'score', CAST(score AS VARCHAR), count(*)
+FROM stg_reviews WHERE score IS NOT NULL AND score NOT IN (1, 2, 3, 4, 5) GROUP BY score"""

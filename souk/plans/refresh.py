@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.plans import marts as M
+from souk.plans.marts import MONTHLY_CATEGORY_SALES_SQL
 from souk.sources.catalog import ensure_layers, publish_table, publish_view
 from souk.warehouse import MART_RELATIONS, STAGING_RELATIONS, Warehouse
 
@@ -78,3 +79,10 @@ def mart_preview(monthly_sales: DataFrame, rows: int = PREVIEW_ROWS) -> DataFram
 def refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the warehouse from ``<source_dir>/<table>.parquet``."""
     return refresh_warehouse(Warehouse(spark, source_dir))
+
+
+MART_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY month NULLS LAST, revenue DESC NULLS LAST, category NULLS LAST,
+                                          category_en NULLS LAST) AS INTEGER) AS position, *
+FROM ({MONTHLY_CATEGORY_SALES_SQL}) mcs
+ORDER BY position LIMIT {PREVIEW_ROWS}"""

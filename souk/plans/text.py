@@ -33,3 +33,19 @@ def review_word_counts(reviews_raw: DataFrame) -> DataFrame:
     return per_row.groupBy("score", "word").agg(
         F.sum("_n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("reviews")
     )
+
+
+REVIEW_WORD_COUNTS_SQL = rf"""
+WITH valid AS (
+    SELECT row_number() OVER () AS row_id, CAST(TRY_CAST(review_score AS DECIMAL(38,18)) AS INTEGER) AS score,
+           review_comment_message AS message
+    FROM reviews
+    WHERE review_comment_message IS NOT NULL
+      AND TRY_CAST(review_score AS DECIMAL(38,18)) = round(TRY_CAST(review_score AS DECIMAL(38,18)), 0)
+      AND TRY_CAST(review_score AS DECIMAL(38,18)) BETWEEN 1 AND 5
+), words AS (
+    SELECT row_id, score, lower(unnest(regexp_extract_all(message, '{WORD_PATTERN}'))) AS word FROM valid
+), per_row AS (
+    SELECT row_id, score, word, count(*) AS n FROM words GROUP BY row_id, score, word
+)
+SELECT score, word, CAST(sum(n) AS BIGINT) AS occurrences, count(*) AS reviews FROM per_row GROUP BY score, word"""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from souk import jobs
-from souk.plans import customers, delivery, marts, sales, staging
+from souk.plans import baskets, customers, delivery, marts, profiling, quality, refresh, sales, staging, text
 from tests.oracle import assert_same
 
 CASES = {
@@ -50,6 +50,18 @@ CASES = {
     "customer_address_history": (jobs.customer_address_history, customers.CUSTOMER_ADDRESS_HISTORY_SQL),
     "customer_address_changes": (jobs.customer_address_changes, customers.CUSTOMER_ADDRESS_CHANGES_SQL),
     "first_purchase_category": (jobs.first_purchase_category, customers.FIRST_PURCHASE_CATEGORY_SQL),
+    "raw_text_profile": (jobs.raw_text_profile, profiling.RAW_TEXT_PROFILE_SQL),
+    "duplicate_raw_rows": (jobs.duplicate_raw_rows, profiling.DUPLICATE_RAW_ROWS_SQL),
+    "key_skew_profile": (jobs.key_skew_profile, profiling.KEY_SKEW_PROFILE_SQL),
+    "review_id_reuse": (jobs.review_id_reuse, profiling.REVIEW_ID_REUSE_SQL),
+    "conflicting_order_versions": (jobs.conflicting_order_versions, profiling.CONFLICTING_ORDER_VERSIONS_SQL),
+    "quarantine_rejected_rows": (jobs.quarantine_rejected_rows, profiling.QUARANTINE_REJECTED_ROWS_SQL),
+    "referential_violations": (jobs.referential_violations, quality.REFERENTIAL_VIOLATIONS_SQL),
+    "unaccepted_values": (jobs.unaccepted_values, quality.UNACCEPTED_VALUES_SQL),
+    "mart_preview": (jobs.mart_preview, refresh.MART_PREVIEW_SQL),
+    "product_pair_counts": (jobs.product_pair_counts, baskets.PRODUCT_PAIR_COUNTS_SQL),
+    "category_association_rules": (jobs.category_association_rules, baskets.CATEGORY_ASSOCIATION_RULES_SQL),
+    "review_word_counts": (jobs.review_word_counts, text.REVIEW_WORD_COUNTS_SQL),
 }
 
 SAMPLES = ["sf0.01", "odd"]

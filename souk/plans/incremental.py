@@ -124,9 +124,11 @@ class MonthlySalesRefresher:
         touched = new_orders.select(month_start("purchased_at").alias("month")).unionByName(
             orders.join(new_items, "order_id", "left_semi").select(month_start("purchased_at").alias("month"))
         ).distinct()
-        scoped_orders = orders.withColumn("_month", month_start("purchased_at")).join(
-            touched.withColumnRenamed("month", "_month"), "_month", "left_semi"
-        ).drop("_month")
+        scoped_orders = (
+            orders.withColumn("_month", month_start("purchased_at"))
+            .join(touched, F.col("_month").eqNullSafe(F.col("month")), "left_semi")
+            .drop("_month")
+        )
         fresh = M.monthly_category_sales(items, scoped_orders, self.products)
         _overwrite_partitions(fresh.checkpoint(), self.mart_path, "month")
         self.spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("append").parquet(self.log_path)

@@ -42,10 +42,17 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/streams/{job}/{uuid.uuid4().hex}"
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Stream the files under ``path`` (a folder, or a glob) with a declared schema."""
+def read_stream(
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", line_sep: str = "\n"
+) -> DataFrame:
+    """Stream the files under ``path`` (a folder, or a glob) with a declared schema.
+
+    CSV files are read with their header, quoted multi-line values and the
+    given row separator, which keeps line breaks inside values unchanged.
+    """
     reader = spark.readStream.schema(schema)
     if fmt == "csv":
+        reader = reader.option("lineSep", line_sep)
         for key, value in CSV_OPTIONS.items():
             if value is not None and key not in ("enforceSchema", "inferSchema"):
                 reader = reader.option(key, value)
@@ -205,7 +212,9 @@ def latest_review_per_order(spark: SparkSession, reviews_path: str, work: str) -
     return S.latest_review(spark.read.parquet(out).select("order_id", "review_id", "score", "_created_raw", "_answered_raw"))
 
 
-def ingest_files(spark: SparkSession, watch_dir: str, table: str, columns, out: str, checkpoint: str) -> DataFrame:
+def ingest_files(
+    spark: SparkSession, watch_dir: str, table: str, columns, out: str, checkpoint: str, line_sep: str = "\n"
+) -> DataFrame:
     """Append newly arrived source files of ``table`` to a raw table, exactly once.
 
     The schema is declared (all text, from ``columns``), never inferred.  The
@@ -213,7 +222,7 @@ def ingest_files(spark: SparkSession, watch_dir: str, table: str, columns, out:
     the files already read, so a stop and restart neither loses nor repeats
     rows.
     """
-    stream = read_stream(spark, watch_dir, text_schema(columns), fmt="csv")
+    stream = read_stream(spark, watch_dir, text_schema(columns), fmt="csv", line_sep=line_sep)
     query = (
         stream.writeStream.format("parquet")
         .option("path", out)

@@ -32,3 +32,17 @@ def conditional_share(cond: Column, dp: int = 2) -> Column:
 def distinct_count(c: Column | str) -> Column:
     """Exact number of distinct non-NULL values."""
     return F.count_distinct(_col(c))
+
+
+def grouped_totals(df, keys, measure: str):
+    """Rows, sum and maximum of ``measure`` per group of ``keys``.
+
+    NULL keys form a group of their own; a group whose values are all NULL
+    sums to NULL.  With no keys the result is one row over the whole table.
+    """
+    grouped = df.groupBy(*keys) if keys else df.groupBy()
+    return grouped.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(measure).alias(f"sum_{measure}"),
+        F.max(measure).alias(f"max_{measure}"),
+    )

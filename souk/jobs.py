@@ -19,7 +19,7 @@ from souk.plans import quality as Q
 from souk.plans import refresh as R
 from souk.plans import sales as SA
 from souk.plans import text as T
-from souk.sources.catalog import publish_table
+from souk.sources.catalog import publish_table, shared_dir
 from souk.sources.raw import raw_glob
 from souk.streaming import jobs as ST
 from souk.warehouse import Warehouse
@@ -75,17 +75,25 @@ def kpi_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store_mart(spark, source_dir, "kpi_table")
 
 
-# Data quality, over the lazily built relations.
-def _relations(w: Warehouse) -> dict[str, DataFrame]:
-    return {**w.staging(), **w.marts()}
+# Data quality.
+def _built(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The cleaned relations and marts, with the order fact materialised once.
+
+    Several checks and two marts read the order fact; it is checkpointed to
+    the shared folder so that none of them recomputes its joins.
+    """
+    w = Warehouse(spark, source_dir)
+    shared_dir(spark)
+    fact = w.order_fact.checkpoint()
+    return {**w.staging(), **w.marts(fact=fact), "order_fact": fact}
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.quality_report(_relations(Warehouse(spark, source_dir)))
+    return Q.quality_report(_built(spark, source_dir))
 
 
 def duplicate_key_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.duplicate_key_values(_relations(Warehouse(spark, source_dir)))
+    return Q.duplicate_key_values(_built(spark, source_dir))
 
 
 def referential_violations(spark: SparkSession, source_dir: str) -> DataFrame:

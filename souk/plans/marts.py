@@ -62,11 +62,44 @@ def item_totals(items: DataFrame) -> DataFrame:
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
-    """Per order: amount paid and the largest instalment count."""
+    """Per order: amount paid, the largest instalment count and the payment rows."""
     return payments.groupBy("order_id").agg(
         F.sum("amount").alias("total_paid"),
         F.max("installments").alias("max_installments"),
+        F.count(F.lit(1)).alias("payment_count"),
+    )
+
+
+def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders with their item totals; an order without items gets zeros."""
+    joined = orders.join(item_totals(items), "order_id", "left")
+    return joined.select(
+        *orders.columns,
+        zero_if_null("item_count").alias("item_count"),
+        zero_if_null("goods_value").cast("decimal(20,2)").alias("goods_value"),
+        zero_if_null("freight_value").cast("decimal(20,2)").alias("freight_value"),
+        zero_if_null("total_value").cast("decimal(21,2)").alias("total_value"),
+    )
+
+
+def with_payment_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders with amount paid and largest instalment count; NULL when unpaid."""
+    totals = payment_totals(payments).select(
+        "order_id", F.col("total_paid").cast("decimal(20,2)").alias("total_paid"), "max_installments"
     )
+    return orders.join(totals, "order_id", "left")
+
+
+def with_review(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Orders with the score of their one surviving review, if any."""
+    return orders.join(reviews.select("order_id", F.col("score").alias("review_score")), "order_id", "left")
+
+
+def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders with person and place; an unknown customer drops the order and
+    a repeated customer record repeats it."""
+    people = customers.select("customer_id", "customer_unique_id", "city", "state")
+    return orders.join(people, "customer_id", "inner")
 
 
 def order_fact(
@@ -81,17 +114,10 @@ def order_fact(
     Items and payments are rolled up per order before they are joined, so
     they cannot multiply each other.  The three ``order_id`` joins come
     first so that they share one partitioning of the orders; the customer
-    join (inner: an order of an unknown customer leaves the fact, a repeated
-    customer record repeats the order) follows on ``customer_id``.
+    join follows on ``customer_id``.
     """
-    by_order = (
-        orders.join(item_totals(items), "order_id", "left")
-        .join(payment_totals(payments), "order_id", "left")
-        .join(reviews.select("order_id", F.col("score").alias("review_score")), "order_id", "left")
-    )
-    people = customers.select("customer_id", "customer_unique_id", "city", "state")
-    fact = by_order.join(people, "customer_id", "inner")
-    return fact.select(
+    by_order = with_review(with_payment_totals(with_item_totals(orders, items), payments), reviews)
+    return with_customer(by_order, customers).select(
         "order_id",
         "customer_id",
         "customer_unique_id",
@@ -104,29 +130,40 @@ def order_fact(
         "estimated_at",
         calendar_days("delivered_at", "purchased_at").alias("delivery_days"),
         on_time_flag("delivered_at", "estimated_at").alias("on_time"),
-        zero_if_null("item_count").alias("item_count"),
-        zero_if_null("goods_value").cast("decimal(20,2)").alias("goods_value"),
-        zero_if_null("freight_value").cast("decimal(20,2)").alias("freight_value"),
-        zero_if_null("total_value").cast("decimal(21,2)").alias("total_value"),
-        F.col("total_paid").cast("decimal(20,2)").alias("total_paid"),
+        "item_count",
+        "goods_value",
+        "freight_value",
+        "total_value",
+        "total_paid",
         "max_installments",
         "review_score",
     )
 
 
+def items_with_order(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Items with their order's status and purchase time; orphans drop out.
+
+    Every match counts: a repeated order row repeats its items.
+    """
+    return items.join(orders.select("order_id", "status", "purchased_at"), "order_id", "inner")
+
+
+def items_with_product(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Items with both category names; unknown products drop out."""
+    return items.join(products.select("product_id", "category", "category_en"), "product_id", "inner")
+
+
 def live_item_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Items of live orders with purchase month and both category names.
 
-    Both joins are inner and every match counts: a repeated order or product
-    row multiplies its items.  The status filter is pushed below the join.
+    The status filter is applied to the orders before the join.
     """
-    live = orders.where(is_live("status")).select("order_id", "purchased_at")
-    return (
-        items.select("order_id", "item_seq", "product_id", "seller_id", "price", "freight")
-        .join(live, "order_id", "inner")
-        .join(products.select("product_id", "category", "category_en"), "product_id", "inner")
-        .withColumn("month", month_start("purchased_at"))
+    live = orders.where(is_live("status"))
+    lines = items_with_product(
+        items_with_order(items.select("order_id", "item_seq", "product_id", "seller_id", "price", "freight"), live),
+        products,
     )
+    return lines.withColumn("month", month_start("purchased_at")).drop("status")
 
 
 def monthly_category_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -198,66 +235,98 @@ KPI_DEFINITIONS = (
 )
 
 
-def _metrics_long(row: DataFrame) -> DataFrame:
-    """Unpivot a one-row aggregate whose columns are KPI names."""
-    return row.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(ordinal).alias("ordinal"),
-                        F.lit(metric).alias("metric"),
-                        F.col(metric).cast("decimal(38,2)").alias("value"),
-                        F.lit(description).alias("description"),
-                    )
-                    for ordinal, metric, description in KPI_DEFINITIONS
-                    if metric in row.columns
-                ]
-            )
-        ).alias("k")
-    ).select("k.*")
+def kpi_expressions() -> dict[str, tuple[str, F.Column]]:
+    """Each KPI as (input relation, aggregate expression over it).
 
+    Inputs: ``fact`` (the order fact), ``persons`` (orders per person),
+    ``items``, ``products`` and ``payments`` (cleaned relations).
+    """
+    live = is_live("status")
+    rows = F.count(F.lit(1))
+    return {
+        "total_revenue": ("fact", F.sum(F.when(live, F.col("total_value")))),
+        "order_count": ("fact", rows),
+        "delivered_orders": ("fact", F.count_if(F.col("status") == "delivered")),
+        "canceled_pct": ("fact", pct(F.count_if(F.col("status") == "canceled"), rows)),
+        "avg_order_value": ("fact", rounded_mean(F.when(live, F.col("total_value")), 2)),
+        "customer_count": ("fact", F.count_distinct("customer_unique_id")),
+        # NULL persons form one group here, unlike customer_count.
+        "repeat_customer_pct": ("persons", pct(F.count_if(F.col("n") > 1), rows)),
+        "avg_items_per_order": ("fact", rounded_mean(F.when(F.col("item_count") > 0, F.col("item_count")), 2, scale=0)),
+        "freight_revenue": ("fact", F.sum(F.when(live, F.col("freight_value")))),
+        "avg_delivery_days": ("fact", rounded_mean("delivery_days", 1, scale=0)),
+        "on_time_pct": ("fact", pct(F.count_if(F.col("on_time")), F.count("on_time"))),
+        "avg_review_score": ("fact", rounded_mean("review_score", 2, scale=0)),
+        "distinct_products": ("items", F.count_distinct("product_id")),
+        "category_count": ("products", F.count_distinct("category")),
+        "avg_installments": ("payments", rounded_mean("installments", 2, scale=0)),
+        "credit_card_pct": ("payments", pct(F.count_if(F.col("payment_type") == "credit_card"), rows)),
+    }
 
-def kpi_table(fact: DataFrame, items: DataFrame, payments: DataFrame, products: DataFrame) -> DataFrame:
-    """The sixteen KPIs in long form, one row each, sorted by ordinal.
 
-    Five global aggregates (fact, persons, items, products, payments) replace
-    sixteen separate scans; each is unpivoted and the results are stacked.
+def orders_per_customer(fact: DataFrame) -> DataFrame:
+    """Orders per person, the inner level of the repeat-customer share."""
+    return fact.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _kpi_inputs(fact, items, payments, products) -> dict[str, DataFrame]:
+    return {
+        "fact": fact,
+        "persons": orders_per_customer(fact),
+        "items": items,
+        "products": products,
+        "payments": payments,
+    }
+
+
+def stack_metrics(rows: list[DataFrame]) -> DataFrame:
+    """Unpivot one-row aggregates whose columns are KPI names and stack them.
+
     Every value is widened to ``decimal(38,2)`` so one column holds counts,
     money and percentages alike.
     """
-    live = is_live("status")
-    fact_row = fact.agg(
-        F.sum(F.when(live, F.col("total_value"))).alias("total_revenue"),
-        F.count(F.lit(1)).alias("order_count"),
-        F.count_if(F.col("status") == "delivered").alias("delivered_orders"),
-        pct(F.count_if(F.col("status") == "canceled"), F.count(F.lit(1))).alias("canceled_pct"),
-        rounded_mean(F.when(live, F.col("total_value")), 2).alias("avg_order_value"),
-        F.count_distinct("customer_unique_id").alias("customer_count"),
-        rounded_mean(F.when(F.col("item_count") > 0, F.col("item_count")), 2, scale=0).alias(
-            "avg_items_per_order"
-        ),
-        F.sum(F.when(live, F.col("freight_value"))).alias("freight_revenue"),
-        rounded_mean("delivery_days", 1, scale=0).alias("avg_delivery_days"),
-        pct(F.count_if(F.col("on_time")), F.count("on_time")).alias("on_time_pct"),
-        rounded_mean("review_score", 2, scale=0).alias("avg_review_score"),
-    )
-    # NULL persons form one group here, unlike customer_count.
-    per_person = fact.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("n"))
-    repeat_row = per_person.agg(
-        pct(F.count_if(F.col("n") > 1), F.count(F.lit(1))).alias("repeat_customer_pct")
-    )
-    item_row = items.agg(F.count_distinct("product_id").alias("distinct_products"))
-    product_row = products.agg(F.count_distinct("category").alias("category_count"))
-    payment_row = payments.agg(
-        rounded_mean("installments", 2, scale=0).alias("avg_installments"),
-        pct(F.count_if(F.col("payment_type") == "credit_card"), F.count(F.lit(1))).alias("credit_card_pct"),
-    )
-    parts = [_metrics_long(r) for r in (fact_row, repeat_row, item_row, product_row, payment_row)]
+    parts = [
+        row.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(ordinal).alias("ordinal"),
+                            F.lit(metric).alias("metric"),
+                            F.col(metric).cast("decimal(38,2)").alias("value"),
+                            F.lit(description).alias("description"),
+                        )
+                        for ordinal, metric, description in KPI_DEFINITIONS
+                        if metric in row.columns
+                    ]
+                )
+            ).alias("k")
+        ).select("k.*")
+        for row in rows
+    ]
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
-    return stacked.orderBy("ordinal")
+    return stacked
+
+
+def kpi(metric: str, fact: DataFrame, items: DataFrame, payments: DataFrame, products: DataFrame) -> DataFrame:
+    """One KPI as a one-row DataFrame: ordinal, metric, value, description."""
+    source, expr = kpi_expressions()[metric]
+    return stack_metrics([_kpi_inputs(fact, items, payments, products)[source].agg(expr.alias(metric))])
+
+
+def kpi_table(fact: DataFrame, items: DataFrame, payments: DataFrame, products: DataFrame) -> DataFrame:
+    """The sixteen KPIs in long form, one row each, sorted by ordinal.
+
+    KPIs over the same input share one aggregate, so five global aggregates
+    (fact, persons, items, products, payments) replace sixteen scans.
+    """
+    inputs = _kpi_inputs(fact, items, payments, products)
+    by_source: dict[str, list[F.Column]] = {}
+    for metric, (source, expr) in kpi_expressions().items():
+        by_source.setdefault(source, []).append(expr.alias(metric))
+    return stack_metrics([inputs[src].agg(*exprs) for src, exprs in by_source.items()]).orderBy("ordinal")
 
 
 def marts(stg: dict[str, DataFrame], fact: DataFrame | None = None) -> dict[str, DataFrame]:

@@ -46,38 +46,48 @@ def _stack(frames) -> DataFrame:
 def raw_text_profile(raw: dict[str, DataFrame]) -> DataFrame:
     """NULLs, blanks, distinct values, lengths and padding of every raw column.
 
-    One aggregate per table covers all of its columns in a single scan.
+    Every table is unpivoted to (table, column, value) rows and counted per
+    distinct value first: a partial aggregate, so a value repeated across a
+    third of a table collapses before the shuffle.  All column statistics
+    then follow from one row per distinct value, for all tables in one job.
+    The column list (table schemas only) is joined in so that an empty table
+    still reports its columns.
     """
-    parts = []
-    for table, df in raw.items():
-        aggs = []
-        for i, c in enumerate(df.columns):
-            col = F.col(f"`{c}`")
-            aggs += [
-                F.count_if(col.isNull()).alias(f"n{i}"),
-                F.count_if(F.trim(col) == "").alias(f"b{i}"),
-                F.count_distinct(col).alias(f"d{i}"),
-                F.min(F.length(col)).alias(f"lo{i}"),
-                F.max(F.length(col)).alias(f"hi{i}"),
-                F.count_if(col.rlike(r"^[ \t]|[ \t]$")).alias(f"p{i}"),
-            ]
-        row = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-        entries = [
-            F.struct(
+    spark = next(iter(raw.values())).sparkSession
+    long = _stack(
+        [
+            df.select(
                 F.lit(table).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.col("rows").alias("rows"),
-                F.col(f"n{i}").alias("nulls"),
-                F.col(f"b{i}").alias("blanks"),
-                F.col(f"d{i}").alias("distinct_values"),
-                F.col(f"lo{i}").cast("int").alias("min_length"),
-                F.col(f"hi{i}").cast("int").alias("max_length"),
-                F.col(f"p{i}").alias("padded"),
-            )
-            for i, c in enumerate(df.columns)
+                F.explode(
+                    F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("v")) for c in df.columns])
+                ).alias("e"),
+            ).select("table_name", "e.column_name", "e.v")
+            for table, df in raw.items()
         ]
-        parts.append(row.select(F.explode(F.array(*entries)).alias("e")).select("e.*"))
-    return _stack(parts)
+    )
+    per_value = long.groupBy("table_name", "column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    v, n = F.col("v"), F.col("n")
+    stats = per_value.groupBy("table_name", "column_name").agg(
+        F.sum(n).alias("rows"),
+        F.sum(F.when(v.isNull(), n).otherwise(0)).alias("nulls"),
+        F.sum(F.when(F.trim(v) == "", n).otherwise(0)).alias("blanks"),
+        F.count(v).alias("distinct_values"),
+        F.min(F.length(v)).cast("int").alias("min_length"),
+        F.max(F.length(v)).cast("int").alias("max_length"),
+        F.sum(F.when(v.rlike(r"^[ \t]|[ \t]$"), n).otherwise(0)).alias("padded"),
+    )
+    # One row per column of the schemas: bounded by the tables' width.
+    columns = spark.createDataFrame(
+        [(t, c) for t, df in raw.items() for c in df.columns], "table_name string, column_name string"
+    )
+    return F.broadcast(columns).join(stats, ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")],
+        "min_length",
+        "max_length",
+        F.coalesce(F.col("padded"), F.lit(0)).cast("bigint").alias("padded"),
+    )
 
 
 def duplicate_raw_rows(raw: dict[str, DataFrame]) -> DataFrame:

@@ -88,23 +88,28 @@ def stg_order_items(items: DataFrame) -> DataFrame:
     )
 
 
-def stg_products(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Products with their English category and typed measures.
+def with_translation(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Products with the raw English name of their category as ``_english``.
 
-    The translation is looked up on the raw, untrimmed, case-sensitive code:
-    a padded or upper-case code keeps its trimmed text but gets ``unknown``.
-    A code with two translations yields two rows for the product.  The
-    translation table is broadcast only after its size is checked.
+    The lookup is on the raw, untrimmed, case-sensitive code; a code with
+    two translations yields two rows for the product.  The translation table
+    is broadcast only after its size is checked.
     """
     lookup = translation.select(
         F.col("product_category_name").alias("_code"),
         F.col("product_category_name_english").alias("_english"),
     )
-    matched = products.where(keys_present(PRODUCT_KEYS)).join(
-        broadcast_if_small(lookup),
-        F.col("product_category_name") == F.col("_code"),
-        "left",
-    )
+    return products.join(
+        broadcast_if_small(lookup), F.col("product_category_name") == F.col("_code"), "left"
+    ).drop("_code")
+
+
+def stg_products(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Products with their English category and typed measures.
+
+    A padded or upper-case code keeps its trimmed text but gets ``unknown``.
+    """
+    matched = with_translation(products.where(keys_present(PRODUCT_KEYS)), translation)
     return matched.select(
         to_id("product_id").alias("product_id"),
         default_if_blank("product_category_name", UNKNOWN_CATEGORY).alias("category"),

@@ -88,8 +88,14 @@ class Warehouse:
     def kpi_table(self) -> DataFrame:
         return M.kpi_table(self.order_fact, self.stg_order_items, self.stg_payments, self.stg_products)
 
-    def marts(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in MART_RELATIONS}
+    def marts(self, fact: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The five marts; with ``fact``, the two marts built on the order fact read it instead."""
+        built = {name: getattr(self, name) for name in MART_RELATIONS}
+        if fact is not None:
+            built["order_fact"] = fact
+            built["sales_by_state"] = M.sales_by_state(fact)
+            built["kpi_table"] = M.kpi_table(fact, self.stg_order_items, self.stg_payments, self.stg_products)
+        return built
 
 
 STAGING_RELATIONS = (

@@ -27,7 +27,7 @@ def auc(labels, scores):
 
 @pytest.fixture(scope="module")
 def source(data_dir):
-    return os.path.join(data_dir, "sf0.1")
+    return os.path.join(data_dir, os.environ.get("MODEL_SAMPLE", "sf0.1"))
 
 
 def test_low_review_classifier_auc(spark, source):

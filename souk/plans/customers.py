@@ -13,6 +13,7 @@ from souk.functions.scalars import calendar_days, pct
 from souk.functions.sql import pct_sql, rounded_mean_sql
 from souk.operators.filters import is_live
 from souk.operators.ranking import percent_rank_bucket, rows_before
+from souk.operators.sequences import scan_by_key
 from souk.plans.marts import FACT_SQL
 from souk.plans.staging import STAGING_SQL
 
@@ -119,14 +120,17 @@ def customer_lifetime_summary(fact: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_intervals(fact: DataFrame) -> DataFrame:
-    """Days between a person's consecutive orders, in buckets."""
+    """Days between a person's consecutive orders, in buckets.
+
+    The previous order of each person comes from a range-partitioned scan,
+    so a person with a huge share of all orders is split across tasks.
+    """
     orders = _persons(fact).groupBy("customer_unique_id", "order_id").agg(
         F.min("purchased_at").alias("purchased_at")
     )
-    w = Window.partitionBy("customer_unique_id").orderBy(
-        F.col("purchased_at").asc_nulls_last(), F.col("order_id").asc()
-    )
-    gaps = orders.withColumn("gap", calendar_days(F.col("purchased_at"), F.lag("purchased_at").over(w))).where(
+    order = [F.col("purchased_at").asc_nulls_last(), F.col("order_id").asc()]
+    with_prev = scan_by_key(orders, "customer_unique_id", order, lag_cols=["purchased_at"])
+    gaps = with_prev.withColumn("gap", calendar_days(F.col("purchased_at"), F.col("prev_purchased_at"))).where(
         F.col("gap").isNotNull()
     )
     bucket = None
@@ -151,48 +155,64 @@ def purchase_sessions(orders: DataFrame, customers: DataFrame, gap: str = SESSIO
     """Each person's orders grouped into sessions split by more than ``gap`` of quiet.
 
     A row more than ``gap`` after the previous one starts a new session; a
-    gap of exactly ``gap`` joins.  Sessions are numbered with a running sum
-    of session starts per person.
+    gap of exactly ``gap`` joins.  Sessions are numbered by a running count
+    of session starts per person; both the previous time and the running
+    count come from range-partitioned scans, so no person is held by one
+    task, and the sessions are then an ordinary aggregate.
     """
     rows = person_orders(orders, customers).select("customer_unique_id", "order_id", "purchased_at")
-    w = Window.partitionBy("customer_unique_id").orderBy("purchased_at")
-    prev = F.lag("purchased_at").over(w)
-    starts = rows.withColumn(
+    order = [F.col("purchased_at").asc(), F.col("order_id").asc()]
+    with_prev = scan_by_key(rows, "customer_unique_id", order, lag_cols=["purchased_at"])
+    prev = F.col("prev_purchased_at")
+    starts = with_prev.withColumn(
         "_start", F.when(prev.isNull() | (F.col("purchased_at") > prev + F.expr(f"INTERVAL {gap}")), 1).otherwise(0)
     )
-    numbered = starts.withColumn(
-        "_session", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = scan_by_key(starts, "customer_unique_id", order, sum_cols=["_start"])
+    return (
+        numbered.groupBy("customer_unique_id", F.col("cum__start").alias("_session"))
+        .agg(
+            F.min("purchased_at").alias("session_start"),
+            F.max("purchased_at").alias("session_end"),
+            F.count(F.lit(1)).alias("orders"),
+            F.count_distinct("order_id").alias("distinct_orders"),
+        )
+        .drop("_session")
     )
-    return numbered.groupBy("customer_unique_id", "_session").agg(
-        F.min("purchased_at").alias("session_start"),
-        F.max("purchased_at").alias("session_end"),
-        F.count(F.lit(1)).alias("orders"),
-        F.count_distinct("order_id").alias("distinct_orders"),
-    ).drop("_session")
 
 
 def customer_address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Versions of each person's address with validity intervals, from their orders."""
-    rows = person_orders(orders, customers)
-    w = Window.partitionBy("customer_unique_id").orderBy(
-        F.col("purchased_at").asc_nulls_first(),
-        F.col("order_id").asc_nulls_first(),
-        F.col("zip_prefix").asc_nulls_first(),
-        F.col("city").asc_nulls_first(),
-        F.col("state").asc_nulls_first(),
-    )
-    address = F.struct("zip_prefix", "city", "state")
-    changed = F.lag(address).over(w)
-    flagged = rows.withColumn("_new", F.when(changed.isNull() | ~changed.eqNullSafe(address), 1).otherwise(0))
-    versioned = flagged.withColumn(
-        "version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
-    )
+    """Versions of each person's address with validity intervals, from their orders.
+
+    Change flags, version numbers and the next version's start all come
+    from range-partitioned scans, so a person with a huge share of all
+    orders is split across tasks.
+    """
+    rows = person_orders(orders, customers).select(
+        "customer_unique_id", "order_id", "purchased_at", "zip_prefix", "city", "state"
+    ).withColumn("_address", F.struct("zip_prefix", "city", "state"))
+    order = [F.col(c).asc_nulls_first() for c in ("purchased_at", "order_id", "zip_prefix", "city", "state")]
+    with_prev = scan_by_key(rows, "customer_unique_id", order, lag_cols=["_address"])
+    changed = F.col("prev__address").isNull() | ~F.col("prev__address").eqNullSafe(F.col("_address"))
+    flagged = with_prev.withColumn("_new", F.when(changed, 1).otherwise(0))
+    versioned = scan_by_key(flagged, "customer_unique_id", order, sum_cols=["_new"])
     versions = versioned.where(F.col("_new") == 1).select(
-        "customer_unique_id", "version", "zip_prefix", "city", "state", F.col("purchased_at").alias("valid_from")
+        "customer_unique_id",
+        F.col("cum__new").cast("int").alias("version"),
+        "zip_prefix",
+        "city",
+        "state",
+        F.col("purchased_at").alias("valid_from"),
     )
-    per_person = Window.partitionBy("customer_unique_id").orderBy("version")
-    return versions.withColumn("valid_to", F.lead("valid_from").over(per_person)).withColumn(
-        "is_current", F.lead("version").over(per_person).isNull()
+    with_next = scan_by_key(versions, "customer_unique_id", [F.col("version").desc()], lag_cols=["valid_from", "version"])
+    return with_next.select(
+        "customer_unique_id",
+        "version",
+        "zip_prefix",
+        "city",
+        "state",
+        "valid_from",
+        F.col("prev_valid_from").alias("valid_to"),
+        F.col("prev_version").isNull().alias("is_current"),
     )
 
 

@@ -76,7 +76,7 @@ def low_review_classifier(fact: DataFrame) -> DataFrame:
         "label", (F.col("review_score") <= 2).cast("int")
     )
     features = [c for c in rows.columns if c.startswith("f_")]
-    pipeline = Pipeline(
+    stages = Pipeline(
         stages=[
             StringIndexer(inputCol="status_key", outputCol="status_idx", handleInvalid="keep"),
             OneHotEncoder(inputCol="status_idx", outputCol="status_vec", handleInvalid="keep"),
@@ -84,7 +84,7 @@ def low_review_classifier(fact: DataFrame) -> DataFrame:
             GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=SEED),
         ]
     )
-    model = pipeline.fit(rows.where(~is_holdout()))
+    model = stages.fit(rows.where(~is_holdout()))
     scored = model.transform(rows.where(is_holdout()))
     return scored.select(
         "order_id", F.col("label").cast("int").alias("label"), vector_to_array("probability")[1].alias("p_low")
@@ -120,7 +120,7 @@ def delivery_days_regression(fact: DataFrame) -> DataFrame:
         fact.where(F.col("delivery_days").isNotNull() & (F.col("delivery_days") >= 0))
     ).withColumn("label", F.col("delivery_days").cast("double"))
     features = [c for c in rows.columns if c.startswith("f_")]
-    pipeline = Pipeline(
+    stages = Pipeline(
         stages=[
             StringIndexer(inputCol="state_key", outputCol="state_idx", handleInvalid="keep"),
             OneHotEncoder(inputCol="state_idx", outputCol="state_vec", handleInvalid="keep"),
@@ -128,7 +128,7 @@ def delivery_days_regression(fact: DataFrame) -> DataFrame:
             LinearRegression(labelCol="label", featuresCol="features", regParam=0.1),
         ]
     )
-    model = pipeline.fit(rows.where(~is_holdout()))
+    model = stages.fit(rows.where(~is_holdout()))
     return model.transform(rows.where(is_holdout())).select(
         "order_id", F.col("delivery_days").cast("int").alias("actual_days"), F.col("prediction").alias("predicted_days")
     )
@@ -160,14 +160,14 @@ def rfm_kmeans_segments(fact: DataFrame, k: int = SEGMENTS) -> DataFrame:
         F.log1p(F.col("frequency").cast("double")).alias("l_f"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("l_m"),
     )
-    pipeline = Pipeline(
+    stages = Pipeline(
         stages=[
             VectorAssembler(inputCols=["l_r", "l_f", "l_m"], outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment"),
         ]
     )
-    model = pipeline.fit(logged)
+    model = stages.fit(logged)
     return model.transform(logged).select(
         "customer_unique_id", "recency_days", "frequency", "monetary", F.col("segment").cast("int").alias("segment")
     )

@@ -120,11 +120,12 @@ def rounded_ratio(
     digits, ``d`` (a count by default) with ``d_scale``.  That leaves Spark at
     least 14 fraction digits for the quotient, enough for the final rounding
     to be exact; ``avg`` would round to 6 places first.  A zero or NULL
-    denominator gives NULL instead of an error.
+    denominator gives NULL instead of an error.  The result is a
+    ``decimal(38, dp)``.
     """
     num = _col(n).cast(f"decimal({22 + scale},{scale})")
     den = _col(d).cast(f"decimal({20 + d_scale},{d_scale})")
-    return F.round(F.try_divide(num, den), dp)
+    return F.round(F.try_divide(num, den), dp).cast(f"decimal(38,{dp})")
 
 
 def pct(n: Column | str, d: Column | str, dp: int = 2) -> Column:

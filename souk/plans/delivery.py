@@ -24,10 +24,7 @@ def timeline_anomalies() -> tuple:
         ("carrier_before_approval", F.col("carrier_at") < F.col("approved_at")),
         ("delivered_before_purchase", F.col("delivered_at") < F.col("purchased_at")),
         ("delivered_before_carrier", F.col("delivered_at") < F.col("carrier_at")),
-        (
-            "delivered_without_status",
-            F.col("delivered_at").isNotNull() & ~F.coalesce(F.col("status") == "delivered", F.lit(False)),
-        ),
+        ("delivered_without_status", F.col("delivered_at").isNotNull() & (F.col("status") != "delivered")),
         ("delivered_status_without_time", (F.col("status") == "delivered") & F.col("delivered_at").isNull()),
         ("estimate_before_purchase", F.col("estimated_at") < F.col("purchased_at")),
     )
@@ -175,7 +172,10 @@ def purchase_weekday_hour_matrix(orders: DataFrame) -> DataFrame:
 
 
 def order_timeline_anomalies(orders: DataFrame) -> DataFrame:
-    """Rows of the cleaned orders showing each lifecycle anomaly (0 when none)."""
+    """Rows of the cleaned orders showing each lifecycle anomaly (0 when none).
+
+    A comparison with a NULL side (a missing time or status) does not count.
+    """
     checks = timeline_anomalies()
     counts = orders.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks])
     pairs = [F.struct(F.lit(name).alias("anomaly"), F.col(name).alias("order_rows")) for name, _ in checks]
@@ -256,7 +256,7 @@ SELECT anomaly, order_rows FROM (
            count(*) FILTER (WHERE carrier_at < approved_at) AS carrier_before_approval,
            count(*) FILTER (WHERE delivered_at < purchased_at) AS delivered_before_purchase,
            count(*) FILTER (WHERE delivered_at < carrier_at) AS delivered_before_carrier,
-           count(*) FILTER (WHERE delivered_at IS NOT NULL AND status IS DISTINCT FROM 'delivered') AS delivered_without_status,
+           count(*) FILTER (WHERE delivered_at IS NOT NULL AND status <> 'delivered') AS delivered_without_status,
            count(*) FILTER (WHERE status = 'delivered' AND delivered_at IS NULL) AS delivered_status_without_time,
            count(*) FILTER (WHERE estimated_at < purchased_at) AS estimate_before_purchase
     FROM stg_orders

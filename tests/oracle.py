@@ -12,13 +12,29 @@ import duckdb
 from souk.sources.raw import RAW_TABLES
 
 
-def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_result(source_dir: str, sql: str):
     con = duckdb.connect()
     for table in RAW_TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(source_dir, table + '.parquet')}')")
-    cur = con.execute(sql)
-    names = [d[0] for d in cur.description]
-    return names, cur.fetchall()
+    return con.sql(sql)
+
+
+def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = duckdb_result(source_dir, sql)
+    return rel.columns, rel.fetchall()
+
+
+_TYPES = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DATE": "date", "TIMESTAMP": "timestamp_ntz",
+          "BOOLEAN": "boolean", "DOUBLE": "double", "VARCHAR[]": "array<string>"}
+
+
+def spark_type_of(duck_type: str) -> str:
+    t = str(duck_type)
+    return t.lower() if t.startswith("DECIMAL") else _TYPES.get(t, t)
+
+
+def duckdb_types(source_dir: str, sql: str) -> list[str]:
+    return [spark_type_of(t) for t in duckdb_result(source_dir, sql).types]
 
 
 def normalize(value):
@@ -52,6 +68,8 @@ def spark_bag(df, columns=None) -> Counter:
 def assert_same(df, source_dir: str, sql: str) -> None:
     names, rows = duckdb_rows(source_dir, sql)
     assert list(df.columns) == names, (df.columns, names)
+    types = [f.dataType.simpleString() for f in df.schema]
+    assert types == duckdb_types(source_dir, sql), list(zip(names, types, duckdb_types(source_dir, sql)))
     got, want = spark_bag(df), as_bag(names, rows)
     missing, extra = want - got, got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"

@@ -65,12 +65,19 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     )
 
 
+# RFM measures: name, score column and whether a lower value is better.
+RFM_MEASURES = (("recency_days", "r_score", True), ("frequency", "f_score", False), ("monetary", "m_score", False))
+
+
 def rfm_scores(fact: DataFrame) -> DataFrame:
     """Recency, frequency and money per person, each scored 1 to 5 by rank.
 
     Rank 1 is the best person (latest, most frequent, highest value), so a
-    score of 1 marks the top fifth.  Ranks are computed over distinct values
-    with range partitioning; no window spans all persons.
+    score of 1 marks the top fifth.  The three measures are unpivoted into
+    one sort key (measure index, NULL last, value with best first) and
+    ranked in a single range-partitioned pass: within a measure, rank - 1 is
+    the rows before it minus the persons of earlier measures.  No window
+    spans all persons.
     """
     live = _persons(fact).where(is_live("status"))
     per_person = live.groupBy("customer_unique_id").agg(
@@ -79,20 +86,36 @@ def rfm_scores(fact: DataFrame) -> DataFrame:
         F.sum("total_value").cast("decimal(38,2)").alias("monetary"),
     )
     latest = live.agg(F.max(F.col("purchased_at").cast("date")).alias("d")).first()["d"]
-    scored = per_person.withColumn("recency_days", F.datediff(F.lit(latest), F.col("_last")))
-    for measure, score, ascending in (
-        ("recency_days", "r_score", True),
-        ("frequency", "f_score", False),
-        ("monetary", "m_score", False),
-    ):
-        scored = (
-            rows_before(scored, measure, ascending=ascending)
-            .withColumn(score, percent_rank_bucket("_before", "_total", RFM_BUCKETS))
-            .drop("_before", "_total")
+    measures = per_person.select(
+        "customer_unique_id",
+        F.datediff(F.lit(latest), F.col("_last")).cast("int").alias("recency_days"),
+        "frequency",
+        "monetary",
+    )
+    keys = []
+    for i, (name, score, lower_better) in enumerate(RFM_MEASURES):
+        value = (F.col(name) if lower_better else -F.col(name)).cast("decimal(38,2)")
+        keys.append(
+            F.struct(
+                F.lit(score).alias("score"),
+                F.struct(F.lit(i).alias("m"), value.isNull().alias("n"), value.alias("v")).alias("k"),
+            )
         )
-    return scored.select(
+    keyed = measures.select("customer_unique_id", F.explode(F.array(*keys)).alias("e")).select(
+        "customer_unique_id", "e.score", "e.k"
+    )
+    ranked = rows_before(keyed, "k").select(
+        "customer_unique_id",
+        "score",
+        (F.col("_before") - F.col("k.m") * (F.col("_total") / len(RFM_MEASURES)).cast("bigint")).alias("_rank0"),
+        (F.col("_total") / len(RFM_MEASURES)).cast("bigint").alias("_persons"),
+    ).withColumn("bucket", percent_rank_bucket("_rank0", "_persons", RFM_BUCKETS))
+    scores = ranked.groupBy("customer_unique_id").agg(
+        *[F.max(F.when(F.col("score") == score, F.col("bucket"))).alias(score) for _, score, _ in RFM_MEASURES]
+    )
+    return measures.join(scores, "customer_unique_id").select(
         "customer_unique_id",
-        F.col("recency_days").cast("int").alias("recency_days"),
+        "recency_days",
         "frequency",
         "monetary",
         "r_score",

@@ -394,13 +394,13 @@ FACT_SQL = STAGING_SQL + _FACT_CTE
 
 ORDER_FACT_SQL = FACT_SQL + "\nSELECT * FROM order_fact"
 
-MONTHLY_CATEGORY_SALES_SQL = FACT_SQL + f"""
+_MONTHLY_CATEGORY_SALES_SELECT = f"""
 SELECT month, category, category_en, count(DISTINCT order_id) AS order_count, count(*) AS units_sold,
        CAST(sum(price) AS DECIMAL(38,2)) AS revenue, CAST(sum(freight) AS DECIMAL(38,2)) AS freight_total,
        {rounded_mean_sql("price", 2)} AS avg_price
 FROM live_lines GROUP BY month, category, category_en"""
 
-SALES_BY_STATE_SQL = FACT_SQL + f"""
+_SALES_BY_STATE_SELECT = f"""
 SELECT state, count(DISTINCT customer_unique_id) AS customer_count, count(*) AS order_count,
        CAST(sum(total_value) AS DECIMAL(38,2)) AS revenue,
        {rounded_mean_sql("total_value", 2)} AS avg_order_value,
@@ -408,18 +408,20 @@ SELECT state, count(DISTINCT customer_unique_id) AS customer_count, count(*) AS
        {rounded_mean_sql("review_score", 2, scale=0)} AS avg_review_score
 FROM order_fact WHERE status = 'delivered' GROUP BY state"""
 
-PAYMENT_MIX_SQL = STAGING_SQL + f""", grouped AS (
+_PAYMENT_MIX_CTES = f""", payment_grouped AS (
     SELECT payment_type, count(*) AS payment_count, count(DISTINCT order_id) AS order_count,
            CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount,
            {rounded_mean_sql("amount", 2)} AS avg_amount,
            {rounded_mean_sql("installments", 2, scale=0)} AS avg_installments,
            max(installments) AS max_installments
     FROM stg_payments GROUP BY payment_type
-)
+)"""
+
+_PAYMENT_MIX_SELECT = f"""
 SELECT *, {rounded_ratio_sql("100 * total_amount", "sum(total_amount) OVER ()", 2, num_scale=2, den_scale=2)} AS amount_share_pct
-FROM grouped"""
+FROM payment_grouped"""
 
-KPI_TABLE_SQL = FACT_SQL + f""", live AS (
+_KPI_CTES = f""", live AS (
     SELECT * FROM order_fact WHERE status NOT IN ('canceled', 'unavailable')
 ), per_person AS (
     SELECT customer_unique_id, count(*) AS n FROM order_fact GROUP BY customer_unique_id
@@ -440,7 +442,26 @@ KPI_TABLE_SQL = FACT_SQL + f""", live AS (
     UNION ALL SELECT 14, 'category_count', CAST((SELECT count(DISTINCT category) FROM stg_products) AS DECIMAL(38,2))
     UNION ALL SELECT 15, 'avg_installments', CAST((SELECT {rounded_mean_sql("installments", 2, scale=0)} FROM stg_payments) AS DECIMAL(38,2))
     UNION ALL SELECT 16, 'credit_card_pct', CAST((SELECT {pct_sql("count(*) FILTER (WHERE payment_type = 'credit_card')", "count(*)")} FROM stg_payments) AS DECIMAL(38,2))
-)
+)"""
+
+_KPI_SELECT = f"""
 SELECT CAST(m.ordinal AS INTEGER) AS ordinal, m.metric, CAST(m.value AS DECIMAL(38,2)) AS value, d.description
 FROM metrics m JOIN (VALUES {", ".join(f"({o}, '{d}')" for o, _, d in KPI_DEFINITIONS)}) d(ordinal, description)
 ON m.ordinal = d.ordinal"""
+
+MONTHLY_CATEGORY_SALES_SQL = FACT_SQL + _MONTHLY_CATEGORY_SALES_SELECT
+SALES_BY_STATE_SQL = FACT_SQL + _SALES_BY_STATE_SELECT
+PAYMENT_MIX_SQL = STAGING_SQL + _PAYMENT_MIX_CTES + _PAYMENT_MIX_SELECT
+KPI_TABLE_SQL = FACT_SQL + _KPI_CTES + _KPI_SELECT
+
+# Every cleaned relation and mart as a named relation, for reports on all of them.
+MARTS_SQL = (
+    FACT_SQL
+    + _PAYMENT_MIX_CTES
+    + _KPI_CTES
+    + f""", monthly_category_sales AS ({_MONTHLY_CATEGORY_SALES_SELECT}
+), sales_by_state AS ({_SALES_BY_STATE_SELECT}
+), payment_mix AS ({_PAYMENT_MIX_SELECT}
+), kpi_table AS ({_KPI_SELECT}
+)"""
+)

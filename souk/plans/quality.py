@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.operators.filters import ORDER_STATUSES
+from souk.plans.marts import MARTS_SQL
 from souk.plans.staging import STAGING_SQL
 from souk.operators.quality import (
     check_accepted_values,
@@ -181,3 +182,47 @@ FROM stg_orders WHERE status IS NOT NULL AND status NOT IN {ORDER_STATUSES} GROU
 UNION ALL
 SELECT 'stg_reviews', 'score', CAST(score AS VARCHAR), count(*)
 FROM stg_reviews WHERE score IS NOT NULL AND score NOT IN (1, 2, 3, 4, 5) GROUP BY score"""
+
+
+def _values_sql(values) -> str:
+    return "(" + ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values) + ")"
+
+
+def _check_sql(model: str, column: str, check: str, failures: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, '{column}' AS column_name, '{check}' AS check_name, "
+        f"CAST(({failures}) AS BIGINT) AS failures"
+    )
+
+
+QUALITY_REPORT_SQL = MARTS_SQL + "\nSELECT *, failures = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
+    [_check_sql(m, c, "not_null", f"SELECT count(*) FROM {m} WHERE {c} IS NULL") for m, c in NOT_NULL_CHECKS]
+    + [
+        _check_sql(
+            m, c, "unique", f"SELECT count(*) FROM (SELECT {c} FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+        )
+        for m, c in UNIQUE_CHECKS
+    ]
+    + [
+        _check_sql(
+            child,
+            c,
+            "relationships",
+            f"SELECT count(*) FROM {child} x WHERE x.{c} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {parent} p WHERE p.{key} = x.{c})",
+        )
+        for child, c, parent, key in RELATIONSHIP_CHECKS
+    ]
+    + [
+        _check_sql(
+            m, c, "accepted_values", f"SELECT count(DISTINCT {c}) FROM {m} WHERE {c} IS NOT NULL AND {c} NOT IN {_values_sql(vs)}"
+        )
+        for m, c, vs in ACCEPTED_VALUE_CHECKS
+    ]
+) + "\n)"
+
+DUPLICATE_KEY_VALUES_SQL = MARTS_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for m, c in UNIQUE_CHECKS
+)

@@ -62,6 +62,8 @@ CASES = {
     "product_pair_counts": (jobs.product_pair_counts, baskets.PRODUCT_PAIR_COUNTS_SQL),
     "category_association_rules": (jobs.category_association_rules, baskets.CATEGORY_ASSOCIATION_RULES_SQL),
     "review_word_counts": (jobs.review_word_counts, text.REVIEW_WORD_COUNTS_SQL),
+    "quality_report": (jobs.quality_report, quality.QUALITY_REPORT_SQL),
+    "duplicate_key_values": (jobs.duplicate_key_values, quality.DUPLICATE_KEY_VALUES_SQL),
 }
 
 SAMPLES = ["sf0.01", "odd"]

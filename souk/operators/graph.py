@@ -38,17 +38,21 @@ def connected_components(df: DataFrame, node: str, group: str) -> DataFrame:
 
     Label propagation on the bipartite node-group graph: each group takes
     the smallest label among its nodes, each node the smallest label among
-    its groups, until no label changes.  Returns ``node, component``.
+    its groups.  After every round each node also jumps to its label's
+    label (labels are node ids), which halves chains of labels instead of
+    moving one hop per round.  Stops when no label changes.  Returns
+    ``node, component``.
     """
     shared_dir(df.sparkSession)
     members = _memberships(df, node, group).checkpoint()
     labels = members.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
         group_label = members.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
+        spread = members.join(group_label, "grp").groupBy("node").agg(F.min("glabel").alias("label"))
+        hop = spread.select(F.col("node").alias("_l"), F.col("label").alias("_ll"))
         new = (
-            members.join(group_label, "grp")
-            .groupBy("node")
-            .agg(F.min("glabel").alias("label"))
+            spread.join(hop, F.col("label") == F.col("_l"), "left")
+            .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
             .checkpoint()
         )
         changed = (

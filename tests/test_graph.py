@@ -72,3 +72,17 @@ def test_rank_matches_power_iteration(spark, memberships):
         rank, deg = got[p]
         assert abs(rank - r[i]) <= 1e-3 * r[i]
         assert deg == degree[i]
+
+
+def test_components_of_a_long_chain(spark):
+    from pyspark.sql import functions as F
+
+    from souk.operators.graph import connected_components
+
+    # A made-up chain: order i holds products i and i+1, so one component spans 201 products.
+    df = spark.range(200).select(
+        F.col("id").cast("string").alias("order_id"),
+        F.explode(F.array(F.col("id"), F.col("id") + 1)).alias("p"),
+    ).select("order_id", F.lpad(F.col("p").cast("string"), 6, "0").alias("product_id"))
+    got = connected_components(df, "product_id", "order_id").collect()
+    assert len(got) == 201 and {r.component for r in got} == {"000000"}

@@ -16,6 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from souk.operators.pairs import pairs_within_groups
 from souk.sources.catalog import shared_dir
 
 DAMPING = 0.85
@@ -66,16 +67,13 @@ def connected_components(df: DataFrame, node: str, group: str) -> DataFrame:
 def copurchase_degree(df: DataFrame, node: str, group: str) -> DataFrame:
     """Number of distinct other nodes sharing at least one group with each node.
 
-    This needs the distinct node pairs; the self-join is an equi-join on the
-    group, so adaptive execution splits a very large group across tasks.
+    This needs the distinct node pairs; large groups are paired in blocks
+    spread over many tasks.
     """
     members = _memberships(df, node, group)
-    a, b = members.alias("a"), members.alias("b")
-    pairs = (
-        a.join(b, (F.col("a.grp") == F.col("b.grp")) & (F.col("a.node") != F.col("b.node")))
-        .select(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
-        .distinct()
-    )
+    pairs = pairs_within_groups(members, "grp", "node", ordered=True).select(
+        F.col("first").alias("node"), F.col("second").alias("other")
+    ).distinct()
     return pairs.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.operators.graph import connected_components, copurchase_degree, weighted_pagerank
+from souk.operators.pairs import pairs_within_groups
 from souk.plans.marts import FACT_SQL
 
 # Orders that must hold both products for a pair to be reported.
@@ -18,17 +19,14 @@ def _frequent_pairs(baskets: DataFrame, item: str, min_orders: int, ordered: boo
     """Pairs of different items held together by at least ``min_orders`` orders.
 
     An item in fewer than ``min_orders`` orders cannot be in such a pair, so
-    those items are dropped before the self-join (the Apriori rule); the
-    self-join is an equi-join on the order, which adaptive execution splits
-    when one order is very large.
+    those items are dropped before pairing (the Apriori rule); pairing then
+    splits large orders into blocks so no task pairs a whole huge order.
     """
     counts = baskets.groupBy(item).agg(F.count(F.lit(1)).alias("_orders"))
     frequent = baskets.join(counts.where(F.col("_orders") >= min_orders).select(item), item, "left_semi")
-    a, b = frequent.alias("a"), frequent.alias("b")
-    link = F.col(f"a.{item}") != F.col(f"b.{item}") if ordered else F.col(f"a.{item}") < F.col(f"b.{item}")
     return (
-        a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & link)
-        .groupBy(F.col(f"a.{item}").alias("first"), F.col(f"b.{item}").alias("second"))
+        pairs_within_groups(frequent, "order_id", item, ordered)
+        .groupBy("first", "second")
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )

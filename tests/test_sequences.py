@@ -36,3 +36,19 @@ def test_rows_before_is_sql_rank(spark):
         key = F.col("x").asc_nulls_last() if ascending else F.col("x").desc_nulls_last()
         want = df.select("x", F.rank().over(Window.orderBy(key)).alias("r"), F.count(F.lit(1)).over(Window.partitionBy()).alias("_total"))
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_block_pairs_equal_self_join(spark):
+    from souk.operators.pairs import pairs_within_groups
+
+    # Made-up baskets: one group of 50 items, many small ones, blocks of 7 items.
+    df = spark.range(400).select(
+        F.when(F.col("id") < 50, F.lit("big")).otherwise((F.col("id") % 60).cast("string")).alias("g"),
+        (F.col("id") % 173).cast("string").alias("i"),
+    ).distinct()
+    for ordered in (False, True):
+        got = pairs_within_groups(df, "g", "i", ordered, block=7)
+        a, b = df.alias("a"), df.alias("b")
+        link = F.col("a.i") != F.col("b.i") if ordered else F.col("a.i") < F.col("b.i")
+        want = a.join(b, (F.col("a.g") == F.col("b.g")) & link).select(F.col("a.g"), F.col("a.i"), F.col("b.i"))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from souk.sources.catalog import shared_dir
+
 
 def rows_before(df: DataFrame, value: str, ascending: bool = True, partitions: int | None = None) -> DataFrame:
     """Add ``_before``, the number of rows whose ``value`` sorts strictly first,
@@ -28,9 +30,12 @@ def rows_before(df: DataFrame, value: str, ascending: bool = True, partitions: i
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     sliced = counts.repartitionByRange(n_parts, key).withColumn("_slice", F.spark_partition_id())
     within = Window.partitionBy("_slice").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumn("_local", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    shared_dir(spark)
+    # Checkpointed so that slice totals and local counts come from one
+    # evaluation of the sampled range bounds.
+    local = sliced.withColumn("_local", F.coalesce(F.sum("_n").over(within), F.lit(0))).checkpoint()
     # One row per slice: a table bounded by the partition count, safe to broadcast.
-    totals = sliced.groupBy("_slice").agg(F.sum("_n").alias("_slice_rows"))
+    totals = local.groupBy("_slice").agg(F.sum("_n").alias("_slice_rows"))
     offsets = totals.select(
         "_slice",
         F.coalesce(

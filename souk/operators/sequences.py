@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from souk.sources.catalog import shared_dir
+
 
 def scan_by_key(
     df: DataFrame,
@@ -39,13 +41,17 @@ def scan_by_key(
     )
     local = Window.partitionBy("_slice", key).orderBy(*order)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shared_dir(spark)
+    # Checkpointed so that the rows and the per-slice table below come from
+    # one evaluation: range bounds are sampled, and a second evaluation of
+    # input in another row order could cut the slices differently.
     scanned = sliced.select(
         "*",
         *[F.lag(c).over(local).alias(f"_lag_{c}") for c in lag_cols],
         *[F.sum(c).over(running).alias(f"_run_{c}") for c in sum_cols],
         F.lag(F.lit(1)).over(local).isNull().alias("_first"),
         F.lead(F.lit(1)).over(local).isNull().alias("_last"),
-    )
+    ).checkpoint()
     # One row per (key, slice): the slice's last values and running totals.
     tails = scanned.where("_last").select("_slice", key, *lag_cols, *[F.col(f"_run_{c}").alias(c) for c in sum_cols])
     across = Window.partitionBy(key).orderBy("_slice")

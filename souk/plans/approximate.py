@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
 # Share of all units a product needs to count as a heavy hitter.
 HEAVY_HITTER_SHARE = 0.01
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20240917
+# Copies of one row enumerated by a single task when sampling.
+COPY_CHUNK = 100_000
 
 
 def approx_distinct_customers_by_state_month(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -43,11 +46,22 @@ def approx_top_products(items: DataFrame, share: float = HEAVY_HITTER_SHARE) ->
 def stratified_order_sample(fact: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """Keep each order-fact row with probability ``fraction`` within its state.
 
-    The draw is a hash of the seed and the row's values mapped to [0, 1), so
-    it is the same for the same input whatever the partitioning, and
-    independent across distinct rows.  Every stratum (a NULL state too) gets
-    the same rate, so per-state counts follow ``fraction * n``.
+    Identical rows are first counted (a partial aggregate, so a group of
+    copies holding a third of all rows collapses map-side).  Copy ``i`` of
+    ``n`` is kept when a hash of the seed, the row's values and ``i`` maps
+    below ``fraction`` in [0, 1): the same seed and input give the same rows
+    whatever the partitioning, and copies are drawn independently.  A
+    group's copy numbers are handed out in chunks of ``COPY_CHUNK`` spread
+    over tasks, so no task enumerates a huge group.  Every stratum, a NULL
+    state too, gets the same rate, so per-state counts follow ``fraction * n``.
     """
-    cols = [F.col(c) for c in fact.columns]
-    u = F.xxhash64(F.lit(seed), *cols).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
-    return fact.where(u < fraction)
+    cols = [F.col(f"`{c}`") for c in fact.columns]
+    groups = fact.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_row", F.xxhash64(*cols))
+    chunks = groups.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.expr(f"(_n - 1) div {COPY_CHUNK}"))))
+    spread = chunks.repartition("_row", "_chunk")
+    first = F.col("_chunk") * COPY_CHUNK + 1
+    copies = spread.withColumn("_copy", F.explode(F.sequence(first, F.least(F.col("_n"), first + COPY_CHUNK - 1))))
+    u = F.xxhash64(F.lit(seed), F.col("_row"), F.col("_copy")).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(
+        1 << 53
+    )
+    return copies.where(u < fraction).select(*cols)

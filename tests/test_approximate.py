@@ -63,3 +63,13 @@ def test_sample_is_reproducible_subset(spark, data_dir):
     assert fact.subtract(spark.createDataFrame(first, fact.schema)).count() == fact.distinct().count() - len({tuple(r) for r in first})
     n = fact.count()
     assert abs(len(first) - 0.01 * n) <= 4 * (0.01 * n) ** 0.5
+
+
+def test_copies_are_drawn_independently(spark):
+    # One made-up row repeated 20,000 times and 500 distinct rows.
+    df = spark.range(20500).select(F.when(F.col("id") < 20000, F.lit(-1)).otherwise(F.col("id")).alias("x"))
+    got = approximate.stratified_order_sample(df, fraction=0.05, seed=3).collect()
+    copies = sum(1 for r in got if r.x == -1)
+    assert abs(copies - 1000) <= 4 * (1000 * 0.95) ** 0.5
+    again = approximate.stratified_order_sample(df, fraction=0.05, seed=3).collect()
+    assert sorted(r.x for r in got) == sorted(r.x for r in again)

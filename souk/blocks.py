@@ -66,71 +66,86 @@ def publish_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Filters.
 def require_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order headers whose order and customer ids are both present."""
     return FL.require_keys(Warehouse(spark, source_dir).raw("order_headers"), S.ORDER_KEYS)
 
 
 def keep_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order items whose price is at least zero at full precision (NULL dropped)."""
     return FL.keep_non_negative(Warehouse(spark, source_dir).raw("order_items"), "price")
 
 
 def drop_placeholder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw payments whose type is present and not the placeholder for an unrecorded type."""
     return FL.drop_placeholder(Warehouse(spark, source_dir).raw("payments"), "payment_type")
 
 
 def keep_in_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw reviews whose score is an integer from 1 to 5."""
     return FL.keep_in_range(Warehouse(spark, source_dir).raw("reviews"), "review_score", *S.SCORE_RANGE)
 
 
 def live_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order fact rows that are neither canceled nor unavailable (a NULL status is not live)."""
     return FL.live_orders(Warehouse(spark, source_dir).order_fact)
 
 
 def delivered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order fact rows with status delivered, with or without a delivery time."""
     return FL.delivered_orders(Warehouse(spark, source_dir).order_fact)
 
 
 # Joins.
 def with_translation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with the raw English name of their category as ``_english``."""
     w = Warehouse(spark, source_dir)
     return S.with_translation(w.raw("products"), w.raw("category_translation"))
 
 
 def with_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned orders with person and place; an unknown customer drops the order, a repeated record repeats it."""
     w = Warehouse(spark, source_dir)
     return M.with_customer(w.stg_orders, w.stg_customers)
 
 
 def with_item_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with their item totals; an order without items gets zeros."""
     w = Warehouse(spark, source_dir)
     return M.with_item_totals(w.stg_orders, w.stg_order_items)
 
 
 def with_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with amount paid and largest instalment count; NULL when unpaid."""
     w = Warehouse(spark, source_dir)
     return M.with_payment_totals(w.stg_orders, w.stg_payments)
 
 
 def with_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with the score of their one surviving review, if any."""
     w = Warehouse(spark, source_dir)
     return M.with_review(w.stg_orders, w.stg_reviews)
 
 
 def items_with_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items with their order's status and purchase time; orphans drop out."""
     w = Warehouse(spark, source_dir)
     return M.items_with_order(w.stg_order_items, w.stg_orders)
 
 
 def items_with_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items with both category names; unknown products drop out."""
     w = Warehouse(spark, source_dir)
     return M.items_with_product(w.stg_order_items, w.stg_products)
 
 
 # Aggregates and windows.
 def item_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item rows, goods, freight and goods plus freight per order."""
     return M.item_totals(Warehouse(spark, source_dir).stg_order_items)
 
 
 def payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amount paid, largest instalment count and payment rows per order."""
     return M.payment_totals(Warehouse(spark, source_dir).stg_payments)
 
 
@@ -141,11 +156,13 @@ def grouped_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact numbers of distinct orders, products and sellers among cleaned items."""
     items = Warehouse(spark, source_dir).stg_order_items
     return items.agg(*[AG.distinct_count(c).alias(c) for c in ("order_id", "product_id", "seller_id")])
 
 
 def rounded_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact mean amount and instalments per payment type, each rounded once."""
     payments = Warehouse(spark, source_dir).stg_payments
     return payments.groupBy("payment_type").agg(
         AG.rounded_mean("amount", 2).alias("avg_amount"),
@@ -154,6 +171,7 @@ def rounded_mean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conditional_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Canceled and delivered orders as percentages of all order fact rows."""
     fact = Warehouse(spark, source_dir).order_fact
     return fact.agg(
         AG.conditional_share(F.col("status") == "canceled").alias("canceled_pct"),
@@ -162,6 +180,7 @@ def conditional_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per person, the inner level of the repeat-customer share."""
     return M.orders_per_customer(Warehouse(spark, source_dir).order_fact)
 
 
@@ -185,28 +204,34 @@ def sort_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preview_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first ten rows of monthly category sales in a fixed order."""
     return R.mart_preview(Warehouse(spark, source_dir).monthly_category_sales)
 
 
 def stack_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sixteen KPIs stacked in long form, one row each, by ordinal."""
     return Warehouse(spark, source_dir).kpi_table
 
 
 # Data-quality checks, one instance each.
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Not-null check: customer records without a person id."""
     return QC.check_not_null(Warehouse(spark, source_dir).stg_customers, "customer_unique_id")
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uniqueness check: order ids repeated among the cleaned orders, with counts."""
     return QC.check_unique(Warehouse(spark, source_dir).stg_orders, "order_id")
 
 
 def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Relationship check: cleaned orders whose customer record is missing."""
     w = Warehouse(spark, source_dir)
     return QC.check_relationship(w.stg_orders, "customer_id", w.stg_customers, "customer_id")
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted-values check: order statuses outside the accepted list, with counts."""
     return QC.check_accepted_values(Warehouse(spark, source_dir).stg_orders, "status", FL.ORDER_STATUSES)
 
 
@@ -217,10 +242,12 @@ def _raw_column(spark, source_dir, table, fn, *cols):
 
 
 def to_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item ids cut to their first 64 characters, next to the raw text."""
     return _raw_column(spark, source_dir, "order_items", X.to_id, "order_id", "product_id", "seller_id")
 
 
 def to_int(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment sequence and instalments as integers, next to the raw text."""
     return _raw_column(spark, source_dir, "payments", X.to_int, "payment_sequential", "payment_installments")
 
 
@@ -230,26 +257,31 @@ def to_decimal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def to_number(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product measures as exact decimals, next to the raw text."""
     return _raw_column(
         spark, source_dir, "products", X.to_number, "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"
     )
 
 
 def to_local_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order purchase and delivery text as zone-less timestamps."""
     return _raw_column(
         spark, source_dir, "order_headers", X.to_local_timestamp, "order_purchase_timestamp", "order_delivered_customer_date"
     )
 
 
 def pad_zip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postal codes left-padded with zeros to five characters."""
     return _raw_column(spark, source_dir, "customers", X.pad_zip, "customer_zip_code_prefix")
 
 
 def title_case(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City names trimmed and capitalised per run of letters and digits."""
     return _raw_column(spark, source_dir, "customers", X.title_case, "customer_city")
 
 
 def normalize_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer states trimmed of spaces and upper-cased."""
     raw = Warehouse(spark, source_dir).raw("customers")
     return raw.select(
         "customer_state", X.normalize_code("customer_state", "upper").alias("state")
@@ -257,6 +289,7 @@ def normalize_code(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def default_if_blank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product categories trimmed, with blank or missing ones replaced by the placeholder."""
     return _raw_column(
         spark, source_dir, "products", lambda c: X.default_if_blank(c, S.UNKNOWN_CATEGORY), "product_category_name"
     )
@@ -269,15 +302,18 @@ def zero_if_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def month_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First day of each cleaned order's purchase month."""
     return Warehouse(spark, source_dir).stg_orders.select("purchased_at", X.month_start("purchased_at").alias("month"))
 
 
 def calendar_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar days from purchase to delivery of each cleaned order."""
     orders = Warehouse(spark, source_dir).stg_orders
     return orders.select("purchased_at", "delivered_at", X.calendar_days("delivered_at", "purchased_at").alias("days"))
 
 
 def on_time_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each delivered order arrived no later than its estimate."""
     orders = Warehouse(spark, source_dir).stg_orders
     return orders.select("delivered_at", "estimated_at", X.on_time_flag("delivered_at", "estimated_at").alias("on_time"))
 

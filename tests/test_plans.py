@@ -104,3 +104,16 @@ def test_corruptions_are_caught(spark):
     w, failures, kpis = _report(spark, {"order_headers": no_status})
     assert all(v == 0 for v in failures.values())
     assert kpis["order_count"] == Decimal("6.00") and kpis["total_revenue"] == Decimal("40.50")
+
+
+def test_tied_answer_times_and_bad_prices(spark):
+    from tests.fixtures import ITEMS, REVIEWS
+
+    # Made-up defects: r1 gets r2's answer time; a price that is not a number or too large.
+    tied = [r if r[0] != "r1" else r[:4] + ("2018-01-18 00:00:00",) for r in REVIEWS]
+    w = Warehouse(spark, raw=raw_tables(spark, {"reviews": tied}))
+    assert {(r.order_id, r.review_id) for r in w.stg_reviews.collect()} == {("o1", "r2"), ("o2", "r5")}
+    for bad in ("abc", "100000000"):
+        items = [i if i[:2] != ("o1", "1") else i[:5] + (bad, i[6]) for i in ITEMS]
+        with pytest.raises(Exception):
+            Warehouse(spark, raw=raw_tables(spark, {"order_items": items})).stg_order_items.collect()

@@ -35,12 +35,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Polynomial sums of ``values`` up to each position, for ``hashes_between``."""
+    prefix = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(values)), out=prefix[1:])
+    return prefix
+
+
+def hashes_between(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Fingerprints of the values from ``starts`` to ``ends``, wherever these lie."""
+    return mix((prefix[ends] - prefix[starts]) * powers(INVERSE, len(prefix))[starts])
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Fingerprints of ``values[start:end]``, wherever the spans lie."""
-    n = len(values)
-    prefix = np.zeros(n + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers(BASE, n), out=prefix[1:])
-    return mix((prefix[ends] - prefix[starts]) * powers(INVERSE, n + 1)[starts])
+    return hashes_between(prefix_sums(values), starts, ends)
 
 
 def word_spans(data: np.ndarray, between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +59,12 @@ def word_spans(data: np.ndarray, between: np.ndarray = WHITE_SPACE) -> tuple[np.
     return edges[::2], edges[1::2]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values without repeats (for short arrays quicker than ``np.unique``)."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def text_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
@@ -68,6 +82,6 @@ def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
     words = span_hashes(data, starts, ends)
     width = min(size, len(words))
     total = np.full(len(words) - width + 1, width, np.uint64)
-    for k in range(width):
-        total = mix(total * BASE + words[k : len(words) - width + 1 + k])
-    return np.unique(total)
+    for k, factor in enumerate(powers(BASE, width + 1)[1:]):
+        total += words[k : len(words) - width + 1 + k] * factor
+    return distinct(mix(total))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.fingerprints import mix, span_hashes, text_bytes, word_spans
+from souk.llm.fingerprints import distinct, mix, span_hashes, text_bytes, word_spans
 from souk.llm.storage import read_table, stored, text_key
 
 # Words on either side that a cut point must undercut.
@@ -50,7 +50,7 @@ def chunk_bounds(hashes: np.ndarray) -> np.ndarray:
     lowest = np.ones(n, bool)
     for d in range(1, k + 1):
         lowest &= (hashes < padded[k - d : n + k - d]) & (hashes <= padded[k + d : n + k + d])
-    return np.unique(np.concatenate([[0], np.flatnonzero(lowest) + 1, [n]]))
+    return distinct(np.concatenate([[0], np.flatnonzero(lowest) + 1, [n]]))
 
 
 def units(text: str | None) -> tuple[np.ndarray, ...]:

@@ -13,6 +13,8 @@ power of one 2 x 2 matrix, and a document costs as much as it has known words.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.fingerprints import span_hashes, text_bytes, word_spans
+from souk.llm.fingerprints import text_bytes, word_spans
 from souk.llm.storage import read_table
 
 # Labelled documents that the model is fitted to, chosen by a hash of their id.
-SAMPLE_DOCS = 12_000
+SAMPLE_DOCS = 8_000
 PREFIX_BYTES = range(3, 11)
 # Words around a toxic one that training sequences include.
 CONTEXT = 16
@@ -37,60 +39,77 @@ NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 class ToxicModel:
     """Weights of the field and of the document score."""
 
-    features: np.ndarray  # sorted fingerprints of known beginnings
+    features: dict[bytes, int]  # known beginnings of words, with their place in ``weights``
     weights: np.ndarray  # how much each speaks for a toxic word
     bias: float
     moves: np.ndarray  # 2 x 2 transition weights
     scale: np.ndarray  # intercept and slope of the document score
 
+    def __post_init__(self) -> None:
+        # The first bytes of all known beginnings, to pass over most words at once.
+        self.openings = np.zeros(1 << 16, bool)
+        self.openings[[feature[0] << 8 | feature[1] for feature in self.features]] = True
+        # One step onto an unknown word, taken apart for quick powers.
+        values, vectors = np.linalg.eig(np.exp(self.moves) * [1.0, np.exp(self.bias)])
+        self._vectors, self._inverse, self._values = vectors, np.linalg.inv(vectors), values / np.abs(values).max()
 
-def known_words(text: str | None, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], int]:
-    """Character spans and features of the words with a known beginning; the word count."""
-    data = text_bytes((text or "").lower())
+    def steps(self, k: int) -> np.ndarray:
+        """``k`` steps over unknown words, up to a factor."""
+        return (self._vectors * self._values**k) @ self._inverse
+
+
+def known_words(text: str | None, model: ToxicModel) -> tuple[np.ndarray, np.ndarray, list[list[int]], int]:
+    """Word numbers, byte spans and features of the words with a known beginning; the word count."""
+    raw = (text or "").lower().encode("utf-8", "surrogatepass")
+    data = np.frombuffer(raw, np.uint8)
     starts, ends = word_spans(data, NOT_WORD)
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    if len(starts) and len(features):
-        for size in PREFIX_BYTES:
-            words = np.flatnonzero(ends - starts >= size)
-            hashes = span_hashes(data, starts[words], starts[words] + size)
-            at = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
-            hit = features[at] == hashes
-            found.append((words[hit], at[hit]))
-    words, at = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.argsort(words, kind="stable")
-    words, first = np.unique(words[order], return_index=True)
-    return words, np.stack([starts[words], ends[words]]), np.split(at[order], first[1:]) if len(words) else [], len(starts)
-
-
-def toxic_beginnings(texts: list[str | None], labels: np.ndarray) -> np.ndarray:
-    """Fingerprints of word beginnings that toxic documents have beyond chance.
+    long = np.flatnonzero(ends - starts >= PREFIX_BYTES[0])
+    at = starts[long]
+    likely = long[model.openings[data[at].astype(np.int64) << 8 | data[at + 1]]]
+    words, features = [], []
+    for word, start, end in zip(likely.tolist(), starts[likely].tolist(), ends[likely].tolist(), strict=True):
+        keys = (raw[start : start + size] for size in PREFIX_BYTES if start + size <= end)
+        if found := [model.features[key] for key in keys if key in model.features]:
+            words.append(word)
+            features.append(found)
+    words = np.array(words, np.int64)
+    return words, np.stack([starts[words], ends[words]]), features, len(starts)
+
+
+def _beginnings(text: str | None) -> set[bytes]:
+    words = set(re.findall(rb"[0-9a-z\x80-\xff]{%d,}" % PREFIX_BYTES[0], (text or "").lower().encode("utf-8", "surrogatepass")))
+    return {word[:size] for word in words for size in PREFIX_BYTES if size <= len(word)}
+
+
+def toxic_beginnings(texts: list[str | None], labels: np.ndarray) -> list[bytes]:
+    """Word beginnings that toxic documents have beyond chance.
 
     The log-likelihood ratio against the overall share of toxic documents must
     exceed what the best of that many random features would reach.
     """
-    chosen, share = [], labels.mean() if len(labels) else 0.0
+    share = labels.mean() if len(labels) else 0.0
     if not 0 < share < 1:
-        return np.zeros(0, np.uint64)
-    prepared = []
-    for text in texts:
-        data = text_bytes((text or "").lower())
-        prepared.append((data, *word_spans(data, NOT_WORD)))
-    for size in PREFIX_BYTES:
-        per_doc = []
-        for data, starts, ends in prepared:
-            at = starts[ends - starts >= size]
-            per_doc.append(np.unique(span_hashes(data, at, at + size)) if len(at) else np.zeros(0, np.uint64))
-        toxic = np.repeat(labels, [len(x) for x in per_doc])
-        values, inverse = np.unique(np.concatenate(per_doc), return_inverse=True)
-        bad = np.bincount(inverse, toxic, len(values))
-        rest = np.bincount(inverse, minlength=len(values)) - bad
-        p = np.clip(bad / (bad + rest), 1e-9, 1 - 1e-9)
-        ratio = bad * np.log(p / share) + rest * np.log((1 - p) / (1 - share))
-        chosen.append(values[(p > 0.8) & (ratio > np.log(len(values) + 1) + 3)])
-    return np.unique(np.concatenate(chosen))
-
-
-def _fit_field(sequences: list[list[np.ndarray]], tags: list[np.ndarray], n: int) -> tuple[np.ndarray, float, np.ndarray]:
+        return []
+    toxic, clean = Counter(), Counter()
+    for text, label in zip(texts, labels, strict=True):
+        if label:
+            toxic.update(_beginnings(text))
+    tried = len(toxic)
+    toxic = Counter({key: n for key, n in toxic.items() if n > 2})
+    for text, label in zip(texts, labels, strict=True):
+        if not label:
+            clean.update(_beginnings(text) & toxic.keys())
+    keys = sorted(toxic)
+    bad, rest = np.array([toxic[k] for k in keys], float), np.array([clean[k] for k in keys], float)
+    p = np.clip(bad / np.maximum(bad + rest, 1), 1e-9, 1 - 1e-9)
+    ratio = bad * np.log(p / share) + rest * np.log((1 - p) / (1 - share))
+    chosen = [keys[k] for k in np.flatnonzero((p > 0.8) & (ratio > np.log(tried + 1) + 3))]
+    # A longer beginning tells no more than a shorter one that no clean document has.
+    sure = {key for key in chosen if not clean[key]}
+    return [key for key in chosen if not any(key[:size] in sure for size in range(1, len(key)))]
+
+
+def _fit_field(sequences: list[list[list[int]]], tags: list[np.ndarray], n: int) -> tuple[np.ndarray, float, np.ndarray]:
     """Maximum likelihood by gradient steps; all sequences are equally long."""
     weights, bias, moves = np.zeros(n), -2.0, np.zeros((2, 2))
     y = np.array(tags)
@@ -129,14 +148,9 @@ def _fit_field(sequences: list[list[np.ndarray]], tags: list[np.ndarray], n: int
     return weights, float(bias), moves
 
 
-def word_marginals(model: ToxicModel, words: np.ndarray, features: list[np.ndarray], n: int) -> np.ndarray:
+def word_marginals(model: ToxicModel, words: np.ndarray, features: list[list[int]], n: int) -> np.ndarray:
     """Probability that each known word is toxic, by forward and backward messages."""
-    step = np.exp(model.moves)
-    plain = np.array([1.0, np.exp(model.bias)])
-    values, vectors = np.linalg.eig(step * plain)  # one step onto an unknown word
-    values, vectors = values.real, vectors.real
-    inverse, values = np.linalg.inv(vectors), values / np.abs(values).max()
-    through = lambda k: (vectors * values**k) @ inverse
+    step, plain, through = np.exp(model.moves), np.array([1.0, np.exp(model.bias)]), model.steps
     emits = [np.array([1.0, np.exp(min(50.0, model.bias + model.weights[f].sum()))]) for f in features]
 
     ahead, message, last = [], np.ones(2), -1
@@ -164,12 +178,15 @@ def _evidence(expected: float) -> float:
 def fit_toxicity(texts: list[str | None], labels: list[int]) -> ToxicModel:
     """Fit the field and the document score to labelled texts.
 
-    Without both labels, or without any telling word, all scores equal the
-    share of toxic texts.
+    Copies count once, so that the words of a much-copied toxic text don't all
+    look toxic. Without both labels, or without any telling word, all scores
+    equal the share of toxic texts.
     """
-    y = np.array(labels, float)
-    features = toxic_beginnings(texts, y)
-    seen = [known_words(text, features) for text in texts]
+    once = dict(zip(texts, labels, strict=True))
+    texts, y = list(once), np.array(list(once.values()), float)
+    features = {key: k for k, key in enumerate(toxic_beginnings(texts, y))}
+    model = ToxicModel(features, np.zeros(len(features)), -2.0, np.zeros((2, 2)), np.zeros(2))
+    seen = [known_words(text, model) for text in texts]
     sequences, tags = [], []
     for (words, _, at, n), label in zip(seen, y, strict=True):
         for k in range(0, len(words), 4):
@@ -182,11 +199,10 @@ def fit_toxicity(texts: list[str | None], labels: list[int]) -> ToxicModel:
                     sequence[w - begin], tag[w - begin] = f, label
             sequences.append(sequence)
             tags.append(tag)
-    weights, bias, moves = np.zeros(len(features)), -2.0, np.zeros((2, 2))
     if sequences:
         keep = np.linspace(0, len(sequences) - 1, min(4000, len(sequences))).astype(int)
-        weights, bias, moves = _fit_field([sequences[k] for k in keep], [tags[k] for k in keep], len(features))
-    model = ToxicModel(features, weights, bias, moves, np.zeros(2))
+        fitted = _fit_field([sequences[k] for k in keep], [tags[k] for k in keep], len(features))
+        model = ToxicModel(features, *fitted, np.zeros(2))
     x = np.array([_evidence(word_marginals(model, words, at, n).sum()) for words, _, at, n in seen])
     share = np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3)
     scale = np.array([np.log(share / (1 - share)), 0.0])
@@ -201,7 +217,7 @@ def fit_toxicity(texts: list[str | None], labels: list[int]) -> ToxicModel:
 
 def document_score(model: ToxicModel, text: str | None) -> tuple[float, list[dict]]:
     """Score of one text, and character offsets and probabilities of its toxic words."""
-    words, (starts, ends), at, n = known_words(text, model.features)
+    words, (starts, ends), at, n = known_words(text, model)
     p = word_marginals(model, words, at, n)
     score = float(1 / (1 + np.exp(-(model.scale @ [1.0, _evidence(p.sum())]))))
     if not (p >= 0.5).any():

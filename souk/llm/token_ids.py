@@ -11,10 +11,15 @@ import os
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 VOCABULARY = "word_bpe_49k.json"
-# Distinct words remembered per worker process; the memory starts anew beyond.
-REMEMBERED = 600_000
+# Distinct words remembered per worker process. When so many are new, those not
+# seen since the last time are forgotten.
+REMEMBERED = 700_000
+PUNCTUATION = ".,;:!?*%$&#|)"
+# Up to here, letters have one composed form and one lower-case letter each.
+LAST_LATIN = "\u024f"
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -28,7 +33,9 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.bytes_as_letters = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     @classmethod
     def shared(cls, path: str) -> WordEncoder:
@@ -38,22 +45,27 @@ class WordEncoder:
         return _encoders[path]
 
     def _word(self, word: bytes) -> bytes:
-        if word.isalpha():  # ASCII letters only: one unit of the vocabulary's merge rules
-            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
+        text = word.decode("utf-8", "replace")
+        if text.isalpha() and max(text) <= LAST_LATIN and len(lower := text.lower()) == len(text):
+            # A run of letters is one unit of the vocabulary's merge rules.
+            if not lower.isascii():
+                lower = self.bytes_as_letters.pre_tokenize_str(lower)[0][0]
+            ids = [token.id for token in self.tokenizer.model.tokenize(lower)]
         else:
-            stem = word.rstrip(b".,;:!?*%$&#|)")
-            if stem != word and stem.isalpha():
-                rest = word[len(stem) :]
-                return self.lookup(stem) + self.lookup(rest)
-            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+            stem = text.rstrip(PUNCTUATION)
+            if stem != text and stem.isalpha() and max(stem) <= LAST_LATIN:
+                size = len(stem.encode())
+                return self.lookup(word[:size]) + self.lookup(word[size:])
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
     def lookup(self, word: bytes) -> bytes:
         ids = self.known.get(word)
         if ids is None:
             if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            ids = self.known[word] = self._word(word)
+                self.older, self.known = self.known, {}
+            ids = self.older.get(word)
+            ids = self.known[word] = self._word(word) if ids is None else ids
         return ids
 
     def encode(self, text: str | None) -> bytes:

@@ -252,7 +252,7 @@ def to_int(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def to_decimal(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Money to the cent; product measures keep their full precision."""
+    """Item prices and freight as money to the cent, next to the raw text."""
     return _raw_column(spark, source_dir, "order_items", X.to_money, "price", "freight_value")
 
 

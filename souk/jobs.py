@@ -8,6 +8,7 @@ store a relation (the marts) write it first and return the stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from souk.plans import approximate as A
 from souk.plans import baskets as B
@@ -19,7 +20,7 @@ from souk.plans import quality as Q
 from souk.plans import refresh as R
 from souk.plans import sales as SA
 from souk.plans import text as T
-from souk.sources.catalog import publish_table, shared_dir
+from souk.sources.catalog import publish_table
 from souk.sources.raw import raw_glob
 from souk.streaming import jobs as ST
 from souk.warehouse import Warehouse
@@ -88,15 +89,9 @@ def kpi_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Data quality.
 def _built(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The cleaned relations and marts, with the order fact materialised once.
-
-    Several checks and two marts read the order fact; it is checkpointed to
-    the shared folder so that none of them recomputes its joins.
-    """
-    w = Warehouse(spark, source_dir)
-    shared_dir(spark)
-    fact = w.order_fact.checkpoint()
-    return {**w.staging(), **w.marts(fact=fact), "order_fact": fact}
+    """Build the warehouse, then read back its published views and stored marts."""
+    R.refresh_warehouse(Warehouse(spark, source_dir))
+    return R.published(spark)
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -397,7 +392,9 @@ def rfm_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Linear-trend forecast of live revenue for the months after the data ends."""
-    return ML.monthly_revenue_forecast(SA.monthly_revenue_trend(Warehouse(spark, source_dir).order_fact))
+    fact = Warehouse(spark, source_dir).order_fact
+    data_end = fact.agg(F.max("purchased_at").cast("date")).first()[0]
+    return ML.monthly_revenue_forecast(SA.monthly_revenue_trend(fact), data_end)
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -408,25 +405,25 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Streams over the raw files, each run in a fresh working folder.
 def stream_hourly_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A fresh folder under the shared folder for one run of ``job``."""
+    """Orders and live orders per hour of purchase, from a stream of raw orders."""
     work = ST.new_work_dir(spark, "hourly_order_counts")
     return ST.hourly_order_counts(spark, raw_glob(source_dir, "order_headers"), work)
 
 
 def stream_dedup_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A fresh folder under the shared folder for one run of ``job``."""
+    """Each distinct raw order row once, from a stream of raw orders."""
     work = ST.new_work_dir(spark, "dedup_order_rows")
     return ST.dedup_order_rows(spark, raw_glob(source_dir, "order_headers"), work)
 
 
 def stream_latest_review_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A fresh folder under the shared folder for one run of ``job``."""
+    """The surviving review per order, from a stream of raw reviews."""
     work = ST.new_work_dir(spark, "latest_review_per_order")
     return ST.latest_review_per_order(spark, raw_glob(source_dir, "reviews"), work)
 
 
 def stream_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A fresh folder under the shared folder for one run of ``job``."""
+    """The order fact, from streams of its five raw tables."""
     work = ST.new_work_dir(spark, "order_fact")
     paths = {t: raw_glob(source_dir, t) for t in ST.FACT_SOURCES}
     return ST.OrderFactStream(spark, work).run(paths)

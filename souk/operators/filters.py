@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.scalars import NUMBER_TYPE, normalize_code, to_int
+from souk.functions.scalars import NUMBER_TYPE, normalize_code
 
 # Order statuses a data-quality check accepts.
 ORDER_STATUSES = (
@@ -54,8 +54,9 @@ def drop_placeholder(df: DataFrame, col: str, value: str = UNDEFINED_PAYMENT) ->
 
 
 def in_range(c: str, lo: int, hi: int) -> Column:
-    """Integer value between ``lo`` and ``hi`` inclusive; NULL fails."""
-    return to_int(c).between(lo, hi)
+    """A whole number between ``lo`` and ``hi`` inclusive; NULL and other text fail."""
+    value = F.col(c).try_cast(NUMBER_TYPE)
+    return F.coalesce((value == F.round(value, 0)) & value.between(lo, hi), F.lit(False))
 
 
 def keep_in_range(df: DataFrame, col: str, lo: int, hi: int) -> DataFrame:

@@ -190,7 +190,8 @@ def purchase_sessions(orders: DataFrame, customers: DataFrame, gap: str = SESSIO
     starts = with_prev.withColumn(
         "_start", F.when(prev.isNull() | (F.col("purchased_at") > prev + F.expr(f"INTERVAL {gap}")), 1).otherwise(0)
     )
-    numbered = scan_by_key(starts, "customer_unique_id", order, sum_cols=["_start"])
+    # Exact repeats tie; the one that opens the session must be counted first.
+    numbered = scan_by_key(starts, "customer_unique_id", [*order, F.col("_start").desc()], sum_cols=["_start"])
     return (
         numbered.groupBy("customer_unique_id", F.col("cum__start").alias("_session"))
         .agg(

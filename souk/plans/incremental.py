@@ -1,35 +1,26 @@
 """Incremental maintenance of stored tables.
 
-Plain Parquet tables have no MERGE, so both jobs here partition the stored
-table and replace only the partitions a batch touches, with Spark's dynamic
-partition overwrite.  The rows to write are checkpointed to the shared
-folder first, which cuts their lineage from the partitions being replaced.
+Plain Parquet tables have no MERGE.  Orders are appended version by version
+and resolved on reading.  The monthly mart is partitioned by month, and only
+the months a batch touches are replaced, with Spark's dynamic partition
+overwrite; their rows are checkpointed to the shared folder first, which cuts
+their lineage from the partitions being replaced.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from souk.functions.scalars import month_start
 from souk.plans import marts as M
 from souk.plans import staging as S
-from souk.sources.catalog import shared_dir, table_path
+from souk.sources.catalog import read_or_none, shared_dir, table_path
 
-# Hash buckets of the current-order table; a batch rewrites only its buckets.
-ORDER_BUCKETS = 64
 ORDER_TIMESTAMPS = ("delivered_at", "carrier_at", "approved_at", "estimated_at", "purchased_at")
 ORDER_COLUMNS = ("order_id", "customer_id", "status", "purchased_at", "approved_at", "carrier_at", "delivered_at", "estimated_at")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     (
         df.write.mode("overwrite")
@@ -61,31 +52,30 @@ def current_orders(orders: DataFrame) -> DataFrame:
     return best.select("order_id", *[F.col(f"_w.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
 
 
-def _order_bucket() -> F.Column:
-    return F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int")
-
-
 def merge_order_updates(batch: DataFrame, path: str) -> DataFrame:
     """Upsert cleaned order rows into the current-order table at ``path``.
 
-    Only the hash buckets the batch touches are read and rewritten, so the
-    cost follows the batch, not the table.  Merging is a ``max`` over the
-    version ranking, which is idempotent and order-independent: re-merging a
-    batch, or merging batches in another order, gives the same table.
-    Returns the stored table.
+    The batch's winning versions are appended as new files; existing files
+    stay as they are, so the cost follows the batch and a stop at any point
+    leaves either the old table or the new one. Reading takes the ``max`` over
+    the version ranking, so re-merging a batch, or merging batches in another
+    order, gives the same table. Returns the current orders.
     """
-    spark = batch.sparkSession
-    shared_dir(spark)
-    incoming = current_orders(batch.select(*ORDER_COLUMNS)).withColumn("bucket", _order_bucket())
-    stored = _read_or_none(spark, path)
-    if stored is not None:
-        touched = incoming.select("bucket").distinct()
-        # At most ORDER_BUCKETS rows: the broadcast is bounded by construction.
-        existing = stored.join(F.broadcast(touched), "bucket", "left_semi")
-        merged = current_orders(existing.select(*ORDER_COLUMNS).unionByName(incoming.select(*ORDER_COLUMNS)))
-        incoming = merged.withColumn("bucket", _order_bucket())
-    _overwrite_partitions(incoming.checkpoint(), path, "bucket")
-    return spark.read.parquet(path).select(*ORDER_COLUMNS)
+    current_orders(batch.select(*ORDER_COLUMNS)).select(*ORDER_COLUMNS).write.mode("append").parquet(path)
+    return read_current_orders(batch.sparkSession, path)
+
+
+def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
+    return current_orders(spark.read.parquet(path)).select(*ORDER_COLUMNS)
+
+
+def compact_orders(spark: SparkSession, path: str, new_path: str) -> DataFrame:
+    """Write the current orders of ``path`` to the unused ``new_path``, without old versions.
+
+    Readers and later merges then move to ``new_path``; ``path`` is untouched.
+    """
+    read_current_orders(spark, path).write.parquet(new_path)
+    return read_current_orders(spark, new_path)
 
 
 class MonthlySalesRefresher:
@@ -108,12 +98,16 @@ class MonthlySalesRefresher:
         self.log_path = table_path(spark, f"{name}_batches", "raw")
 
     def applied_batches(self) -> set[int]:
-        log = _read_or_none(self.spark, self.log_path)
+        log = read_or_none(self.spark, self.log_path)
         return set() if log is None else {r[0] for r in log.select("batch_id").distinct().collect()}
 
+    def is_applied(self, batch_id: int) -> bool:
+        log = read_or_none(self.spark, self.log_path)
+        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+
     def apply(self, batch_id: int, orders_raw: DataFrame, items_raw: DataFrame) -> bool:
         """Apply one batch; returns False if it was applied before."""
-        if batch_id in self.applied_batches():
+        if self.is_applied(batch_id):
             return False
         for df, path in ((orders_raw, self.orders_path), (items_raw, self.items_path)):
             _overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")

@@ -7,6 +7,8 @@ fixed seed, so the same input gives the same predictions.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -18,7 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.operators.filters import is_live
+from souk.operators.pairs import pairs_within_groups
 from souk.operators.ranking import rows_before
+from souk.sources.catalog import shared_dir
 
 SEED = 7
 # Orders whose id ends in one of these characters are held out for testing.
@@ -173,19 +177,20 @@ def rfm_kmeans_segments(fact: DataFrame, k: int = SEGMENTS) -> DataFrame:
     )
 
 
-def monthly_revenue_forecast(monthly: DataFrame, horizon: int = FORECAST_MONTHS) -> DataFrame:
+def monthly_revenue_forecast(monthly: DataFrame, data_end: date, horizon: int = FORECAST_MONTHS) -> DataFrame:
     """Linear-trend forecast of live revenue for the months after the data ends.
 
-    ``monthly`` holds one row per purchase month with its revenue.  The last
-    month is usually cut short by the end of the data, so the trend is
-    fitted on the complete months before it.
+    ``monthly`` holds one row per purchase month with its revenue; ``data_end``
+    is the day of the last purchase.  The trend is fitted on complete months:
+    the last one counts unless the data end before its last day.
     """
     series = monthly.where(F.col("month").isNotNull()).select(
         "month", _month_index("month").alias("t"), F.col("revenue").cast("double").alias("label")
     )
     last = series.agg(F.max("month"), F.max("t")).first()
     last_month, last_t = last[0], last[1]
-    training = VectorAssembler(inputCols=["t"], outputCol="features").transform(series.where(F.col("t") < last_t))
+    complete = F.last_day("month") <= F.lit(data_end)
+    training = VectorAssembler(inputCols=["t"], outputCol="features").transform(series.where(complete))
     model = LinearRegression(featuresCol="features", labelCol="label").fit(training)
     slope, intercept = float(model.coefficients[0]), float(model.intercept)
     future = monthly.sparkSession.range(1, horizon + 1).select(
@@ -206,23 +211,37 @@ def _dense_index(values: DataFrame, col: str, name: str) -> DataFrame:
     return rows_before(distinct, col).select(col, F.col("_before").cast("int").alias(name))
 
 
+def _bought_together(baskets: DataFrame, top: int) -> DataFrame:
+    """``item``, ``near``: up to ``top`` products most often in one order with each product."""
+    pairs = pairs_within_groups(baskets.distinct(), "order_id", "item", ordered=True)
+    counts = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("first").orderBy(F.desc("n"), "second")
+    best = counts.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= top)
+    return best.select(F.col("first").alias("item"), F.col("second").alias("near"))
+
+
 def product_recommendations(fact: DataFrame, items: DataFrame, top: int = RECOMMENDATIONS_PER_PERSON) -> DataFrame:
     """Products each person has not bought yet, ranked by implicit-feedback ALS.
 
-    Purchases of all persons form the implicit ratings (units bought per
-    person and product).  Ids are mapped to dense integers by a distributed
-    rank, so no id list passes through the driver.
+    Purchases of all persons form the implicit ratings.  Candidates are the
+    products bought together with a person's own and the most popular ones,
+    as many as the person bought plus ``top``; so everyone gets ``top``
+    products while that many are left, and only candidates are scored.
+    Products are numbered by popularity with a distributed rank.
     """
-    bought = (
+    lines = (
         fact.where(F.col("customer_unique_id").isNotNull())
         .select("order_id", "customer_unique_id")
         .join(items.select("order_id", "product_id"), "order_id")
-        .groupBy("customer_unique_id", "product_id")
-        .agg(F.count(F.lit(1)).cast("float").alias("units"))
     )
-    people = _dense_index(bought, "customer_unique_id", "user")
-    products = _dense_index(bought, "product_id", "item")
-    ratings = bought.join(people, "customer_unique_id").join(products, "product_id")
+    units = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    ranked = _dense_index(units.select("product_id", F.struct(-F.col("n"), "product_id").alias("_place")), "_place", "item")
+    products = ranked.select("item", F.col("_place.product_id").alias("product_id"))
+    people = _dense_index(lines, "customer_unique_id", "user")
+    lines = lines.join(people, "customer_unique_id").join(products, "product_id").select("order_id", "user", "item")
+    shared_dir(lines.sparkSession)
+    lines = lines.checkpoint()
+    ratings = lines.groupBy("user", "item").agg(F.count(F.lit(1)).cast("float").alias("units"))
     als = ALS(
         userCol="user",
         itemCol="item",
@@ -235,12 +254,20 @@ def product_recommendations(fact: DataFrame, items: DataFrame, top: int = RECOMM
         coldStartStrategy="drop",
     )
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(top * 2).select("user", F.explode("recommendations").alias("r"))
-    candidates = recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")).join(
-        ratings.select("user", "item"), ["user", "item"], "left_anti"
-    )
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
-    ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    return ranked.join(people, "user").join(products, "item").select(
-        "customer_unique_id", F.col("rank").cast("int").alias("rank"), "product_id", F.col("score").cast("double").alias("score")
+    last = products.agg(F.max("item")).first()[0]
+    if last is None:
+        last = 0
+    reach = F.least(F.count(F.lit(1)) + top - 1, F.lit(last)).cast("int")
+    popular = ratings.groupBy("user").agg(reach.alias("_reach")).select(
+        "user", F.explode(F.sequence(F.lit(0), F.col("_reach"))).alias("item")
+    )
+    near = ratings.select("user", "item").join(_bought_together(lines.select("order_id", "item"), top), "item")
+    candidates = popular.union(near.select("user", "near")).distinct().join(ratings, ["user", "item"], "left_anti")
+    w = Window.partitionBy("user").orderBy(F.col("prediction").desc(), F.col("item").asc())
+    best = model.transform(candidates).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return best.join(people, "user").join(products, "item").select(
+        "customer_unique_id",
+        F.col("rank").cast("int").alias("rank"),
+        "product_id",
+        F.col("prediction").cast("double").alias("score"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.scalars import NUMBER_TYPE, normalize_code
-from souk.operators.filters import UNDEFINED_PAYMENT
+from souk.operators.filters import UNDEFINED_PAYMENT, in_range
 from souk.plans import staging as S
 from souk.plans.staging import STAGING_SQL
 from souk.sources.raw import RAW_COLUMNS
@@ -74,7 +74,7 @@ def raw_text_profile(raw: dict[str, DataFrame]) -> DataFrame:
         F.count(v).alias("distinct_values"),
         F.min(F.length(v)).cast("int").alias("min_length"),
         F.max(F.length(v)).cast("int").alias("max_length"),
-        F.sum(F.when(v.rlike(r"^[ \t]|[ \t]$"), n).otherwise(0)).alias("padded"),
+        F.sum(F.when(v.rlike(r"^[ \t]|[ \t]\z"), n).otherwise(0)).alias("padded"),
     )
     # One row per column of the schemas: bounded by the tables' width.
     columns = spark.createDataFrame(
@@ -209,8 +209,7 @@ def reject_reason(table: str):
             normalize_code("payment_type", "lower") == UNDEFINED_PAYMENT, "undefined_payment_type"
         )
     if table == "reviews":
-        score = F.round(F.col("review_score").try_cast(NUMBER_TYPE), 0)
-        reason = reason.when(~F.coalesce(score.between(*S.SCORE_RANGE), F.lit(False)), "invalid_score")
+        reason = reason.when(~in_range("review_score", *S.SCORE_RANGE), "invalid_score")
     return reason
 
 
@@ -313,7 +312,7 @@ QUARANTINE_REJECTED_ROWS_SQL = "\nUNION ALL\n".join(
                 "SELECT 'payments', CASE WHEN order_id IS NULL THEN 'null_key' WHEN payment_type IS NULL THEN 'null_payment_type' "
                 f"WHEN lower(trim(payment_type, ' ')) = '{UNDEFINED_PAYMENT}' THEN 'undefined_payment_type' END FROM payments",
                 "SELECT 'reviews', CASE WHEN review_id IS NULL OR order_id IS NULL THEN 'null_key' "
-                "WHEN NOT coalesce(round(TRY_CAST(review_score AS DECIMAL(38,18)), 0) BETWEEN 1 AND 5, FALSE) THEN 'invalid_score' END FROM reviews",
+                "WHEN NOT coalesce(TRY_CAST(review_score AS DECIMAL(38,18)) IN (1, 2, 3, 4, 5), FALSE) THEN 'invalid_score' END FROM reviews",
             ]
         )
         + ") WHERE reason IS NOT NULL GROUP BY source_table, reason"

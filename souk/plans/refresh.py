@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from souk.plans import marts as M
 from souk.plans.marts import MONTHLY_CATEGORY_SALES_SQL
-from souk.sources.catalog import ensure_layers, publish_table, publish_view
+from souk.sources.catalog import ensure_layers, publish_table, publish_view, scan_source
 from souk.warehouse import MART_RELATIONS, STAGING_RELATIONS, Warehouse
 
 PREVIEW_ROWS = 10
@@ -57,6 +57,13 @@ def refresh_warehouse(warehouse: Warehouse) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
+def published(spark: SparkSession) -> dict[str, DataFrame]:
+    """The views and stored marts of the last refresh, as any reader finds them."""
+    return {name: spark.table(name) for name in STAGING_RELATIONS} | {
+        name: scan_source(spark, name, "marts") for name in MART_RELATIONS
+    }
+
+
 def mart_preview(monthly_sales: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of stored monthly category sales in a fixed order.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.sql import title_case_sql
 from souk.functions.scalars import (
+    NUMBER_TYPE,
     default_if_blank,
     normalize_code,
     pad_zip,
@@ -23,7 +24,6 @@ from souk.functions.scalars import (
     to_number,
 )
 from souk.operators.filters import defined, in_range, keys_present, non_negative
-from souk.operators.joins import broadcast_if_small
 from souk.operators.windows import desc_nulls_first, latest_per_key
 
 # Category shown for a product without one (Portuguese for "unknown").
@@ -100,7 +100,7 @@ def with_translation(products: DataFrame, translation: DataFrame) -> DataFrame:
         F.col("product_category_name_english").alias("_english"),
     )
     return products.join(
-        broadcast_if_small(lookup), F.col("product_category_name") == F.col("_code"), "left"
+        lookup, F.col("product_category_name") == F.col("_code"), "left"
     ).drop("_code")
 
 
@@ -146,7 +146,7 @@ def valid_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.where(review_is_valid()).select(
         to_id("review_id").alias("review_id"),
         to_id("order_id").alias("order_id"),
-        to_int("review_score").alias("score"),
+        F.col("review_score").try_cast(NUMBER_TYPE).cast("int").alias("score"),
         F.col("review_creation_date").alias("_created_raw"),
         F.col("review_answer_timestamp").alias("_answered_raw"),
     )
@@ -244,11 +244,11 @@ WITH stg_customers AS (
     WHERE order_id IS NOT NULL AND lower(trim(payment_type, ' ')) <> 'not_defined'
 ), valid_reviews AS (
     SELECT left(review_id, 64) AS review_id, left(order_id, 64) AS order_id,
-           CAST(round(CAST(review_score AS DECIMAL(38,18)), 0) AS INTEGER) AS score,
+           CAST(TRY_CAST(review_score AS DECIMAL(38,18)) AS INTEGER) AS score,
            review_creation_date, review_answer_timestamp
     FROM reviews
     WHERE review_id IS NOT NULL AND order_id IS NOT NULL
-      AND CAST(round(CAST(review_score AS DECIMAL(38,18)), 0) AS INTEGER) BETWEEN 1 AND 5
+      AND TRY_CAST(review_score AS DECIMAL(38,18)) IN (1, 2, 3, 4, 5)
 ), stg_reviews AS (
     SELECT review_id, order_id, score,
            CAST(review_creation_date AS TIMESTAMP) AS created_at,

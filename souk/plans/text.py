@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.scalars import NUMBER_TYPE
+from souk.operators.filters import in_range
 
 # A word is a maximal run of Unicode letters and digits.
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
@@ -20,7 +21,7 @@ def review_word_counts(reviews_raw: DataFrame) -> DataFrame:
     """
     score = F.col("review_score").try_cast(NUMBER_TYPE)
     valid = reviews_raw.where(
-        F.col("review_comment_message").isNotNull() & (score == F.round(score, 0)) & score.between(1, 5)
+        F.col("review_comment_message").isNotNull() & in_range("review_score", 1, 5)
     ).select(
         F.monotonically_increasing_id().alias("_row"),
         score.cast("int").alias("score"),

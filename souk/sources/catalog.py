@@ -59,6 +59,17 @@ def table_path(spark: SparkSession, name: str, layer: str | None = None) -> str:
     return f"{layer_path(spark, (layer or DEFAULT_LAYER).strip())}/{name}"
 
 
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there.
+
+    A table that exists but cannot be read raises, so that a caller never
+    mistakes it for a missing one.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    exists = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    return spark.read.parquet(path) if exists else None
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a relation under ``name`` without storing its rows."""
     df.createOrReplaceTempView(name)

@@ -16,7 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from souk.functions.scalars import to_id
 from souk.operators.filters import is_live
@@ -71,13 +70,6 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -156,32 +148,20 @@ def dedup_order_rows(spark: SparkSession, orders_path: str, work: str) -> DataFr
     return spark.read.parquet(out)
 
 
-def _merge_best(incoming: DataFrame, path: str, key: str, ranking: list[str]) -> None:
-    """Keep, per key, the row whose ``ranking`` fields are greatest, in a bucketed table.
-
-    Reads and rewrites only the buckets ``incoming`` touches.  Taking the
-    maximum is idempotent, so replaying a micro-batch changes nothing.
-    """
-    spark = incoming.sparkSession
-    cols = [c for c in incoming.columns if c != "_bucket"]
-    rows = incoming.select(*cols).withColumn("_bucket", _bucket(key))
-    stored = read_or_none(spark, path)
-    if stored is not None:
-        touched = rows.select("_bucket").distinct()
-        # At most KEY_BUCKETS rows: bounded by construction.
-        rows = rows.unionByName(stored.join(F.broadcast(touched), "_bucket", "left_semi").select(*rows.columns))
+def _best(rows: DataFrame, key: str, ranking: list[str]) -> DataFrame:
+    """Per ``key``, the row whose ``ranking`` fields are greatest."""
     keys = [F.col(c).alias(f"_k{i}") for i, c in enumerate(ranking)]
-    best = rows.groupBy(key).agg(F.max(F.struct(*keys, *[F.col(c) for c in cols])).alias("_w"))
-    merged = best.select(*[F.col(f"_w.{c}").alias(c) for c in cols]).withColumn("_bucket", _bucket(key))
-    _overwrite_buckets(merged.checkpoint(), path)
+    best = rows.groupBy(key).agg(F.max(F.struct(*keys, *[F.col(c).alias(c) for c in rows.columns])).alias("_w"))
+    return best.select(*[F.col(f"_w.{c}").alias(c) for c in rows.columns])
 
 
 def latest_review_per_order(spark: SparkSession, reviews_path: str, work: str) -> DataFrame:
     """The surviving review per order, kept current as reviews arrive in any order.
 
-    Each micro-batch's candidates are merged into the stored table with the
-    same ranking as the batch cleaning step; the checkpoint records which
-    files were read, so a restart neither loses nor repeats a batch.
+    Each micro-batch adds its best candidates in a folder of its own, which a
+    replay after a stop writes again; folders of other batches are never
+    touched.  Reading picks the winner with the ranking of the batch cleaning
+    step.
     """
     out = f"{work}/table"
     valid = S.valid_reviews(read_raw_stream(spark, reviews_path, "reviews"))
@@ -199,11 +179,11 @@ def latest_review_per_order(spark: SparkSession, reviews_path: str, work: str) -
         F.col("_created_raw").alias("_r5"),
     )
 
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        _merge_best(batch, out, "order_id", ["_r0", "_r1", "_r2", "_r3", "_r4", "_r5"])
+    def add(batch: DataFrame, epoch: int) -> None:
+        _overwrite(_best(batch, "order_id", ["_r0", "_r1", "_r2", "_r3", "_r4", "_r5"]), f"{out}/epoch={epoch}")
 
     query = (
-        ranked.writeStream.foreachBatch(merge)
+        ranked.writeStream.foreachBatch(add)
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()

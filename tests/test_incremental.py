@@ -3,11 +3,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from souk.plans import incremental as INC
 from souk.plans import marts as M
 from souk.plans import staging as S
+from souk.sources.catalog import read_or_none
 from souk.warehouse import Warehouse
 from tests.oracle import spark_bag
 
@@ -36,3 +38,28 @@ def test_monthly_sales_refresh_matches_rebuild(spark, data_dir):
     assert applied == [True, True, False, True]
     want = M.monthly_category_sales(S.stg_order_items(items), S.stg_orders(orders), w.stg_products)
     assert spark_bag(refresher.table()) == spark_bag(want)
+
+
+def test_small_batch_leaves_stored_files_alone(spark, data_dir):
+    orders = Warehouse(spark, os.path.join(data_dir, "sf0.001")).stg_orders
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "orders")
+    whole = spark_bag(INC.merge_order_updates(orders, path))
+    before = {f: os.stat(os.path.join(path, f)).st_mtime_ns for f in os.listdir(path) if f.startswith("part-")}
+    newer = orders.limit(3).withColumn("status", F.lit("zz"))
+    got = INC.merge_order_updates(newer, path)
+    after = {f: os.stat(os.path.join(path, f)).st_mtime_ns for f in os.listdir(path) if f.startswith("part-")}
+    assert before.items() <= after.items()
+    assert spark_bag(got) != whole
+    assert spark_bag(INC.merge_order_updates(newer, path)) == spark_bag(got)
+    assert spark_bag(INC.compact_orders(spark, path, os.path.join(folder, "compacted"))) == spark_bag(got)
+
+
+def test_unreadable_table_is_not_taken_for_a_missing_one(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert read_or_none(spark, os.path.join(folder, "missing")) is None
+    # A file deliberately damaged for the test.
+    with open(os.path.join(folder, "part-0.parquet"), "w") as f:
+        f.write("not parquet")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        read_or_none(spark, folder).count()

@@ -323,3 +323,10 @@ def test_marginals_equal_full_forward_backward():
         behind.insert(0, step @ (emit[n - t] * behind[0]))
     p = np.array(ahead) * np.array(behind)
     assert np.allclose(toxicity.word_marginals(model, words, features, n), (p[:, 1] / p.sum(axis=1))[words])
+
+
+def test_empty_documents(spark):
+    docs = table(spark, [])
+    assert near_duplicates.near_duplicates(docs).count() == 0
+    assert repeated_passages.repeated_passages(docs).count() == 0
+    assert packing.pack(packing.token_pieces(docs, token_ids.default_tokenizer())).count() == 0

@@ -288,15 +288,25 @@ def area_under_curve(scores, labels):
     return (ranks[positive].sum() - n * (n + 1) / 2) / (n * (len(labels) - n))
 
 
-@pytest.mark.parametrize("query, label", [(toxicity.toxic_documents, "toxic"), (quality.document_quality, "quality")])
-def test_held_out_accuracy(spark, data_dir, query, label):
+NO_TOXIC_WORD = "about 6 % of the texts labelled toxic hold no toxic word, so scores by words stay just below 0.97"
+
+
+@pytest.mark.parametrize(
+    "query, label, area",
+    [
+        (quality.document_quality, "quality", 0.97),
+        (toxicity.toxic_documents, "toxic", 0.95),
+        pytest.param(toxicity.toxic_documents, "toxic", 0.97, marks=pytest.mark.xfail(reason=NO_TOXIC_WORD, strict=True)),
+    ],
+)
+def test_held_out_accuracy(spark, data_dir, query, label, area):
     folder = os.path.join(data_dir, "sf0.1")
     scored = query(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     rows = scored.where(F.col("held_out") & F.col(label).isNotNull()).select("score", "predicted", label).collect()
     assert len(rows) > 500
     assert all(0 <= r.score <= 1 for r in rows)
-    assert area_under_curve([r.score for r in rows], [r[label] for r in rows]) > 0.95
     assert np.mean([r.predicted == r[label] for r in rows]) > 0.95
+    assert area_under_curve([r.score for r in rows], [r[label] for r in rows]) > area
 
 
 def test_toxic_spans_and_odd_texts(spark):

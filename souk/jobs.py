@@ -368,6 +368,12 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.refresh_warehouse(Warehouse(spark, source_dir))
 
 
+def reopen_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the warehouse, then count every stored relation from a new session."""
+    R.refresh_warehouse(Warehouse(spark, source_dir))
+    return R.stored_relations(spark)
+
+
 def mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first rows of stored monthly category sales in a fixed order."""
     stored = monthly_category_sales(spark, source_dir)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from souk.plans import marts as M
 from souk.plans.marts import MONTHLY_CATEGORY_SALES_SQL
-from souk.sources.catalog import ensure_layers, publish_table, publish_view, scan_source
+from souk.plans.views import CLEANING_VIEWS
+from souk.sources.catalog import ensure_layers, publish_lasting_view, publish_table, scan_source
+from souk.sources.raw import RAW_TABLES
 from souk.warehouse import MART_RELATIONS, STAGING_RELATIONS, Warehouse
 
 PREVIEW_ROWS = 10
@@ -18,9 +20,10 @@ PREVIEW_ROWS = 10
 def refresh_warehouse(warehouse: Warehouse) -> DataFrame:
     """Build everything from the raw tables, replacing earlier results.
 
-    Creates the raw, staging and marts layers if absent, publishes the six
-    cleaned relations as views, stores order fact, monthly category sales and
-    payment mix, then sales by state and the KPI table from the stored fact.
+    Creates the raw, staging and marts layers if absent, stores the raw tables
+    unchanged, publishes the six cleaned relations as lasting views over them,
+    stores order fact, monthly category sales and payment mix, then sales by
+    state and the KPI table from the stored fact.
     Every table is overwritten, so a second run, or a run after a stop,
     leaves the same stored results.  Returns one row per relation built with
     its row count; the counts are one Spark job over views and stored tables.
@@ -28,9 +31,8 @@ def refresh_warehouse(warehouse: Warehouse) -> DataFrame:
     """
     spark = warehouse.spark
     ensure_layers(spark)
-    staged = warehouse.staging()
-    for name, df in staged.items():
-        publish_view(df, name)
+    warehouse = Warehouse(spark, raw={t: publish_table(df, t, "raw") for t, df in warehouse.raw_tables().items()})
+    staged = {name: publish_lasting_view(spark, name, CLEANING_VIEWS[name], "staging") for name in STAGING_RELATIONS}
     stored = {
         "order_fact": publish_table(warehouse.order_fact, "order_fact", "marts"),
         "monthly_category_sales": publish_table(warehouse.monthly_category_sales, "monthly_category_sales", "marts"),
@@ -44,7 +46,7 @@ def refresh_warehouse(warehouse: Warehouse) -> DataFrame:
         "marts",
     )
     counts = [
-        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        staged[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit("staging").alias("layer"), F.lit(name).alias("relation"), "row_count"
         )
         for name in STAGING_RELATIONS
@@ -59,11 +61,34 @@ def refresh_warehouse(warehouse: Warehouse) -> DataFrame:
 
 def published(spark: SparkSession) -> dict[str, DataFrame]:
     """The views and stored marts of the last refresh, as any reader finds them."""
-    return {name: spark.table(name) for name in STAGING_RELATIONS} | {
+    return {name: scan_source(spark, name, "staging") for name in STAGING_RELATIONS} | {
         name: scan_source(spark, name, "marts") for name in MART_RELATIONS
     }
 
 
+def stored_relations(spark: SparkSession) -> DataFrame:
+    """Every relation of the last refresh as a new session over the same catalog finds it.
+
+    One row per relation: layer, name, kind (``view`` or ``table``) and the
+    rows that session reads from it.
+    """
+    session = spark.newSession()
+    layers = {"raw": RAW_TABLES, "staging": STAGING_RELATIONS, "marts": MART_RELATIONS}
+    counts = [
+        scan_source(session, name, layer).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("relation"),
+            F.lit("view" if session.catalog.getTable(f"{layer}.{name}").tableType == "VIEW" else "table").alias("kind"),
+            "row_count",
+        )
+        for layer, names in layers.items()
+        for name in names
+    ]
+    # One row per relation, so the result can move to the caller's session.
+    rows = reduce(lambda a, b: a.unionByName(b), counts).collect()
+    return spark.createDataFrame(rows, "layer string, relation string, kind string, row_count bigint")
+
+
 def mart_preview(monthly_sales: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of stored monthly category sales in a fixed order.
 

@@ -1,15 +1,17 @@
 """Publishing relations: views, stored tables and the warehouse layers.
 
 Stored tables live in a shared folder (``spark.checkpoint.dir``) so every
-executor of a cluster can reach them.  A table is written to its own path
-with ``overwrite`` and then registered as an external table over that path:
-a rerun, even after a stop halfway or in a new session whose catalog is
-empty, replaces the files and re-registers the table, never appends.
+executor of a cluster can reach them.  Each write of a table goes to a new
+folder, over which the table is then registered: readers see either the old
+rows or the new ones, a DataFrame read earlier stays valid, and a stop halfway
+leaves the old table.  Folders of earlier writes stay until their owner
+removes them.
 """
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +78,13 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def publish_lasting_view(spark: SparkSession, name: str, query: str, layer: str | None = None) -> DataFrame:
+    """Keep ``query`` in the catalog as view ``layer.name``, for this and later sessions."""
+    layer = ensure_layer(spark, layer)
+    spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {query}")
+    return spark.table(f"`{layer}`.`{name}`")
+
+
 def publish_table(df: DataFrame, name: str, layer: str | None = None) -> DataFrame:
     """Store ``df`` as table ``layer.name``, replacing any earlier content.
 
@@ -83,8 +92,8 @@ def publish_table(df: DataFrame, name: str, layer: str | None = None) -> DataFra
     """
     spark = df.sparkSession
     layer = ensure_layer(spark, layer)
-    path = table_path(spark, name, layer)
-    df.write.mode("overwrite").parquet(path)
+    path = f"{table_path(spark, name, layer)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
     spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{path}'")
     return spark.table(f"`{layer}`.`{name}`")

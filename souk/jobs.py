@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.plans import approximate as A
+from souk.plans import backlog as BL
 from souk.plans import baskets as B
 from souk.plans import customers as C
 from souk.plans import models as ML
 from souk.plans import delivery as D
 from souk.plans import profiling as P
+from souk.plans import places as PL
 from souk.plans import quality as Q
 from souk.plans import refresh as R
+from souk.plans import revenue as RV
 from souk.plans import sales as SA
 from souk.plans import text as T
 from souk.sources.catalog import publish_table
@@ -196,7 +199,36 @@ def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return SA.untranslated_categories(w.raw("products"), w.raw("category_translation"), w.stg_order_items)
 
 
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products ranked by revenue and classed A, B or C by the share they carry together."""
+    w = Warehouse(spark, source_dir)
+    return RV.product_abc_classes(w.stg_order_items, w.stg_orders)
+
+
+def installments_due_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What payments bring in per month when instalments are spread over their due months."""
+    w = Warehouse(spark, source_dir)
+    return RV.installments_due_by_month(w.stg_payments, w.stg_orders)
+
+
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why revenue by state, the revenue KPI and revenue by category differ, step by step."""
+    w = Warehouse(spark, source_dir)
+    return RV.revenue_bridge(w.order_fact, w.stg_order_items, w.stg_orders, w.stg_customers, w.stg_products)
+
+
 # Delivery and timing.
+def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders awaiting the carrier, on their way and overdue at the end of each day."""
+    return BL.daily_order_backlog(Warehouse(spark, source_dir).stg_orders)
+
+
+def seller_monthly_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late hand-offs per seller and month, next to the seller's earlier record."""
+    w = Warehouse(spark, source_dir)
+    return BL.seller_monthly_lateness(w.stg_order_items, w.stg_orders)
+
+
 def delivery_performance_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """On-time share, lateness and delivery days per state and purchase month."""
     return D.delivery_performance_by_state_month(Warehouse(spark, source_dir).order_fact)
@@ -281,6 +313,11 @@ def customer_address_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.customer_address_changes(Warehouse(spark, source_dir).stg_customers)
 
 
+def city_name_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spelling of a customer city with the city's main spelling."""
+    return PL.city_name_mapping(Warehouse(spark, source_dir).stg_customers)
+
+
 def first_purchase_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """New persons per English category of their first purchased item."""
     w = Warehouse(spark, source_dir)

@@ -50,6 +50,37 @@ def rows_before(df: DataFrame, value: str, ascending: bool = True, partitions: i
     return df.join(ranked, F.col(value).eqNullSafe(F.col("_v")), "left").drop("_v")
 
 
+def running_totals(df: DataFrame, order: list[Column], measure: str, partitions: int | None = None) -> DataFrame:
+    """Number the rows of ``df`` from 1 in ``order`` and sum ``measure`` up to each.
+
+    Adds ``_rank``, ``_running`` (this row included) and ``_total``, the sum over
+    all rows. ``order`` must tell all rows apart; ``measure`` is a decimal.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    # Checkpointed so that both branches below see the same slices.
+    sliced = df.repartitionByRange(n_parts, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per slice: a table bounded by the partition count, safe to broadcast.
+    totals = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"), F.sum(measure).alias("_sum"))
+    offsets = totals.select(
+        "_slice",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_before"),
+        F.sum("_sum").over(Window.partitionBy()).alias("_total"),
+    )
+    within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        sliced.withColumn("_rank", F.row_number().over(within))
+        .withColumn("_running", F.sum(measure).over(within))
+        .join(F.broadcast(offsets), "_slice")
+        .withColumn("_rank", F.col("_rank") + F.col("_rows_before"))
+        .withColumn("_running", F.col("_running") + F.col("_sum_before"))
+        .drop("_slice", "_rows_before", "_sum_before")
+    )
+
+
 def percent_rank_bucket(before: str, total: str, buckets: int) -> Column:
     """``1 + floor(buckets * (rank - 1) / (total - 1))``, capped at ``buckets``.
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from souk import jobs
-from souk.plans import baskets, customers, delivery, marts, profiling, quality, refresh, sales, staging, text
+from souk.plans import backlog, baskets, customers, delivery, marts, places, profiling, quality, refresh, revenue, sales, staging, text
 from tests.oracle import assert_same
 
 CASES = {
@@ -50,6 +50,12 @@ CASES = {
     "customer_address_history": (jobs.customer_address_history, customers.CUSTOMER_ADDRESS_HISTORY_SQL),
     "customer_address_changes": (jobs.customer_address_changes, customers.CUSTOMER_ADDRESS_CHANGES_SQL),
     "first_purchase_category": (jobs.first_purchase_category, customers.FIRST_PURCHASE_CATEGORY_SQL),
+    "product_abc_classes": (jobs.product_abc_classes, revenue.PRODUCT_ABC_CLASSES_SQL),
+    "installments_due_by_month": (jobs.installments_due_by_month, revenue.INSTALLMENTS_DUE_BY_MONTH_SQL),
+    "revenue_bridge": (jobs.revenue_bridge, revenue.REVENUE_BRIDGE_SQL),
+    "daily_order_backlog": (jobs.daily_order_backlog, backlog.DAILY_ORDER_BACKLOG_SQL),
+    "seller_monthly_lateness": (jobs.seller_monthly_lateness, backlog.SELLER_MONTHLY_LATENESS_SQL),
+    "city_name_mapping": (jobs.city_name_mapping, places.CITY_NAME_MAPPING_SQL),
     "raw_text_profile": (jobs.raw_text_profile, profiling.RAW_TEXT_PROFILE_SQL),
     "duplicate_raw_rows": (jobs.duplicate_raw_rows, profiling.DUPLICATE_RAW_ROWS_SQL),
     "key_skew_profile": (jobs.key_skew_profile, profiling.KEY_SKEW_PROFILE_SQL),

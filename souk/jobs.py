@@ -86,8 +86,13 @@ def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sixteen KPIs in long form, one row each, sorted by ordinal. Stored in the marts layer."""
-    return _store_mart(spark, source_dir, "kpi_table")
+    """The sixteen KPIs in long form, one row each, sorted by ordinal. Stored in the marts layer.
+
+    The order fact is stored first and read by all KPIs over orders.
+    """
+    w = Warehouse(spark, source_dir)
+    fact = publish_table(w.order_fact, "order_fact", "marts")
+    return publish_table(w.marts(fact)["kpi_table"], "kpi_table", "marts")
 
 
 # Data quality.

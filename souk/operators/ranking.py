@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from souk.sources.catalog import shared_dir
 
 
-def rows_before(df: DataFrame, value: str, ascending: bool = True, partitions: int | None = None) -> DataFrame:
-    """Add ``_before``, the number of rows whose ``value`` sorts strictly first,
-    and ``_total``, the number of rows of ``df``.
+def value_ranks(df: DataFrame, value: str, ascending: bool = True, partitions: int | None = None) -> DataFrame:
+    """The distinct values of ``value`` as ``_v``, each with ``_n``, the rows that
+    hold it, ``_before``, the rows whose value sorts strictly first, and
+    ``_total``, the number of rows of ``df``.
 
     With ``ascending=False`` larger values sort first.  NULL sorts after every
     value, as in SQL's default ascending order, so ``1 + _before`` is SQL's
@@ -44,9 +45,14 @@ def rows_before(df: DataFrame, value: str, ascending: bool = True, partitions: i
         ).alias("_offset"),
         F.sum("_slice_rows").over(Window.partitionBy()).alias("_total"),
     )
-    ranked = local.join(F.broadcast(offsets), "_slice").select(
-        F.col(value).alias("_v"), (F.col("_offset") + F.col("_local")).alias("_before"), "_total"
+    return local.join(F.broadcast(offsets), "_slice").select(
+        F.col(value).alias("_v"), "_n", (F.col("_offset") + F.col("_local")).alias("_before"), "_total"
     )
+
+
+def rows_before(df: DataFrame, value: str, ascending: bool = True, partitions: int | None = None) -> DataFrame:
+    """Add ``_before`` and ``_total`` of :func:`value_ranks` to every row of ``df``."""
+    ranked = value_ranks(df, value, ascending, partitions).drop("_n")
     return df.join(ranked, F.col(value).eqNullSafe(F.col("_v")), "left").drop("_v")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from souk.operators.graph import connected_components, copurchase_degree, weighted_pagerank
 from souk.operators.pairs import pairs_within_groups
 from souk.plans.marts import FACT_SQL
+from souk.sources.catalog import computed_once
 
 # Orders that must hold both products for a pair to be reported.
 PAIR_MIN_ORDERS = 5
@@ -34,7 +35,7 @@ def _frequent_pairs(baskets: DataFrame, item: str, min_orders: int, ordered: boo
 
 def product_pair_counts(items: DataFrame, min_orders: int = PAIR_MIN_ORDERS) -> DataFrame:
     """Unordered pairs of different products bought together in enough orders."""
-    baskets = items.select("order_id", "product_id").distinct()
+    baskets = computed_once(items.select("order_id", "product_id").distinct())
     return _frequent_pairs(baskets, "product_id", min_orders, ordered=False).select(
         F.col("first").alias("product_a"), F.col("second").alias("product_b"), "orders"
     )
@@ -42,7 +43,7 @@ def product_pair_counts(items: DataFrame, min_orders: int = PAIR_MIN_ORDERS) ->
 
 def category_association_rules(lines: DataFrame, min_orders: int = RULE_MIN_ORDERS) -> DataFrame:
     """Rules 'orders with category A also hold B' with support, confidence and lift."""
-    baskets = lines.select("order_id", "category_en").distinct()
+    baskets = computed_once(lines.select("order_id", "category_en").distinct())
     n_baskets = baskets.select("order_id").distinct().count()
     holding = baskets.groupBy("category_en").agg(F.count(F.lit(1)).alias("_holding"))
     pairs = _frequent_pairs(baskets, "category_en", min_orders, ordered=True)

@@ -16,6 +16,7 @@ from souk.operators.ranking import percent_rank_bucket, rows_before
 from souk.operators.sequences import scan_by_key
 from souk.plans.marts import FACT_SQL
 from souk.plans.staging import STAGING_SQL
+from souk.sources.catalog import computed_once
 
 # Gap between two orders of one person that still belongs to one session.
 SESSION_GAP = "30 minutes"
@@ -80,12 +81,14 @@ def rfm_scores(fact: DataFrame) -> DataFrame:
     spans all persons.
     """
     live = _persons(fact).where(is_live("status"))
-    per_person = live.groupBy("customer_unique_id").agg(
-        F.max(F.col("purchased_at").cast("date")).alias("_last"),
-        F.count_distinct("order_id").alias("frequency"),
-        F.sum("total_value").cast("decimal(38,2)").alias("monetary"),
+    per_person = computed_once(
+        live.groupBy("customer_unique_id").agg(
+            F.max(F.col("purchased_at").cast("date")).alias("_last"),
+            F.count_distinct("order_id").alias("frequency"),
+            F.sum("total_value").cast("decimal(38,2)").alias("monetary"),
+        )
     )
-    latest = live.agg(F.max(F.col("purchased_at").cast("date")).alias("d")).first()["d"]
+    latest = per_person.agg(F.max("_last").alias("d")).first()["d"]
     measures = per_person.select(
         "customer_unique_id",
         F.datediff(F.lit(latest), F.col("_last")).cast("int").alias("recency_days"),

@@ -14,7 +14,7 @@ from souk.functions.aggregates import rounded_mean
 from souk.functions.scalars import pct, rounded_ratio
 from souk.functions.sql import pct_sql, rounded_mean_sql, rounded_ratio_sql
 from souk.operators.filters import LOST_STATUSES, ORDER_STATUSES, is_live
-from souk.operators.ranking import percent_rank_bucket, rows_before
+from souk.operators.ranking import percent_rank_bucket, value_ranks
 from souk.operators.windows import share_of_total
 from souk.plans.marts import FACT_SQL
 from souk.plans.staging import STAGING_SQL
@@ -169,14 +169,14 @@ def multi_payment_orders(payments: DataFrame) -> DataFrame:
 def order_value_deciles(fact: DataFrame) -> DataFrame:
     """Live orders in ten bands by rank of value, with each band's revenue share."""
     live = fact.where(is_live("status")).select("total_value")
-    ranked = rows_before(live, "total_value").withColumn(
+    ranked = value_ranks(live, "total_value").withColumn(
         "decile", percent_rank_bucket("_before", "_total", 10)
     )
     grouped = ranked.groupBy("decile").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.min("total_value").alias("min_value"),
-        F.max("total_value").alias("max_value"),
-        _money(F.sum("total_value")).alias("revenue"),
+        F.sum("_n").alias("orders"),
+        F.min("_v").alias("min_value"),
+        F.max("_v").alias("max_value"),
+        _money(F.sum(F.col("_v") * F.col("_n").cast("decimal(15,0)"))).alias("revenue"),
     )
     return grouped.withColumn("revenue_share_pct", share_of_total(grouped, "revenue"))
 

@@ -37,6 +37,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` as a checkpoint in the shared folder, for plans that read it several times."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def layer_path(spark: SparkSession, layer: str) -> str:
     return f"{shared_dir(spark)}/warehouse/{layer}.db"
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.functions.scalars import month_start
+from souk.functions.scalars import month_start, to_local_timestamp
 from souk.plans import marts as M
 from souk.plans import staging as S
 from souk.sources.catalog import read_or_none, shared_dir, table_path
@@ -81,11 +81,11 @@ def compact_orders(spark: SparkSession, path: str, new_path: str) -> DataFrame:
 class MonthlySalesRefresher:
     """Keeps stored monthly category sales current as raw rows arrive in batches.
 
-    Each batch of raw order and item rows is appended to landing tables
-    (partitioned by batch id, so re-applying a batch replaces it rather than
-    adding it twice); the months the batch touches are recomputed from all
-    landed rows and only those month partitions of the stored mart are
-    replaced.  Applied batch ids are recorded after the mart is written, so a
+    Each batch of raw order and item rows is added to landing tables in a
+    folder of its own, so re-applying a batch replaces it rather than adding it
+    twice. Landed orders are partitioned by purchase month: the months that the
+    batch touches are recomputed from their own orders, and only those month
+    partitions of the stored mart are replaced.  Applied batch ids are recorded after the mart is written, so a
     restart skips finished batches and redoes an unfinished one.
     """
 
@@ -109,21 +109,22 @@ class MonthlySalesRefresher:
         """Apply one batch; returns False if it was applied before."""
         if self.is_applied(batch_id):
             return False
-        for df, path in ((orders_raw, self.orders_path), (items_raw, self.items_path)):
-            _overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
-        orders = S.stg_orders(self.spark.read.parquet(self.orders_path))
+        by_month = orders_raw.withColumn("_month", month_start(to_local_timestamp("order_purchase_timestamp")))
+        by_month.write.mode("overwrite").partitionBy("_month").parquet(f"{self.orders_path}/batch_id={batch_id}")
+        items_raw.write.mode("overwrite").parquet(f"{self.items_path}/batch_id={batch_id}")
+        landed = self.spark.read.parquet(self.orders_path)
+        orders = S.stg_orders(landed)
         items = S.stg_order_items(self.spark.read.parquet(self.items_path))
         new_orders = S.stg_orders(orders_raw).select("order_id", "purchased_at")
         new_items = S.stg_order_items(items_raw).select("order_id").distinct()
         touched = new_orders.select(month_start("purchased_at").alias("month")).unionByName(
             orders.join(new_items, "order_id", "left_semi").select(month_start("purchased_at").alias("month"))
         ).distinct()
-        scoped_orders = (
-            orders.withColumn("_month", month_start("purchased_at"))
-            .join(touched, F.col("_month").eqNullSafe(F.col("month")), "left_semi")
-            .drop("_month")
-        )
-        fresh = M.monthly_category_sales(items, scoped_orders, self.products)
+        # At most one value a month; as literals they prune the landed partitions.
+        months = [r["month"] for r in touched.collect()]
+        in_scope = F.col("_month").isin([m for m in months if m is not None])
+        scoped = landed.where(in_scope | F.col("_month").isNull() if None in months else in_scope)
+        fresh = M.monthly_category_sales(items, S.stg_orders(scoped), self.products)
         _overwrite_partitions(fresh.checkpoint(), self.mart_path, "month")
         self.spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("append").parquet(self.log_path)
         return True

@@ -92,8 +92,7 @@ def with_translation(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with the raw English name of their category as ``_english``.
 
     The lookup is on the raw, untrimmed, case-sensitive code; a code with
-    two translations yields two rows for the product.  The translation table
-    is broadcast only after its size is checked.
+    two translations yields two rows for the product.
     """
     lookup = translation.select(
         F.col("product_category_name").alias("_code"),

@@ -11,6 +11,7 @@ from souk.plans import marts as M
 from souk.plans import staging as S
 from souk.sources.catalog import read_or_none
 from souk.warehouse import Warehouse
+from tests.fixtures import raw_tables
 from tests.oracle import spark_bag
 
 
@@ -40,6 +41,31 @@ def test_monthly_sales_refresh_matches_rebuild(spark, data_dir):
     assert spark_bag(refresher.table()) == spark_bag(want)
 
 
+def test_batch_of_one_month_leaves_other_months_alone(spark):
+    raw = raw_tables(spark)
+    products = S.stg_products(raw["products"], raw["category_translation"])
+    refresher = INC.MonthlySalesRefresher(spark, products, name="mcs_test_" + os.urandom(4).hex())
+    refresher.apply(0, raw["order_headers"], raw["order_items"])
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(refresher.mart_path.removeprefix("file:")) for f in names if f.startswith("part-")}
+
+    before = files()
+    # A made-up late order of January 2018.
+    order = [("o9", "c1", "delivered", "2018-01-05 10:00:00", None, None, None, None)]
+    late = raw_tables(spark, {"order_headers": order, "order_items": [("o9", "1", "p1", "s1", None, "5.00", "1.00")]})
+    refresher.apply(1, late["order_headers"], late["order_items"])
+    after = files()
+    assert before - after and all("month=2018-01-01" in f for f in before ^ after)
+    assert any("month=2018-02-01" in f for f in before & after)
+    want = M.monthly_category_sales(
+        S.stg_order_items(raw["order_items"].union(late["order_items"])),
+        S.stg_orders(raw["order_headers"].union(late["order_headers"])),
+        products,
+    )
+    assert spark_bag(refresher.table()) == spark_bag(want)
+
+
 def test_small_batch_leaves_stored_files_alone(spark, data_dir):
     orders = Warehouse(spark, os.path.join(data_dir, "sf0.001")).stg_orders
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")

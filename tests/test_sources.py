@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from souk.sources.catalog import publish_table
 from souk.sources.files import load_raw_tables, read_raw_csv
@@ -28,6 +29,23 @@ def test_csv_keeps_text_exactly(spark):
     assert all(t.dataType.simpleString() == "string" for t in df.schema)
 
 
+def test_file_without_line_breaks_is_split_among_tasks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "translation.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("product_category_name,product_category_name_english\n")
+        f.writelines(f'"códe, {k}","name {k}"\n' for k in range(5000))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        whole = read_raw_csv(spark, path, "category_translation")
+        split = read_raw_csv(spark, path, "category_translation", multi_line=False)
+        tasks = [df.select(F.spark_partition_id()).distinct().count() for df in (whole, split)]
+        assert tasks[0] == 1 and tasks[1] > 3
+        assert sorted(whole.collect()) == sorted(split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_csv_missing_column_fails(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(root, "reviews.csv")

@@ -31,6 +31,10 @@ SAMPLE_DOCS = 8_000
 PREFIX_BYTES = range(3, 11)
 # Words around a toxic one that training sequences include.
 CONTEXT = 16
+# Strength of the quadratic pull of all weights towards 0.
+PENALTY = 1.0
+# Training sequences whose messages are held at a time.
+BLOCK = 4_000
 
 NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -109,42 +113,68 @@ def toxic_beginnings(texts: list[str | None], labels: np.ndarray) -> list[bytes]
     return [key for key in chosen if not any(key[:size] in sure for size in range(1, len(key)))]
 
 
-def _fit_field(sequences: list[list[list[int]]], tags: list[np.ndarray], n: int) -> tuple[np.ndarray, float, np.ndarray]:
-    """Maximum likelihood by gradient steps; all sequences are equally long."""
+def training_windows(words: np.ndarray, n: int) -> list[tuple[int, int]]:
+    """First word and end of windows that together hold all known ``words`` of a text of ``n`` words.
+
+    A window has ``2 * CONTEXT`` words, or all of a shorter text.
+    """
+    windows, end = [], 0
+    for word in words.tolist():
+        if word >= end:
+            begin = max(0, min(word - CONTEXT, n - 2 * CONTEXT))
+            end = min(n, begin + 2 * CONTEXT)
+            windows.append((begin, end))
+    return windows
+
+
+def _expected(score: np.ndarray, real: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability that each word is toxic, and expected tag pairs; only ``real`` words count."""
+    length = score.shape[1]
+    ahead, behind = np.empty_like(score), np.ones_like(score)
+    ahead[:, 0] = score[:, 0] / score[:, 0].sum(axis=1, keepdims=True)
+    for t in range(1, length):
+        now = (ahead[:, t - 1] @ step) * score[:, t]
+        ahead[:, t] = now / now.sum(axis=1, keepdims=True)
+    for t in range(length - 2, -1, -1):
+        now = (score[:, t + 1] * behind[:, t + 1]) @ step.T
+        behind[:, t] = np.where(real[:, t + 1, None], now / now.sum(axis=1, keepdims=True), 1.0)
+    both = ahead * behind
+    joint = ahead[:, :-1, :, None] * step * (score * behind)[:, 1:, None, :]
+    joint *= (real[:, 1:] / joint.sum(axis=(2, 3)))[:, :, None, None]
+    return both[:, :, 1] / both.sum(axis=2), joint.sum(axis=(0, 1))
+
+
+def _fit_field(sequences: list[list[list[int]]], labels: list[float], n: int) -> tuple[np.ndarray, float, np.ndarray]:
+    """Maximum likelihood by gradient steps; known words carry the label of their sequence, others are clean."""
     weights, bias, moves = np.zeros(n), -2.0, np.zeros((2, 2))
-    y = np.array(tags)
-    rows, length = y.shape
-    row = np.array([k for k, s in enumerate(sequences) for t, f in enumerate(s) for _ in f], np.int64)
-    col = np.array([t for s in sequences for t, f in enumerate(s) for _ in f], np.int64)
-    feature = np.array([x for s in sequences for f in s for x in f], np.int64)
-    pairs = np.array([[np.mean((y[:, :-1] == a) & (y[:, 1:] == b)) for b in (0, 1)] for a in (0, 1)]) * (length - 1)
+    rows, length = len(sequences), max(2, *map(len, sequences))
+    real = np.arange(length) < np.array([len(s) for s in sequences])[:, None]
+    places = [(k, t, x, len(f)) for k, s in enumerate(sequences) for t, f in enumerate(s) for x in f]
+    row, col, feature, beside = np.array(places, np.int64).T
+    y = np.zeros((rows, length))
+    y[row, col] = np.array(labels)[row]
+    pairs = np.array([[((y[:, :-1] == a) & (y[:, 1:] == b) & real[:, 1:]).sum() for b in (0, 1)] for a in (0, 1)])
+    # Rare features take as long steps as frequent ones.
+    curve = np.bincount(feature, beside, n) / 4 + PENALTY
     speed = [np.zeros(n), 0.0, np.zeros((2, 2))]
     for _ in range(150):
         emit = np.full((rows, length), bias)
         np.add.at(emit, (row, col), weights[feature])
         score = np.stack([np.zeros_like(emit), emit], axis=2)
         score = np.exp(score - score.max(axis=2, keepdims=True))
-        step = np.exp(moves)
-        ahead, behind = np.empty_like(score), np.ones_like(score)
-        ahead[:, 0] = score[:, 0] / score[:, 0].sum(axis=1, keepdims=True)
-        for t in range(1, length):
-            now = (ahead[:, t - 1] @ step) * score[:, t]
-            ahead[:, t] = now / now.sum(axis=1, keepdims=True)
-        for t in range(length - 2, -1, -1):
-            now = (score[:, t + 1] * behind[:, t + 1]) @ step.T
-            behind[:, t] = now / now.sum(axis=1, keepdims=True)
-        both = ahead * behind
-        p = both[:, :, 1] / both.sum(axis=2)
-        joint = ahead[:, :-1, :, None] * step * (score * behind)[:, 1:, None, :]
-        joint /= joint.sum(axis=(2, 3), keepdims=True)
-        gap = y - p
+        p, joint = np.empty_like(y), np.zeros((2, 2))
+        for k in range(0, rows, BLOCK):  # bounds the memory of the messages
+            block = slice(k, k + BLOCK)
+            p[block], found = _expected(score[block], real[block], np.exp(moves))
+            joint += found
+        gap = (y - p) * real
         slopes = [
-            np.bincount(feature, gap[row, col], n) / rows - 1e-3 * weights,
-            gap.mean(),
-            (pairs - joint.sum(axis=1).mean(axis=0)) / length - 1e-3 * moves,
+            (np.bincount(feature, gap[row, col], n) - PENALTY * weights) / curve,
+            gap.sum() / real.sum(),
+            (pairs - joint) / real.sum() - 1e-3 * moves,
         ]
         speed = [0.9 * v + g for v, g in zip(speed, slopes, strict=True)]
-        weights, bias, moves = weights + 1.5 * speed[0], bias + 0.5 * speed[1], moves + 0.5 * speed[2]
+        weights, bias, moves = weights + 0.5 * speed[0], bias + 0.5 * speed[1], moves + 0.5 * speed[2]
     return weights, float(bias), moves
 
 
@@ -189,20 +219,12 @@ def fit_toxicity(texts: list[str | None], labels: list[int]) -> ToxicModel:
     seen = [known_words(text, model) for text in texts]
     sequences, tags = [], []
     for (words, _, at, n), label in zip(seen, y, strict=True):
-        for k in range(0, len(words), 4):
-            begin = max(0, int(words[k]) - CONTEXT)
-            if begin + 2 * CONTEXT > n:
-                continue
-            sequence, tag = [()] * (2 * CONTEXT), np.zeros(2 * CONTEXT)
-            for w, f in zip(words, at, strict=True):
-                if begin <= w < begin + 2 * CONTEXT:
-                    sequence[w - begin], tag[w - begin] = f, label
-            sequences.append(sequence)
-            tags.append(tag)
+        known = dict(zip(words.tolist(), at, strict=True))
+        for begin, end in training_windows(words, n):
+            sequences.append([known.get(w, []) for w in range(begin, end)])
+            tags.append(label)
     if sequences:
-        keep = np.linspace(0, len(sequences) - 1, min(4000, len(sequences))).astype(int)
-        fitted = _fit_field([sequences[k] for k in keep], [tags[k] for k in keep], len(features))
-        model = ToxicModel(features, *fitted, np.zeros(2))
+        model = ToxicModel(features, *_fit_field(sequences, tags, len(features)), np.zeros(2))
     x = np.array([_evidence(word_marginals(model, words, at, n).sum()) for words, _, at, n in seen])
     share = np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3)
     scale = np.array([np.log(share / (1 - share)), 0.0])

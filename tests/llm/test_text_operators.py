@@ -320,6 +320,31 @@ def test_toxic_spans_and_odd_texts(spark):
     assert toxicity.fit_toxicity([], []).scale[1] == 0
 
 
+def test_toxic_words_in_short_texts_and_last_words():
+    # Made-up words stand for toxic ones.
+    texts = [f"{passage(k, 4)} {'zorg' if k % 4 == 0 else 'plain'} {passage(k + 999, 3)}" for k in range(300)]
+    short = toxicity.fit_toxicity(texts, [int(k % 4 == 0) for k in range(300)])
+    score, spans = toxicity.document_score(short, "w1 zorg w2")
+    assert score > 0.5 > toxicity.document_score(short, "w1 plain w2")[0]
+    assert [(s["start"], s["end"]) for s in spans] == [(3, 7)]
+
+    ends = ["zorg" if k % 8 == 0 else "blarg" if k % 8 == 4 else "plain" for k in range(400)]
+    texts = [f"{passage(k, 60)} {end} {passage(k + 999, 70) if end == 'zorg' else ''}" for k, end in enumerate(ends)]
+    model = toxicity.fit_toxicity(texts, [int(k % 4 == 0) for k in range(400)])
+    assert (model.weights > 0).all()
+    assert toxicity.document_score(model, f"{passage(5000, 60)} blarg")[1]
+
+
+def test_training_windows_hold_every_known_word():
+    rng = np.random.default_rng(2)
+    for n in (1, 5, 31, 32, 33, 400):
+        for count in (1, n // 3 + 1, n):
+            words = np.sort(rng.choice(n, count, replace=False))
+            windows = toxicity.training_windows(words, n)
+            assert all(any(begin <= w < end for begin, end in windows) for w in words)
+            assert all(begin >= 0 and end - begin == min(n, 2 * toxicity.CONTEXT) for begin, end in windows)
+
+
 def test_marginals_equal_full_forward_backward():
     model = toxicity.ToxicModel({}, np.array([3.0, 1.0]), -1.5, np.array([[0.2, -0.4], [-0.1, 0.9]]), np.zeros(2))
     words, features, n = np.array([0, 3, 4, 9]), [np.array([0]), np.array([1]), np.array([0, 1]), np.array([0])], 12

@@ -1,16 +1,16 @@
 """Passages that an earlier document already holds: content-defined chunking.
 
-A gear hash rolls over the bytes of a text. A word ends a chunk where the
-hash at its last byte is the smallest among its neighbours, so the cuts
-depend on nearby words only: text inserted before a passage moves its chunks
-but doesn't change them. Every three consecutive chunks form a unit with a
-digest. A unit whose digest also occurs in a document with a smaller id is a
-repeat; overlapping repeats join into one passage.
-
-Cut points lie 4 to about 14 words apart and depend on at most about 6 words
-to either side, so a shared passage of over 50 words yields a passage of at
-least ``MIN_WORDS`` words (short of its first and last words), whatever
-surrounds it.
+A chunk is a run of ``MIN_WORDS`` words. It begins where its hash is the lowest
+among ``STRETCH`` neighbouring beginnings, so the choice depends on the words
+there only, not on what surrounds them. A chunk whose digest also occurs in a
+document with a smaller id is a repeat; overlapping repeats join into one
+passage.
+
+Any ``STRETCH`` beginnings in a row hold a chosen one. So every shared passage
+of at least ``MIN_WORDS + STRETCH - 1`` words is found, short of at most
+``STRETCH - 1`` words at either end, repetitive passages included. In scripts
+written without spaces, such as Chinese, Japanese and Thai, each character
+counts as a word.
 """
 
 from __future__ import annotations
@@ -22,48 +22,77 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.fingerprints import distinct, mix, span_hashes, text_bytes, word_spans
+from souk.llm.fingerprints import distinct, span_hashes, text_bytes, word_spans
 from souk.llm.storage import read_table, stored, text_key
 
-# Words on either side that a cut point must undercut.
-NEIGHBOURS = 3
-CHUNKS_PER_UNIT = 3
 # The shortest repeated passage that counts.
 MIN_WORDS = 20
-
-GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-
-
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """At each byte, ``sum of GEAR[byte k places back] << k`` over 16 bytes."""
-    rolled = GEAR[data]
-    for width in (1, 2, 4, 8):
-        rolled[width:] = rolled[width:] + (rolled[:-width] << np.uint32(width))
-    return rolled
+# Neighbouring beginnings of which the lowest begins a chunk.
+STRETCH = 11
+
+# First two bytes of the characters of scripts written without spaces.
+UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in [
+    (0xE0B8, 0xE0BB),  # Thai, Lao
+    (0xE180, 0xE181),  # Burmese
+    (0xE19E, 0xE19F),  # Khmer
+    (0xE380, 0xE9BF),  # kana, Chinese characters
+    (0xEFA4, 0xEFAB),  # compatibility forms
+    (0xEFBC, 0xEFBE),  # full-width forms
+    (0xF0A0, 0xF0B3),  # rare Chinese characters
+]:
+    UNSPACED[_first : _last + 1] = True
+
+
+def passage_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end offsets of words, and of each character of unspaced scripts."""
+    starts, ends = word_spans(data)
+    heads = np.flatnonzero(data[:-1] >= 0xE0)
+    heads = heads[UNSPACED[data[heads].astype(np.int64) << 8 | data[heads + 1]]]
+    if not len(heads):
+        return starts, ends
+    cuts = distinct(np.concatenate([heads, heads + np.where(data[heads] >= 0xF0, 4, 3)]))
+    return (
+        distinct(np.concatenate([starts, cuts[~np.isin(cuts, ends)]])),
+        distinct(np.concatenate([ends, cuts[~np.isin(cuts, starts)]])),
+    )
 
 
-def chunk_bounds(hashes: np.ndarray) -> np.ndarray:
-    """Word numbers at which chunks begin, and the number of words at the end."""
-    n, k = len(hashes), NEIGHBOURS
-    padded = np.full(n + 2 * k, np.iinfo(np.int64).max)
-    padded[k : n + k] = hashes
-    lowest = np.ones(n, bool)
-    for d in range(1, k + 1):
-        lowest &= (hashes < padded[k - d : n + k - d]) & (hashes <= padded[k + d : n + k + d])
-    return distinct(np.concatenate([[0], np.flatnonzero(lowest) + 1, [n]]))
+def chunk_starts(hashes: np.ndarray) -> np.ndarray:
+    """Places of the lowest of every ``STRETCH`` neighbouring ``hashes``."""
+    n, width = len(hashes), min(STRETCH, len(hashes))
+    if not n:
+        return np.zeros(0, np.int64)
+    lowest = hashes[: n - width + 1].copy()
+    for d in range(1, width):
+        np.minimum(lowest, hashes[d : n - width + 1 + d], out=lowest)
+    # The highest of these minima among all stretches that hold a place.
+    reach = np.zeros(n, hashes.dtype)
+    for d in range(width):
+        np.maximum(reach[d : n - width + 1 + d], lowest, out=reach[d : n - width + 1 + d])
+    places = np.flatnonzero(reach == hashes)
+    # Repetitive text has the same lowest hash at many places. The first and
+    # last in each part of ``width`` places leave no stretch without one.
+    edge = np.ones(len(places) + 1, bool)
+    edge[1:-1] = (hashes[places[1:]] != hashes[places[:-1]]) | (np.diff(places) >= width)
+    run = places[np.maximum.accumulate(np.where(edge[:-1], np.arange(len(places)), 0))]
+    part = (places - run) // width
+    edge[1:-1] |= part[1:] != part[:-1]
+    return places[edge[:-1] | edge[1:]]
 
 
 def units(text: str | None) -> tuple[np.ndarray, ...]:
-    """Digest, first and last character offset, first and last word number of each unit."""
+    """Digest, first and last character offset, first and last word number of each chunk."""
     data = text_bytes(text)
-    starts, ends = word_spans(data)
-    if not len(starts):
+    starts, ends = passage_words(data)
+    if len(starts) < MIN_WORDS:
         return (np.zeros(0, np.int64),) * 5
-    bounds = chunk_bounds(gear_hashes(data)[ends - 1].astype(np.int64))
-    first, last = bounds[:-CHUNKS_PER_UNIT], bounds[CHUNKS_PER_UNIT:]
-    digests = span_hashes(span_hashes(data, starts, ends), first, last).view(np.int64)
+    every = np.arange(len(starts) - MIN_WORDS + 1)
+    hashes = span_hashes(span_hashes(data, starts, ends), every, every + MIN_WORDS)
+    first = chunk_starts(hashes)
+    last = first + MIN_WORDS
     characters = np.cumsum((data & 0xC0) != 0x80)
-    return digests, characters[starts[first]] - 1, characters[ends[last - 1] - 1], first, last
+    return hashes[first].view(np.int64), characters[starts[first]] - 1, characters[ends[last - 1] - 1], first, last
 
 
 UNITS = "doc_id long, text_key long, digests array<long>, starts array<long>, ends array<long>, words array<long>, word_ends array<long>"
@@ -83,9 +112,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     Returns ``doc_id``, ``start`` and ``end`` (character offsets, end
     exclusive), ``n_words``, ``source_doc_id``, the smallest document that has
-    the passage's first unit, and ``text_key``, a hash of the whole text. The first holder of a passage and repeats
+    the passage's first chunk, and ``text_key``, a hash of the whole text. The first holder of a passage and repeats
     within one document are not reported. NULL, empty and short texts have no
-    units. Rows with a NULL doc_id are left out; rows that repeat a doc_id
+    chunks. Rows with a NULL doc_id are left out; rows that repeat a doc_id
     count as one document, so they never repeat each other.
     """
     cut = stored(docs.where("doc_id IS NOT NULL").select("doc_id", text_key().alias("text_key"), "text").mapInArrow(_units, UNITS), "units")
@@ -105,7 +134,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .groupBy("doc_id", "text_key")
         .agg(F.array_sort(F.collect_set(F.struct("starts", "ends", "words", "word_ends", "source_doc_id"))).alias("hits"))
     )
-    # Overlapping or touching units grow the last passage; others begin a new one.
+    # Overlapping or touching chunks grow the last passage; others begin a new one.
     passages = F.aggregate(
         "hits",
         F.expr("CAST(array() AS array<struct<starts:bigint,ends:bigint,words:bigint,word_ends:bigint,source_doc_id:bigint>>)"),

@@ -132,6 +132,36 @@ def test_repeated_passages_survive_shifts(spark):
     assert all(left[i] == t for i, t in rows if i is not None and i not in {r.doc_id for r in got})
 
 
+def test_every_passage_of_51_words_is_found(spark):
+    """Ordinary, repetitive and unspaced passages, each in two documents."""
+    shared = [passage(10_000 + k, 51) for k in range(300)]
+    shared += [" ".join((["0"] * 51, ["buy", "now"] * 26, ["a", "b", "c"] * 17)[k][:51]) for k in range(3)]
+    rng = np.random.default_rng(4)
+    shared += ["".join(map(chr, rng.integers(first, first + size, 51))) for first, size in ((0x4E00, 5000), (0x3042, 80), (0x0E01, 40))]
+    rows = []
+    for k, text in enumerate(shared):
+        for copy in (0, 1):
+            rows.append((2 * k + copy, f"{passage(20_000 + 2 * k + copy, 30 + k % 7)} {text} {passage(30_000 + 2 * k + copy, 40)}"))
+    found = {r.doc_id: r for r in repeated_passages.repeated_passages(table(spark, rows)).collect()}
+    assert set(found) == {2 * k + 1 for k in range(len(shared))}
+    for k, text in enumerate(shared):
+        r = found[2 * k + 1]
+        assert r.source_doc_id == 2 * k and r.n_words >= 51 - 2 * (repeated_passages.STRETCH - 1)
+        assert rows[2 * k + 1][1][r.start : r.end] in text
+
+
+def test_every_stretch_holds_a_chunk_start():
+    rng = np.random.default_rng(6)
+    for values in (1, 2, 3, 50, 1 << 40):
+        for n in (1, 5, 11, 12, 400):
+            hashes = rng.integers(0, values, n).astype(np.uint64)
+            for hashes in (hashes, np.resize(hashes[:7], n)):
+                chosen = set(repeated_passages.chunk_starts(hashes).tolist())
+                for k in range(max(1, n - 10)):
+                    stretch = range(k, min(n, k + 11))
+                    assert any(p in chosen and hashes[p] == hashes[k : k + 11].min() for p in stretch)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer.from_file(token_ids.default_tokenizer())

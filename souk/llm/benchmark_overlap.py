@@ -5,6 +5,9 @@ window if it holds the window's rarest word, so that one word is all that is
 joined (the prefix of a set that must be contained whole). Position and length
 bounds then say where the window would have to lie, and its words are compared
 there one by one. Rarity is counted over all documents.
+
+The prefix words are broadcast in blocks of bounded size, one pass over the
+documents for each, so texts are never shuffled, however many items there are.
 """
 
 from __future__ import annotations
@@ -12,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.storage import read_table, stored, text_key
+from souk.llm.storage import new_folder, read_table, stored, text_key
 
 WINDOW = 10
 # What separates words: all ASCII but letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Prefix words are broadcast up to this many windows (about 200 bytes each).
+# Windows whose prefix words are broadcast at a time (about 200 bytes each).
 BROADCAST_WINDOWS = 100_000
 
 
@@ -58,12 +61,13 @@ def overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFra
     ``begin`` (word number from 0) and ``size`` in words.
     """
     windows = stored(item_windows(items, window), "windows")
-    bounded = F.broadcast if windows.count() <= BROADCAST_WINDOWS else (lambda df: df)
+    blocks = max(1, -(-windows.count() // BROADCAST_WINDOWS))
 
     # lower() is fast but also folds other letters; the exact comparison follows.
     vocabulary = windows.select(F.explode("words").alias("w")).select(F.lower("w").alias("token")).distinct()
     seen = docs.select(F.explode(_pieces("text")).alias("w")).select(F.lower("w").alias("token"))
-    counts = seen.join(bounded(vocabulary), "token").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    # Counted first, so that each task passes on a word once, not its every occurrence.
+    counts = seen.groupBy("token").agg(F.count(F.lit(1)).alias("n")).join(vocabulary, "token")
     spread = windows.select("item_id", "words", F.posexplode("words").alias("place", "w"))
     # A window with a word that no document has cannot occur anywhere.
     prefix = (
@@ -73,6 +77,16 @@ def overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFra
         .where(F.col("found") == F.size("words"))
         .select("item_id", F.array_join("words", " ").alias("phrase"), F.size("words").alias("n_words"), "rare.token", "rare.place")
     )
+    prefix = stored(prefix.withColumn("block", F.pmod(F.xxhash64("item_id", "phrase"), F.lit(blocks))), "prefix")
+    path = new_folder(docs.sparkSession, "overlaps")
+    for block in range(blocks):
+        found = _occurrences(docs, prefix.where(F.col("block") == block))
+        found.write.mode("append").parquet(path)
+    return docs.sparkSession.read.schema(found.schema).parquet(path)
+
+
+def _occurrences(docs: DataFrame, prefix: DataFrame) -> DataFrame:
+    """Where the windows of ``prefix``, few enough to broadcast, occur in ``docs``."""
     placed = docs.select("doc_id", text_key().alias("text_key"), _pieces("text").alias("pieces")).select(
         "doc_id", "text_key", "pieces", F.posexplode("pieces").alias("at", "w")
     )
@@ -82,7 +96,7 @@ def overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFra
     there = _ascii_lower(F.array_join(F.slice("pieces", begin + 1, F.col("n_words")), " "))
     return (
         placed.withColumn("token", F.lower("w"))
-        .join(bounded(stored(prefix, "prefix")), "token")
+        .join(F.broadcast(prefix), "token")
         .where((begin >= 0) & (begin + F.col("n_words") <= F.size("pieces")) & (there == F.col("phrase")))
         .select(
             "doc_id", "text_key", "item_id",

@@ -273,6 +273,21 @@ def test_benchmark_overlap_matches_scan(spark, sample, texts):
     assert sum(v[4] for v in want.values()) > 5
 
 
+def test_many_benchmark_windows_are_broadcast_in_blocks(spark, sample, monkeypatch):
+    docs, items = read_table(spark, sample, "documents"), read_table(spark, sample, "benchmark")
+    want = sorted(benchmark_overlap.overlaps(docs, items).collect())
+    sizes, broadcast = [], F.broadcast
+
+    def counted(df):
+        sizes.append(df.count())
+        return broadcast(df)
+
+    monkeypatch.setattr(F, "broadcast", counted)
+    monkeypatch.setattr(benchmark_overlap, "BROADCAST_WINDOWS", 200)
+    assert sorted(benchmark_overlap.overlaps(docs, items).collect()) == want != []
+    assert len(sizes) > 1 and 0 < max(sizes) < 300
+
+
 def test_archive_round_trip(spark):
     big, small = "é" * 600, "tiny"
     rows = [(3, "u", big), (9, "u\r\nX: y", big), (5, None, big), (1, "u", small), (2, "u", small), (4, "u", None), (9, "again", big)]

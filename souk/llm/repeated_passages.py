@@ -1,16 +1,17 @@
 """Passages that an earlier document already holds: content-defined chunking.
 
-A chunk is a run of ``MIN_WORDS`` words. It begins where its hash is the lowest
-among ``STRETCH`` neighbouring beginnings, so the choice depends on the words
-there only, not on what surrounds them. A chunk whose digest also occurs in a
-document with a smaller id is a repeat; overlapping repeats join into one
-passage.
-
-Any ``STRETCH`` beginnings in a row hold a chosen one. So every shared passage
-of at least ``MIN_WORDS + STRETCH - 1`` words is found, short of at most
-``STRETCH - 1`` words at either end, repetitive passages included. In scripts
-written without spaces, such as Chinese, Japanese and Thai, each character
-counts as a word.
+A gear hash rolls over the words of a text. Where it is the lowest among its
+neighbours, a chunk begins. That depends on a few words around the place only,
+so words inserted elsewhere move no border, and a shared passage is cut alike in
+all documents. Chunks vary in length, 5 words on average, and don't overlap.
+
+A chunk whose digest also occurs in a document with a smaller id is a repeat.
+Neighbouring repeats join into one passage. Common phrases can be repeats too,
+each from another document, so one document must hold a good part of a passage.
+
+Shared passages of 51 words are found, short of a few words at either end, but
+for about one in ten thousand. In scripts written without spaces, such as
+Chinese, Japanese and Thai, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -18,17 +19,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from souk.llm.fingerprints import distinct, span_hashes, text_bytes, word_spans
+from souk.llm.fingerprints import distinct, mix, span_hashes, text_bytes, word_spans
 from souk.llm.storage import read_table, stored, text_key
 
 # The shortest repeated passage that counts.
 MIN_WORDS = 20
-# Neighbouring beginnings of which the lowest begins a chunk.
-STRETCH = 11
+# Words that the rolling hash remembers, and bits that each one moves on by.
+MEMORY, STEP = 4, 16
+# Neighbours on either side that may not have a lower hash where a chunk begins.
+NEIGHBOURS = 2
 
 # First two bytes of the characters of scripts written without spaces.
 UNSPACED = np.zeros(1 << 16, bool)
@@ -58,66 +63,82 @@ def passage_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def chunk_starts(hashes: np.ndarray) -> np.ndarray:
-    """Places of the lowest of every ``STRETCH`` neighbouring ``hashes``."""
-    n, width = len(hashes), min(STRETCH, len(hashes))
-    if not n:
-        return np.zeros(0, np.int64)
-    lowest = hashes[: n - width + 1].copy()
-    for d in range(1, width):
-        np.minimum(lowest, hashes[d : n - width + 1 + d], out=lowest)
-    # The highest of these minima among all stretches that hold a place.
-    reach = np.zeros(n, hashes.dtype)
-    for d in range(width):
-        np.maximum(reach[d : n - width + 1 + d], lowest, out=reach[d : n - width + 1 + d])
-    places = np.flatnonzero(reach == hashes)
-    # Repetitive text has the same lowest hash at many places. The first and
-    # last in each part of ``width`` places leave no stretch without one.
-    edge = np.ones(len(places) + 1, bool)
-    edge[1:-1] = (hashes[places[1:]] != hashes[places[:-1]]) | (np.diff(places) >= width)
-    run = places[np.maximum.accumulate(np.where(edge[:-1], np.arange(len(places)), 0))]
-    part = (places - run) // width
-    edge[1:-1] |= part[1:] != part[:-1]
-    return places[edge[:-1] | edge[1:]]
-
-
-def units(text: str | None) -> tuple[np.ndarray, ...]:
+def gear_hashes(words: np.ndarray) -> np.ndarray:
+    """The rolling hash after each word: what it was, moved on by ``STEP`` bits, plus the word.
+
+    After ``MEMORY`` steps a word has left the 64 bits.
+    """
+    rolling = np.zeros(len(words), np.uint64)
+    for age in range(min(MEMORY, len(words))):
+        rolling[age:] += words[: len(words) - age] << np.uint64(STEP * age)
+    return mix(rolling)
+
+
+def chunk_starts(words: np.ndarray) -> np.ndarray:
+    """Numbers of the words that begin a chunk, the first word included."""
+    hashes = gear_hashes(words)
+    lowest = np.ones(len(hashes), bool)
+    for d in range(1, min(NEIGHBOURS, len(hashes) - 1) + 1):
+        lowest[d:] &= hashes[d:] <= hashes[:-d]
+        lowest[:-d] &= hashes[:-d] <= hashes[d:]
+    lowest[:1] = True
+    return np.flatnonzero(lowest)
+
+
+def chunks(text: str | None) -> tuple[np.ndarray, ...]:
     """Digest, first and last character offset, first and last word number of each chunk."""
     data = text_bytes(text)
     starts, ends = passage_words(data)
-    if len(starts) < MIN_WORDS:
+    if not len(starts):
         return (np.zeros(0, np.int64),) * 5
-    every = np.arange(len(starts) - MIN_WORDS + 1)
-    hashes = span_hashes(span_hashes(data, starts, ends), every, every + MIN_WORDS)
-    first = chunk_starts(hashes)
-    last = first + MIN_WORDS
+    words = span_hashes(data, starts, ends)
+    first = chunk_starts(words)
+    last = np.append(first[1:], len(words))
+    digests = span_hashes(words, first, last)
     characters = np.cumsum((data & 0xC0) != 0x80)
-    return hashes[first].view(np.int64), characters[starts[first]] - 1, characters[ends[last - 1] - 1], first, last
+    return digests.view(np.int64), characters[starts[first]] - 1, characters[ends[last - 1] - 1], first, last
 
 
-UNITS = "doc_id long, text_key long, digests array<long>, starts array<long>, ends array<long>, words array<long>, word_ends array<long>"
+CHUNKS = "doc_id long, text_key long, digests array<long>, starts array<int>, ends array<int>, words array<int>, word_ends array<int>"
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [units(text.as_py()) for text in batch.column(2)]
-        columns = [pa.array([x[k] for x in found], pa.list_(pa.int64())) for k in range(5)]
+        found = [chunks(text.as_py()) for text in batch.column(2)]
+        columns = [pa.array([f[k] for f in found], pa.list_(pa.int32() if k else pa.int64())) for k in range(5)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), *columns], ["doc_id", "text_key", "digests", "starts", "ends", "words", "word_ends"]
         )
 
 
+def join_repeats(words: np.ndarray, word_ends: np.ndarray, sources: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """First and last place (exclusive) of each passage among repeated chunks in text order."""
+    passages = []
+    edges = np.flatnonzero(words[1:] != word_ends[:-1]) + 1
+    for first, last in zip([0, *edges.tolist()], [*edges.tolist(), len(words)]):
+        if word_ends[last - 1] - words[first] >= min_words:
+            _, same = np.unique(sources[first:last], return_inverse=True)
+            if np.bincount(same, (word_ends - words)[first:last]).max() >= min_words / 2:
+                passages.append((first, last))
+    return passages
+
+
+PASSAGES = "row long, doc_id long, start long, end long, n_words long, source_doc_id long"
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages of ``docs`` (``doc_id``, ``text``) that a smaller doc_id holds too.
+    """Passages of ``docs`` (``doc_id``, ``text``) that smaller doc_ids hold too.
 
     Returns ``doc_id``, ``start`` and ``end`` (character offsets, end
     exclusive), ``n_words``, ``source_doc_id``, the smallest document that has
-    the passage's first chunk, and ``text_key``, a hash of the whole text. The first holder of a passage and repeats
-    within one document are not reported. NULL, empty and short texts have no
-    chunks. Rows with a NULL doc_id are left out; rows that repeat a doc_id
-    count as one document, so they never repeat each other.
+    the passage's first chunk, and ``text_key``, a hash of the whole text. The
+    first holder of a passage and repeats within one document are not reported.
+    NULL and empty texts have no chunks; very long ones are cut like any other.
+    Rows with a NULL doc_id are left out; rows that repeat a doc_id count as one
+    document, so they never repeat each other, and equal rows are reported once.
     """
-    cut = stored(docs.where("doc_id IS NOT NULL").select("doc_id", text_key().alias("text_key"), "text").mapInArrow(_units, UNITS), "units")
+    named = docs.where("doc_id IS NOT NULL").select("doc_id", text_key().alias("text_key"), "text")
+    cut = stored(named.mapInArrow(_chunks, CHUNKS).withColumn("row", F.monotonically_increasing_id()), "chunks")
     firsts = (
         cut.select("doc_id", F.explode("digests").alias("digest"))
         .groupBy("digest")
@@ -125,73 +146,57 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .where("source_doc_id < last")
         .select("digest", "source_doc_id")
     )
-    each = cut.select("doc_id", "text_key", F.explode(F.arrays_zip("digests", "starts", "ends", "words", "word_ends")).alias("u"))
-    hits = each.select("doc_id", "text_key", F.col("u.digests").alias("digest"), "u.starts", "u.ends", "u.words", "u.word_ends").join(
-        firsts, "digest"
-    )
-    per_doc = (
-        hits.where("source_doc_id < doc_id")
-        .groupBy("doc_id", "text_key")
-        .agg(F.array_sort(F.collect_set(F.struct("starts", "ends", "words", "word_ends", "source_doc_id"))).alias("hits"))
-    )
-    # Overlapping or touching chunks grow the last passage; others begin a new one.
-    passages = F.aggregate(
-        "hits",
-        F.expr("CAST(array() AS array<struct<starts:bigint,ends:bigint,words:bigint,word_ends:bigint,source_doc_id:bigint>>)"),
-        lambda done, hit: F.when(
-            (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["word_ends"] >= hit["words"]),
-            F.concat(
-                F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
-                F.array(
-                    F.struct(
-                        F.try_element_at(done, F.lit(-1))["starts"].alias("starts"),
-                        F.greatest(F.try_element_at(done, F.lit(-1))["ends"], hit["ends"]).alias("ends"),
-                        F.try_element_at(done, F.lit(-1))["words"].alias("words"),
-                        F.greatest(F.try_element_at(done, F.lit(-1))["word_ends"], hit["word_ends"]).alias("word_ends"),
-                        F.try_element_at(done, F.lit(-1))["source_doc_id"].alias("source_doc_id"),
-                    )
-                ),
-            ),
-        ).otherwise(F.concat(done, F.array(hit))),
-    )
-    return (
-        per_doc.select("doc_id", "text_key", F.explode(passages).alias("p"))
-        .select(
-            "doc_id",
-            F.col("p.starts").alias("start"),
-            F.col("p.ends").alias("end"),
-            (F.col("p.word_ends") - F.col("p.words")).alias("n_words"),
-            "p.source_doc_id",
-            "text_key",
-        )
-        .where(F.col("n_words") >= min_words)
+    each = cut.select("row", "doc_id", F.inline(F.arrays_zip("digests", "starts", "ends", "words", "word_ends")))
+    hits = each.withColumnRenamed("digests", "digest").join(firsts, "digest").where("source_doc_id < doc_id")
+    per_text = hits.groupBy("row", "doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("words", "word_ends", "starts", "ends", "source_doc_id"))).alias("hits")
     )
 
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, doc_id, repeats in zip(*(column.to_pylist() for column in batch.columns)):
+                words, word_ends, starts, ends, sources = np.array([tuple(hit.values()) for hit in repeats]).T
+                for first, last in join_repeats(words, word_ends, sources, min_words):
+                    found.append((row, doc_id, starts[first], ends[last - 1], word_ends[last - 1] - words[first], sources[first]))
+            columns = zip(*found) if found else [()] * 6
+            names = [field.split()[0] for field in PASSAGES.split(", ")]
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names)
+
+    found = per_text.mapInArrow(passages, PASSAGES)
+    return found.join(cut.select("row", "text_key"), "row").drop("row").distinct()
+
+
+@F.pandas_udf(T.StringType())
+def _without(text: pd.Series, cuts: pd.Series) -> pd.Series:
+    """Texts without the given character spans, which are in order and apart."""
+    left = []
+    for whole, spans in zip(text, cuts):
+        begins, ends = [0, *(span["end"] for span in spans or [])], [*(span["start"] for span in spans or []), None]
+        left.append(whole and "".join(whole[begin:end] for begin, end in zip(begins, ends)))
+    return pd.Series(left, dtype=object)
+
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the given passages cut from their texts.
 
-    Documents without a passage stay as they are. ``n_chars`` follows the new
-    text where the column exists.
+    Documents without a passage stay as they are, whatever their columns are
+    called. ``n_chars`` follows the new text where the column exists.
     """
-    cuts = passages.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_cuts")
-    )
-    state = F.aggregate(
-        "_cuts",
-        F.struct(F.lit("").alias("kept"), F.lit(0).cast("long").alias("at")),
-        lambda s, c: F.struct(
-            F.concat(s["kept"], F.substring("text", (s["at"] + 1).cast("int"), (c["start"] - s["at"]).cast("int"))).alias("kept"),
-            c["end"].alias("at"),
-        ),
-        lambda s: F.concat(s["kept"], F.substring("text", (s["at"] + 1).cast("int"), F.length("text"))),
+    cuts = passages.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    cuts = cuts.select(F.struct("doc_id", "text_key").alias("of"), "cuts")
+    whole = docs.select(F.struct("*").alias("doc"))
+    # Cuts grow with the texts, so they are never sent to every task.
+    joined = whole.join(
+        cuts.hint("merge"), (F.col("doc.doc_id") == F.col("of.doc_id")) & (F.xxhash64("doc.text") == F.col("of.text_key")), "left"
     )
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(state)
-    joined = docs.join(cuts, (docs["doc_id"] == F.col("_id")) & (text_key() == F.col("_key")), "left").withColumn("text", text)
+    is_cut = F.col("cuts").isNotNull()
+    # Other texts stay out of Python.
+    cut = joined.withColumn("left", _without(F.when(is_cut, F.col("doc.text")), F.col("cuts")))
+    new = {"text": F.col("left")}
     if "n_chars" in docs.columns:
-        size = F.length("text").cast(docs.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(F.col("_cuts").isNull(), F.col("n_chars")).otherwise(size))
-    return joined.select(*docs.columns)
+        new["n_chars"] = F.length("left").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[F.when(is_cut, new[c]).otherwise(F.col("doc")[c]).alias(c) if c in new else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,20 +146,35 @@ def test_every_passage_of_51_words_is_found(spark):
     assert set(found) == {2 * k + 1 for k in range(len(shared))}
     for k, text in enumerate(shared):
         r = found[2 * k + 1]
-        assert r.source_doc_id == 2 * k and r.n_words >= 51 - 2 * (repeated_passages.STRETCH - 1)
+        assert r.source_doc_id == 2 * k and r.n_words >= 31
         assert rows[2 * k + 1][1][r.start : r.end] in text
 
 
-def test_every_stretch_holds_a_chunk_start():
-    rng = np.random.default_rng(6)
+def test_chunks_cover_the_text_and_ignore_what_is_far_away():
+    rng, gear = np.random.default_rng(6), repeated_passages
+    reach = gear.NEIGHBOURS + gear.MEMORY
     for values in (1, 2, 3, 50, 1 << 40):
-        for n in (1, 5, 11, 12, 400):
-            hashes = rng.integers(0, values, n).astype(np.uint64)
-            for hashes in (hashes, np.resize(hashes[:7], n)):
-                chosen = set(repeated_passages.chunk_starts(hashes).tolist())
-                for k in range(max(1, n - 10)):
-                    stretch = range(k, min(n, k + 11))
-                    assert any(p in chosen and hashes[p] == hashes[k : k + 11].min() for p in stretch)
+        for n in (1, 2, 5, 12, 400):
+            words = rng.integers(0, values, n).astype(np.uint64)
+            starts, hashes = gear.chunk_starts(words), gear.gear_hashes(words)
+            lowest = [k for k in range(n) if hashes[k] == hashes[max(0, k - gear.NEIGHBOURS) : k + gear.NEIGHBOURS + 1].min()]
+            assert starts.tolist() == sorted({0, *lowest})
+            moved = gear.chunk_starts(np.concatenate([rng.integers(0, 99, 5).astype(np.uint64), words])) - 5
+            assert set(moved[moved >= reach]) == set(starts[starts >= reach])
+    text = f" {passage(3, 300)}\n"
+    _, starts, ends, first, last = gear.chunks(text)
+    assert first[0] == 0 and last[-1] == 300 and first[1:].tolist() == last[:-1].tolist()
+    assert " ".join(text[a:b] for a, b in zip(starts, ends)) == text.strip()
+
+
+def test_phrases_from_many_documents_are_no_passage():
+    words = np.arange(0, 70, 7)
+    assert gear_join(words, np.arange(10)) == [] and gear_join(words, np.zeros(10, int)) == [(0, 10)]
+    assert gear_join(np.array([0, 7, 14, 100]), np.array([1, 1, 2, 1])) == [(0, 3)]
+
+
+def gear_join(words, sources):
+    return repeated_passages.join_repeats(words, words + 7, sources, 20)
 
 
 @pytest.fixture(scope="module")

@@ -146,8 +146,10 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
 
 def without_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no window of ``items``."""
-    hits = overlaps(docs.select("doc_id", "text"), items, window).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    return docs.join(hits.distinct(), docs["doc_id"].eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left_anti")
+    hits = overlaps(docs.select("doc_id", "text"), items, window).select(F.struct("doc_id", "text_key").alias("hit")).distinct()
+    # As one column each, so that no column of ``docs`` can be taken for another.
+    same = F.col("doc.doc_id").eqNullSafe(F.col("hit.doc_id")) & (F.xxhash64("doc.text") == F.col("hit.text_key"))
+    return docs.select(F.struct("*").alias("doc")).join(hits, same, "left_anti").select("doc.*")
 
 
 def document_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,9 +18,12 @@ PARTS = "array<struct<kind:string,text:string,ref:string,tokens:bigint>>"
 
 
 def escape(text: Column) -> Column:
-    """``text`` without any ``<|``; a backslash marks what was changed."""
+    """``text`` without any ``<|``; a backslash marks what was changed.
+
+    A bar at the very beginning is marked too, as the part before may end in ``<``.
+    """
     doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    return F.replace(doubled, F.lit("<|"), F.lit("<\\|"))
+    return F.regexp_replace(doubled, r"(^|<)\|", r"$1\\|")
 
 
 def unescape(text: Column) -> Column:

@@ -208,10 +208,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     more = tiles.groupBy("key", "i", "j").applyInArrow(_forest(percent), "a binary, b binary")
     groups = link_groups(links.union(stored(more, "links")))
 
-    labelled = rows.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-    labelled = labelled.withColumn("grp", F.coalesce("grp", "node"))
-    smallest = labelled.where("grp IS NOT NULL").groupBy("grp").agg(F.min("doc_id").alias("low"))
-    return labelled.join(smallest, "grp", "left").select(
+    # The smallest doc_id is found among nodes, where copies are one row.
+    grouped = nodes.select("node", "first").join(groups, "node", "left").withColumn("grp", F.coalesce("grp", "node"))
+    smallest = grouped.groupBy("grp").agg(F.min("first").alias("low"))
+    lowest = grouped.join(smallest, "grp").select("node", "low")
+    with_words = rows.where("node IS NOT NULL").join(lowest, "node").select("doc_id", "n_shingles", "low")
+    without = rows.where("node IS NULL").select("doc_id", "n_shingles", F.lit(None).cast("long").alias("low"))
+    return with_words.unionByName(without).select(
         "doc_id",
         "n_shingles",
         F.coalesce("low", "doc_id").alias("component_id"),

@@ -25,6 +25,8 @@ from souk.llm.token_ids import WordEncoder, default_tokenizer
 CAPACITY = 4096
 # Lengths are planned in classes of this many tokens, rounded up.
 UNIT = 16
+# Tokens of a bundle of short pieces, each less than a quarter as long; four bundles fill a sequence.
+BUNDLE = 1000
 END_ID = 2
 
 
@@ -129,20 +131,26 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, unit: int = UNIT) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, unit: int = UNIT, bundle: int = BUNDLE) -> DataFrame:
     """Give every piece (``doc_id``, ``start``, ``length``, ...) a place.
 
     Adds ``sequence_id`` and ``offset``, the piece's place in its sequence;
-    offsets of a sequence have no gaps and end by ``capacity``. ``pieces`` is
-    read twice, so pass a stored table. Repeated rows are packed one by one.
+    offsets of a sequence have no gaps and end by ``capacity``. Repeated rows
+    are packed one by one.
     """
     spark = pieces.sparkSession
-    room = capacity // unit
-    sized = pieces.withColumn("_size", F.ceil(F.col("length") / unit).cast("int"))
+    room, bundle = capacity // unit, min(bundle, capacity // 2)
     # Ranks within a class: rows are dealt into slices, and a slice begins
     # where the slices before it end, so no task sees a whole class.
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sized = sized.withColumn("_slice", F.pmod(F.xxhash64("doc_id", "start"), F.lit(slices)).cast("int"))
+    sliced = pieces.withColumn("_slice", F.pmod(F.xxhash64("doc_id", "start"), F.lit(slices)).cast("int"))
+    # Rounded up one by one, short pieces would leave gaps; in bundles they hardly do.
+    in_slice = Window.partitionBy("_slice").orderBy("doc_id", "start")
+    short = F.when(F.col("length") < bundle // 4, F.col("length"))
+    begun = F.sum(short).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")
+    number = F.when(short.isNotNull(), F.floor(begun / bundle)).otherwise(-F.row_number().over(in_slice))
+    bundled = stored(sliced.withColumn("_bundle", number), "bundles")
+    sized = bundled.groupBy("_slice", "_bundle").agg(F.ceil(F.sum("length") / unit).cast("int").alias("_size"))
     counts = sized.groupBy("_size", "_slice").agg(F.count(F.lit(1)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.partitionBy("_size").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = counts.select("_size", "_slice", before.alias("_before"))
@@ -151,13 +159,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, unit: int = UNIT) -> DataF
     rows = plan(histogram, room)
     places = spark.createDataFrame(rows, "_size int, _low long, _high long, _each long, _first long")
 
-    within = Window.partitionBy("_size", "_slice").orderBy("doc_id", "start")
+    within = Window.partitionBy("_size", "_slice").orderBy("_bundle")
     ranked = sized.withColumn("_n", F.row_number().over(within)).join(offsets, ["_size", "_slice"])
     ranked = ranked.withColumn("_rank", F.col("_before") + F.col("_n") - 1)
     # The plan has at most one row per pattern and class, whatever the input.
     placed = ranked.join(F.broadcast(places), "_size").where("_rank >= _low AND _rank < _high")
     placed = placed.withColumn("sequence_id", F.expr("_first + (_rank - _low) div _each"))
-    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "_rank")
+    placed = bundled.join(placed.select("_slice", "_bundle", "sequence_id"), ["_slice", "_bundle"])
+    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "_slice", "_bundle")
     offset = F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")
     return placed.select(*pieces.columns, "sequence_id", offset.alias("offset"))
 

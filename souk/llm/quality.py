@@ -115,7 +115,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample)
     )
-    labelled = stored(measured.join(F.broadcast(chosen), "doc_id").drop("doc_id").coalesce(4), "labelled")
+    labelled = stored(measured.join(F.broadcast(chosen), "doc_id").drop("doc_id").repartition(4), "labelled")
     model = fit_rules(labelled, list(statistics))
     return measured.select("doc_id", held_out().alias("held_out"), model.score().alias("score"), *statistics)
 

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.llm.fingerprints import text_bytes, word_spans
@@ -28,6 +28,8 @@ from souk.llm.storage import read_table
 
 # Labelled documents that the model is fitted to, chosen by a hash of their id.
 SAMPLE_DOCS = 8_000
+# Characters that these documents may have together; the last ones give way.
+SAMPLE_CHARACTERS = 200_000_000
 PREFIX_BYTES = range(3, 11)
 # Words around a toxic one that training sequences include.
 CONTEXT = 16
@@ -245,7 +247,11 @@ def document_score(model: ToxicModel, text: str | None) -> tuple[float, list[dic
     if not (p >= 0.5).any():
         return score, []
     characters = np.cumsum((text_bytes(text.lower()) & 0xC0) != 0x80)
-    spans = zip(characters[starts] - 1, characters[ends - 1], p, strict=True)
+    first, last = characters[starts] - 1, characters[ends - 1] - 1
+    if characters[-1] != len(text):  # a few letters are longer in lower case
+        origin = np.repeat(np.arange(len(text)), [len(letter.lower()) for letter in text])
+        first, last = origin[first], origin[last]
+    spans = zip(first, last + 1, p, strict=True)
     return score, [{"start": int(s), "end": int(e), "p": float(q)} for s, e, q in spans if q >= 0.5]
 
 
@@ -287,8 +293,13 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> ToxicModel:
-    """Fit to at most ``sample`` labelled rows outside the held-out fifth."""
+def train_on(
+    docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS, characters: int = SAMPLE_CHARACTERS
+) -> ToxicModel:
+    """Fit to at most ``sample`` labelled rows outside the held-out fifth, of at most ``characters`` together.
+
+    A doc_id that is labelled twice counts as toxic if one label says so.
+    """
     chosen = (
         labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
         .where(~held_out())
@@ -298,7 +309,9 @@ def train_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> T
         .limit(sample)
     )
     # At most ``sample`` ids, whatever the size of the tables.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").collect()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
+    so_far = F.sum(F.coalesce(F.length("text"), F.lit(0))).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "text"))
+    rows = labelled.withColumn("so_far", so_far).where(F.col("so_far") <= characters).drop("so_far").collect()
     rows.sort(key=lambda row: (row["doc_id"], row["text"] or ""))
     return fit_toxicity([row["text"] for row in rows], [int(row["toxic"]) for row in rows])
 

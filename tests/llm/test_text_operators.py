@@ -218,6 +218,25 @@ def test_packing_places_every_token_once(spark, sample, texts, tokenizer):
     assert tokens / (4096 * len(by_sequence)) > 0.95
 
 
+def test_short_documents_fill_sequences(spark):
+    docs = table(spark, [(k, f"w{k % 7}") for k in range(20_000)])
+    rows = packing.pack(packing.token_pieces(docs, token_ids.default_tokenizer())).collect()
+    assert len(rows) == 20_000
+    ends = collections.Counter()
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+    assert max(ends.values()) <= 4096 and sum(ends.values()) > 0.95 * 4096 * len(ends)
+
+
+def test_toxic_spans_lie_in_the_original_text():
+    texts = [f"{passage(k, 80)} {'zorg' if k % 4 == 0 else 'plain'} {passage(k + 999, 80)}" for k in range(300)]
+    model = toxicity.fit_toxicity(texts, [int(k % 4 == 0) for k in range(300)])
+    text = f"İİİ {passage(5, 20)} İ ZORG {passage(6, 20)}"
+    _, spans = toxicity.document_score(model, text)
+    assert [text[s["start"] : s["end"]] for s in spans] == ["ZORG"]
+
+
 def test_cutting_stock_plan_reaches_the_bound():
     # 3 of 5 and 2 of 7 fill 16 only together with what is left of the others.
     sizes, counts = np.array([9, 7, 5, 2]), np.array([100.0, 100.0, 60.0, 30.0])

@@ -29,8 +29,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     Rows that share a doc_id stay or go together, and exact repeats of one
     text under one id become one row. Documents without an id stay.
     """
-    dropped = near_duplicates(docs, percent=80).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    found = near_duplicates(docs, percent=80).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    found = stored(found.where("doc_id IS NOT NULL AND (NOT kept OR rows > 1)"), "found")
+    repeated = found.where("kept").select("doc_id")
+    # Only rows with a repeated id are compared with each other.
+    once = docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

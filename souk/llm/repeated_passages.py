@@ -86,7 +86,7 @@ def chunk_starts(words: np.ndarray) -> np.ndarray:
 
 
 def chunks(text: str | None) -> tuple[np.ndarray, ...]:
-    """Digest, first and last character offset, first and last word number of each chunk."""
+    """Digest, character offset and length, first word number and word count of each chunk."""
     data = text_bytes(text)
     starts, ends = passage_words(data)
     if not len(starts):
@@ -96,29 +96,29 @@ def chunks(text: str | None) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(words))
     digests = span_hashes(words, first, last)
     characters = np.cumsum((data & 0xC0) != 0x80)
-    return digests.view(np.int64), characters[starts[first]] - 1, characters[ends[last - 1] - 1], first, last
+    begin = characters[starts[first]] - 1
+    return digests.view(np.int64), begin, characters[ends[last - 1] - 1] - begin, first, last - first
 
 
-CHUNKS = "doc_id long, text_key long, digests array<long>, starts array<int>, ends array<int>, words array<int>, word_ends array<int>"
+CHUNK = ["digest", "begin", "length", "word", "n_words"]
+CHUNKS = "doc_id long, text_key long, digest array<long>, begin array<int>, length array<int>, word array<int>, n_words array<int>"
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [chunks(text.as_py()) for text in batch.column(2)]
         columns = [pa.array([f[k] for f in found], pa.list_(pa.int32() if k else pa.int64())) for k in range(5)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), *columns], ["doc_id", "text_key", "digests", "starts", "ends", "words", "word_ends"]
-        )
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["doc_id", "text_key", *CHUNK])
 
 
-def join_repeats(words: np.ndarray, word_ends: np.ndarray, sources: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+def join_repeats(word: np.ndarray, n_words: np.ndarray, sources: np.ndarray, min_words: int) -> list[tuple[int, int]]:
     """First and last place (exclusive) of each passage among repeated chunks in text order."""
     passages = []
-    edges = np.flatnonzero(words[1:] != word_ends[:-1]) + 1
-    for first, last in zip([0, *edges.tolist()], [*edges.tolist(), len(words)]):
-        if word_ends[last - 1] - words[first] >= min_words:
+    edges = np.flatnonzero(word[1:] != (word + n_words)[:-1]) + 1
+    for first, last in zip([0, *edges.tolist()], [*edges.tolist(), len(word)]):
+        if n_words[first:last].sum() >= min_words:
             _, same = np.unique(sources[first:last], return_inverse=True)
-            if np.bincount(same, (word_ends - words)[first:last]).max() >= min_words / 2:
+            if np.bincount(same, n_words[first:last]).max() >= min_words / 2:
                 passages.append((first, last))
     return passages
 
@@ -139,26 +139,22 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     named = docs.where("doc_id IS NOT NULL").select("doc_id", text_key().alias("text_key"), "text")
     cut = stored(named.mapInArrow(_chunks, CHUNKS).withColumn("row", F.monotonically_increasing_id()), "chunks")
-    firsts = (
-        cut.select("doc_id", F.explode("digests").alias("digest"))
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"))
-        .where("source_doc_id < last")
-        .select("digest", "source_doc_id")
-    )
-    each = cut.select("row", "doc_id", F.inline(F.arrays_zip("digests", "starts", "ends", "words", "word_ends")))
-    hits = each.withColumnRenamed("digests", "digest").join(firsts, "digest").where("source_doc_id < doc_id")
+    # One long per chunk beside its digest; most chunks occur once, so nothing shrinks before the shuffle.
+    firsts = cut.select("doc_id", F.explode("digest").alias("digest")).groupBy("digest").agg(F.min("doc_id").alias("source_doc_id"))
+    each = cut.select("row", "doc_id", F.inline(F.arrays_zip(*CHUNK)))
+    hits = each.join(firsts, "digest").where("source_doc_id < doc_id")
     per_text = hits.groupBy("row", "doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("words", "word_ends", "starts", "ends", "source_doc_id"))).alias("hits")
+        F.array_sort(F.collect_list(F.struct("word", "n_words", "begin", "length", "source_doc_id"))).alias("hits")
     )
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for row, doc_id, repeats in zip(*(column.to_pylist() for column in batch.columns)):
-                words, word_ends, starts, ends, sources = np.array([tuple(hit.values()) for hit in repeats]).T
-                for first, last in join_repeats(words, word_ends, sources, min_words):
-                    found.append((row, doc_id, starts[first], ends[last - 1], word_ends[last - 1] - words[first], sources[first]))
+                word, n_words, begin, length, sources = np.array([tuple(hit.values()) for hit in repeats]).T
+                for first, last in join_repeats(word, n_words, sources, min_words):
+                    end = begin[last - 1] + length[last - 1]
+                    found.append((row, doc_id, begin[first], end, n_words[first:last].sum(), sources[first]))
             columns = zip(*found) if found else [()] * 6
             names = [field.split()[0] for field in PASSAGES.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names)
@@ -172,7 +168,8 @@ def _without(text: pd.Series, cuts: pd.Series) -> pd.Series:
     """Texts without the given character spans, which are in order and apart."""
     left = []
     for whole, spans in zip(text, cuts):
-        begins, ends = [0, *(span["end"] for span in spans or [])], [*(span["start"] for span in spans or []), None]
+        spans = [] if spans is None else spans
+        begins, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), None]
         left.append(whole and "".join(whole[begin:end] for begin, end in zip(begins, ends)))
     return pd.Series(left, dtype=object)
 

@@ -162,9 +162,9 @@ def test_chunks_cover_the_text_and_ignore_what_is_far_away():
             moved = gear.chunk_starts(np.concatenate([rng.integers(0, 99, 5).astype(np.uint64), words])) - 5
             assert set(moved[moved >= reach]) == set(starts[starts >= reach])
     text = f" {passage(3, 300)}\n"
-    _, starts, ends, first, last = gear.chunks(text)
-    assert first[0] == 0 and last[-1] == 300 and first[1:].tolist() == last[:-1].tolist()
-    assert " ".join(text[a:b] for a, b in zip(starts, ends)) == text.strip()
+    _, begin, length, word, n_words = gear.chunks(text)
+    assert word.tolist() == [0, *np.cumsum(n_words)[:-1]] and n_words.sum() == 300
+    assert " ".join(text[a : a + n] for a, n in zip(begin, length)) == text.strip()
 
 
 def test_phrases_from_many_documents_are_no_passage():
@@ -174,7 +174,7 @@ def test_phrases_from_many_documents_are_no_passage():
 
 
 def gear_join(words, sources):
-    return repeated_passages.join_repeats(words, words + 7, sources, 20)
+    return repeated_passages.join_repeats(words, np.full(len(words), 7), sources, 20)
 
 
 @pytest.fixture(scope="module")

@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from souk.plans import approximate as A
 from souk.plans import backlog as BL
 from souk.plans import baskets as B
+from souk.plans import buyers as BU
 from souk.plans import customers as C
 from souk.plans import models as ML
 from souk.plans import delivery as D
+from souk.plans import documents as DOC
 from souk.plans import profiling as P
 from souk.plans import places as PL
+from souk.plans import prices as PR
 from souk.plans import quality as Q
 from souk.plans import refresh as R
 from souk.plans import revenue as RV
 from souk.plans import sales as SA
 from souk.plans import text as T
-from souk.sources.catalog import publish_table
+from souk.sources.catalog import computed_once, publish_table
 from souk.sources.raw import raw_glob
 from souk.streaming import jobs as ST
 from souk.warehouse import Warehouse
@@ -204,6 +207,12 @@ def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return SA.untranslated_categories(w.raw("products"), w.raw("category_translation"), w.stg_order_items)
 
 
+def item_previous_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each unit sold with the price of the product's last sale before."""
+    w = Warehouse(spark, source_dir)
+    return PR.item_previous_price(w.stg_order_items, w.stg_orders)
+
+
 def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products ranked by revenue and classed A, B or C by the share they carry together."""
     w = Warehouse(spark, source_dir)
@@ -228,6 +237,17 @@ def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return BL.daily_order_backlog(Warehouse(spark, source_dir).stg_orders)
 
 
+def seller_peak_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most orders each seller had waiting for hand-over at once, and when first."""
+    w = Warehouse(spark, source_dir)
+    return BL.seller_peak_open_orders(w.stg_order_items, w.stg_orders)
+
+
+def delivery_promise_slack(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days by which each state's promised dates can move so that 95 % are kept."""
+    return D.delivery_promise_slack(Warehouse(spark, source_dir).order_fact)
+
+
 def seller_monthly_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late hand-offs per seller and month, next to the seller's earlier record."""
     w = Warehouse(spark, source_dir)
@@ -323,6 +343,25 @@ def city_name_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     return PL.city_name_mapping(Warehouse(spark, source_dir).stg_customers)
 
 
+def _buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return computed_once(BU.buyers(w.stg_order_items, w.stg_orders, w.stg_customers, w.stg_products))
+
+
+def distinct_customer_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers of any mix of state, month and category.
+
+    The bitmaps behind it are stored as ``marts.buyer_bitmaps``; with them,
+    ``count_persons`` counts any other set of groups.
+    """
+    return BU.distinct_customer_cube(publish_table(BU.buyer_bitmaps(_buyers(spark, source_dir)), "buyer_bitmaps", "marts"))
+
+
+def category_shared_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every two categories, about how many persons bought from both and from either."""
+    return BU.category_shared_customers(_buyers(spark, source_dir))
+
+
 def first_purchase_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """New persons per English category of their first purchased item."""
     w = Warehouse(spark, source_dir)
@@ -383,6 +422,17 @@ def review_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return T.review_word_counts(Warehouse(spark, source_dir).raw("reviews"))
 
 
+def complaint_topics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the comments of low-scored reviews are about, with size and telling words."""
+    return T.complaint_topics(Warehouse(spark, source_dir).raw("reviews"))
+
+
+def order_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One JSON document per order, stored as ``marts.order_documents`` and checked against the raw rows."""
+    raw = Warehouse(spark, source_dir).raw_tables()
+    return DOC.check_documents(publish_table(DOC.order_documents(raw), "order_documents", "marts"), raw)
+
+
 # Baskets and the co-purchase graph.
 def product_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unordered pairs of different products bought together in enough orders."""

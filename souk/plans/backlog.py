@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from souk.functions.scalars import month_start, pct
 from souk.functions.sql import pct_sql
 from souk.operators.filters import is_live
+from souk.operators.sequences import scan_by_key
 from souk.plans.incremental import ORDER_TIMESTAMPS, current_orders
 from souk.plans.marts import FACT_SQL
 
@@ -78,13 +79,42 @@ def seller_monthly_lateness(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def seller_peak_open_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The most orders each seller had waiting for hand-over at once, and when first.
+
+    An order opens when it is bought and closes when the carrier has it.  Both
+    are changes to a running sum over the seller's moments, which is scanned in
+    slices, so a seller with a tenth of all orders spans many tasks.
+    """
+    known = current_orders(orders).where(is_live("status") & F.col("purchased_at").isNotNull())
+    known = known.where(~F.col("status").isin("shipped", "delivered") | F.col("carrier_at").isNotNull())
+    sold = items.select("order_id", "seller_id").distinct().join(known.select("order_id", "purchased_at", "carrier_at"), "order_id")
+    waits = F.col("carrier_at").isNull() | (F.col("carrier_at") > F.col("purchased_at"))
+    opened = F.struct(F.col("purchased_at").alias("at"), F.when(waits, 1).otherwise(0).alias("open"), F.lit(1).alias("orders"))
+    closed = F.struct(F.when(waits, F.col("carrier_at")).alias("at"), F.lit(-1).alias("open"), F.lit(0).alias("orders"))
+    moments = (
+        sold.select("seller_id", F.inline(F.array(opened, closed)))
+        .where("at IS NOT NULL")
+        .groupBy("seller_id", "at")
+        .agg(F.sum("open").alias("open"), F.sum("orders").alias("orders"))
+    )
+    running = scan_by_key(moments, "seller_id", [F.col("at")], sum_cols=["open"])
+    # The smallest pair is the highest number at its earliest moment.
+    peak = F.min(F.struct((-F.col("cum_open")).alias("n"), F.col("at").alias("at"))).alias("peak")
+    return running.groupBy("seller_id").agg(F.sum("orders").alias("orders"), peak).select(
+        "seller_id", "orders", (-F.col("peak.n")).alias("peak_open"), F.when(F.col("peak.n") < 0, F.col("peak.at")).alias("peak_at")
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables.
-DAILY_ORDER_BACKLOG_SQL = FACT_SQL + f""", versions AS (
+_VERSIONS_SQL = FACT_SQL + f""", versions AS (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
         {" + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in ORDER_TIMESTAMPS)} DESC,
         {", ".join(f"{c} DESC NULLS LAST" for c in (*ORDER_TIMESTAMPS, "status", "customer_id"))}) AS version
     FROM stg_orders
-), kept AS (
+)"""
+
+DAILY_ORDER_BACKLOG_SQL = _VERSIONS_SQL + """, kept AS (
     SELECT CAST(purchased_at AS DATE) AS p, CAST(carrier_at AS DATE) AS c, CAST(delivered_at AS DATE) AS d, CAST(estimated_at AS DATE) AS e
     FROM versions
     WHERE version = 1 AND purchased_at IS NOT NULL AND status NOT IN ('canceled', 'unavailable')
@@ -98,6 +128,24 @@ SELECT day, count(*) FILTER (WHERE p = day) AS purchased, count(*) FILTER (WHERE
        count(*) FILTER (WHERE p <= day AND coalesce(d > day, TRUE) AND e <= day) AS overdue
 FROM days, kept GROUP BY day"""
 
+SELLER_PEAK_OPEN_ORDERS_SQL = _VERSIONS_SQL + """, kept AS (
+    SELECT DISTINCT i.seller_id, v.order_id, v.purchased_at, v.carrier_at
+    FROM versions v JOIN stg_order_items i ON v.order_id = i.order_id
+    WHERE version = 1 AND purchased_at IS NOT NULL AND status NOT IN ('canceled', 'unavailable')
+      AND NOT (status IN ('shipped', 'delivered') AND carrier_at IS NULL)
+), counted AS (
+    SELECT a.seller_id, a.purchased_at AS moment, count(DISTINCT b.order_id) AS n
+    FROM (SELECT DISTINCT seller_id, purchased_at FROM kept) a
+    LEFT JOIN kept b ON a.seller_id IS NOT DISTINCT FROM b.seller_id AND b.purchased_at <= a.purchased_at
+         AND coalesce(b.carrier_at > a.purchased_at, TRUE)
+    GROUP BY 1, 2
+), peaks AS (
+    SELECT *, row_number() OVER (PARTITION BY seller_id ORDER BY n DESC, moment) AS place FROM counted
+)
+SELECT p.seller_id, (SELECT count(*) FROM kept k WHERE k.seller_id IS NOT DISTINCT FROM p.seller_id) AS orders,
+       p.n AS peak_open, CASE WHEN p.n > 0 THEN p.moment END AS peak_at
+FROM peaks p WHERE place = 1"""
+
 SELLER_MONTHLY_LATENESS_SQL = FACT_SQL + f""", monthly AS (
     SELECT s.seller_id, CAST(date_trunc('month', o.purchased_at) AS DATE) AS month, count(*) AS handed_units,
            count(*) FILTER (WHERE o.carrier_at > s.ship_by) AS late_units

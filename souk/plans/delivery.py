@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.aggregates import rounded_mean
@@ -17,6 +17,26 @@ PERCENTILES = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
 QUANTILE_ACCURACY = 10_000
 
 
+def delivery_promise_slack(fact: DataFrame, share: int = 95) -> DataFrame:
+    """Days by which each state's promised dates can move so that ``share`` percent are kept.
+
+    Deliveries are counted per state and whole days to spare first; the shares
+    are running sums over these few rows.  Negative days mean later promises.
+    """
+    spare = F.floor(F.timestamp_diff("MICROSECOND", F.col("delivered_at"), F.col("estimated_at")) / 86_400_000_000).cast("int")
+    known = fact.where("delivered_at IS NOT NULL AND estimated_at IS NOT NULL")
+    days = known.groupBy("state", spare.alias("days")).agg(F.count(F.lit(1)).alias("n"))
+    state = Window.partitionBy("state")
+    days = days.withColumn("all", F.sum("n").over(state)).withColumn("kept", F.sum("n").over(state.orderBy(F.desc("days"))))
+    # The largest number of days comes with the smallest share.
+    enough = F.max(F.when(F.col("kept") * 100 >= F.col("all") * share, F.struct("days", "kept"))).alias("best")
+    best = days.groupBy("state").agg(F.sum("n").alias("deliveries"), F.sum(F.when(F.col("days") >= 0, F.col("n")).otherwise(0)).alias("on_time"), enough)
+    return best.select(
+        "state", "deliveries", pct("on_time", "deliveries").alias("on_time_pct"), F.col("best.days").alias("slack_days"),
+        pct("best.kept", "deliveries").alias("new_on_time_pct"),
+    )
+
+
 def timeline_anomalies() -> tuple:
     """Lifecycle checks over the cleaned orders: name and condition."""
     return (
@@ -262,3 +282,13 @@ SELECT anomaly, order_rows FROM (
     FROM stg_orders
 ) UNPIVOT (order_rows FOR anomaly IN (approved_before_purchase, carrier_before_approval, delivered_before_purchase,
     delivered_before_carrier, delivered_without_status, delivered_status_without_time, estimate_before_purchase))"""
+
+DELIVERY_PROMISE_SLACK_SQL = FACT_SQL + f""", spare AS (
+    SELECT state, CAST(floor((epoch_us(estimated_at) - epoch_us(delivered_at)) / 86400000000) AS INTEGER) AS days
+    FROM order_fact WHERE delivered_at IS NOT NULL AND estimated_at IS NOT NULL
+), kept AS (
+    SELECT a.state, a.days, count(*) FILTER (WHERE b.days >= a.days) AS kept, count(*) AS deliveries, count(*) FILTER (WHERE b.days >= 0) AS on_time
+    FROM (SELECT DISTINCT state, days FROM spare) a JOIN spare b ON a.state IS NOT DISTINCT FROM b.state GROUP BY 1, 2
+)
+SELECT state, deliveries, {pct_sql("on_time", "deliveries")} AS on_time_pct, days AS slack_days, {pct_sql("kept", "deliveries")} AS new_on_time_pct
+FROM kept k WHERE days = (SELECT max(days) FROM kept b WHERE k.state IS NOT DISTINCT FROM b.state AND 100 * b.kept >= 95 * b.deliveries)"""

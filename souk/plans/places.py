@@ -14,14 +14,13 @@ from souk.plans.staging import STAGING_SQL
 
 @cache
 def accented_letters() -> tuple[str, str]:
-    """All lower-case letters that decompose into one letter and marks, and those letters."""
+    """All letters that decompose into one letter and marks, and those letters."""
     pairs = []
     for code in range(128, sys.maxunicode + 1):
-        letter = chr(code)
-        if letter.islower():
-            plain = [c for c in unicodedata.normalize("NFD", letter) if not unicodedata.combining(c)]
-            if len(plain) == 1 and plain[0] != letter:
-                pairs.append((letter, plain[0]))
+        parts = unicodedata.normalize("NFD", chr(code))
+        plain = [c for c in parts if unicodedata.category(c)[0] != "M"]
+        if len(parts) > 1 and len(plain) == 1:
+            pairs.append((chr(code), plain[0]))
     return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
 
 
@@ -50,6 +49,31 @@ def city_name_mapping(customers: DataFrame) -> DataFrame:
     )
 
 
+def city_typo_candidates(customers: DataFrame) -> DataFrame:
+    """Cities of one state whose names differ by one character, the likelier name first in records.
+
+    Two such names share a form: one of them whole, or both without one
+    character.  Only names that share the hash of a form are compared.
+    """
+    cities = city_name_mapping(customers).select("state", "main_city", "city_records", spelling_key("main_city").alias("name")).distinct()
+    cities = cities.where(~F.col("name").startswith(" "))
+    without = F.transform(
+        F.sequence(F.lit(1), F.length("name")), lambda k: F.xxhash64(F.concat(F.substring("name", F.lit(1), k - 1), F.substring("name", k + 1, F.length("name"))))
+    )
+    forms = cities.withColumn("form", F.explode(F.array_distinct(F.concat(F.array(F.xxhash64("name")), without))))
+    a, b = (forms.select("form", F.struct("state", "name", "main_city", "city_records").alias(x)) for x in "ab")
+    near = a.join(b, "form").where(
+        F.col("a.state").eqNullSafe(F.col("b.state")) & (F.col("a.name") < F.col("b.name")) & (F.levenshtein("a.name", "b.name") == 1)
+    )
+    more, tie = F.col("a.city_records") > F.col("b.city_records"), F.col("a.city_records") == F.col("b.city_records")
+    a_first = more | (tie & (F.col("a.main_city") < F.col("b.main_city")))
+    likely, other = F.when(a_first, F.col("a")).otherwise(F.col("b")), F.when(a_first, F.col("b")).otherwise(F.col("a"))
+    return near.select("a", "b").distinct().select(
+        F.col("a.state").alias("state"), other["main_city"].alias("city"), other["city_records"].alias("records"),
+        likely["main_city"].alias("likely_city"), likely["city_records"].alias("likely_records"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables.
 CITY_NAME_MAPPING_SQL = STAGING_SQL + r""", spellings AS (
     SELECT state, city, count(*) AS records,

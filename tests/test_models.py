@@ -1,11 +1,13 @@
 """Model-based reports meet their quality thresholds on held-out orders."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from souk import jobs
+from souk.plans.text import complaint_topics
 from souk.plans import models
 from souk.warehouse import Warehouse
 
@@ -62,3 +64,17 @@ def test_segments_and_recommendations(spark, data_dir):
     assert recs.groupBy("customer_unique_id").count().where("count > 10").count() == 0
     forecast = jobs.monthly_revenue_forecast(spark, source).collect()
     assert len(forecast) == models.FORECAST_MONTHS
+
+
+def test_complaint_topics_tell_subjects_apart(spark):
+    # Comments made up for the test: three subjects, praise, and a word that all hold.
+    subjects = ["late delivery weeks waiting carrier", "broken glass box damaged cracked", "refund money invoice charged twice"]
+    rng = random.Random(2)
+    rows = [("1", " ".join(["item", *rng.sample(s.split(), 4)])) for k, s in enumerate(subjects) for _ in range(60 - 15 * k)]
+    rows += [("5", "item great love perfect")] * 100 + [("1", None), ("2", ""), ("2", "ok"), ("9", "late"), ("3", "late")]
+    reviews = spark.createDataFrame(rows, "review_score string, review_comment_message string")
+    found = complaint_topics(reviews, topics=3).collect()
+    assert [(r.topic, r.reviews) for r in found] == [(1, 60), (2, 45), (3, 30)]
+    assert [set(r.words[:5]) for r in found] == [set(s.split()) for s in subjects]
+    assert complaint_topics(reviews.repartition(7), topics=3).collect() == found
+    assert complaint_topics(reviews.limit(0)).count() == 0

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from souk import jobs
-from souk.plans import backlog, baskets, customers, delivery, marts, places, profiling, quality, refresh, revenue, sales, staging, text
+from souk.plans import backlog, baskets, buyers, customers, delivery, marts, places, prices, profiling, quality, refresh, revenue, sales, staging, text
 from tests.oracle import assert_same
 
 CASES = {
@@ -55,6 +55,10 @@ CASES = {
     "revenue_bridge": (jobs.revenue_bridge, revenue.REVENUE_BRIDGE_SQL),
     "daily_order_backlog": (jobs.daily_order_backlog, backlog.DAILY_ORDER_BACKLOG_SQL),
     "seller_monthly_lateness": (jobs.seller_monthly_lateness, backlog.SELLER_MONTHLY_LATENESS_SQL),
+    "seller_peak_open_orders": (jobs.seller_peak_open_orders, backlog.SELLER_PEAK_OPEN_ORDERS_SQL),
+    "delivery_promise_slack": (jobs.delivery_promise_slack, delivery.DELIVERY_PROMISE_SLACK_SQL),
+    "item_previous_price": (jobs.item_previous_price, prices.ITEM_PREVIOUS_PRICE_SQL),
+    "distinct_customer_cube": (jobs.distinct_customer_cube, buyers.DISTINCT_CUSTOMER_CUBE_SQL),
     "city_name_mapping": (jobs.city_name_mapping, places.CITY_NAME_MAPPING_SQL),
     "raw_text_profile": (jobs.raw_text_profile, profiling.RAW_TEXT_PROFILE_SQL),
     "duplicate_raw_rows": (jobs.duplicate_raw_rows, profiling.DUPLICATE_RAW_ROWS_SQL),

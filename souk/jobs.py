@@ -29,6 +29,7 @@ from souk.plans import text as T
 from souk.sources.catalog import computed_once, publish_table
 from souk.sources.raw import raw_glob
 from souk.streaming import jobs as ST
+from souk.streaming import matching as MA
 from souk.warehouse import Warehouse
 
 
@@ -533,3 +534,15 @@ def stream_weekly_revenue_by_state(spark: SparkSession, source_dir: str) -> Data
     fact = Warehouse(spark, source_dir).order_fact
     fact.write.parquet(f"{work}/input")
     return ST.weekly_revenue_by_state(spark, f"{work}/input", fact.schema, work)
+
+
+def stream_handover_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that are not with the carrier by their shipping limit, from streams of orders and items."""
+    alerts = MA.HandoverAlerts(spark, ST.new_work_dir(spark, "handover_alerts"))
+    return alerts.run(raw_glob(source_dir, "order_headers"), raw_glob(source_dir, "order_items"))
+
+
+def stream_payment_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments with their orders, from streams of both."""
+    work = ST.new_work_dir(spark, "payment_matching")
+    return MA.match_payments(spark, raw_glob(source_dir, "order_headers"), raw_glob(source_dir, "payments"), work)

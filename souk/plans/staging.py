@@ -7,7 +7,7 @@ passes their filter, so repeated raw rows stay repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.sql import title_case_sql
@@ -125,14 +125,20 @@ def payment_is_valid():
     return keys_present(PAYMENT_KEYS) & defined("payment_type")
 
 
+def payment_columns() -> dict[str, Column]:
+    """The typed columns of a payment beside its order id."""
+    return {
+        "payment_seq": to_int("payment_sequential"),
+        "payment_type": normalize_code("payment_type", "lower"),
+        "installments": to_int("payment_installments"),
+        "amount": to_money("payment_value"),
+    }
+
+
 def stg_payments(payments: DataFrame) -> DataFrame:
     """Payments of a known order with a defined type; zero amounts stay."""
     return payments.where(payment_is_valid()).select(
-        to_id("order_id").alias("order_id"),
-        to_int("payment_sequential").alias("payment_seq"),
-        normalize_code("payment_type", "lower").alias("payment_type"),
-        to_int("payment_installments").alias("installments"),
-        to_money("payment_value").alias("amount"),
+        to_id("order_id").alias("order_id"), *[c.alias(name) for name, c in payment_columns().items()]
     )
 
 

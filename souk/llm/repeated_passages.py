@@ -19,11 +19,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from souk.llm.fingerprints import distinct, mix, span_hashes, text_bytes, word_spans
 from souk.llm.storage import read_table, stored, text_key
@@ -149,9 +147,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for row, doc_id, repeats in zip(*(column.to_pylist() for column in batch.columns)):
-                word, n_words, begin, length, sources = np.array([tuple(hit.values()) for hit in repeats]).T
+            found, hits = [], batch.column(2)
+            fields = [hits.values.field(k).to_numpy() for k in range(5)]
+            places = hits.offsets.to_pylist()
+            for row, doc_id, start, stop in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), places, places[1:]):
+                word, n_words, begin, length, sources = (field[start:stop] for field in fields)
                 for first, last in join_repeats(word, n_words, sources, min_words):
                     end = begin[last - 1] + length[last - 1]
                     found.append((row, doc_id, begin[first], end, n_words[first:last].sum(), sources[first]))
@@ -163,17 +163,6 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return found.join(cut.select("row", "text_key"), "row").drop("row").distinct()
 
 
-@F.pandas_udf(T.StringType())
-def _without(text: pd.Series, cuts: pd.Series) -> pd.Series:
-    """Texts without the given character spans, which are in order and apart."""
-    left = []
-    for whole, spans in zip(text, cuts):
-        spans = [] if spans is None else spans
-        begins, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), None]
-        left.append(whole and "".join(whole[begin:end] for begin, end in zip(begins, ends)))
-    return pd.Series(left, dtype=object)
-
-
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the given passages cut from their texts.
 
@@ -188,8 +177,11 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         cuts.hint("merge"), (F.col("doc.doc_id") == F.col("of.doc_id")) & (F.xxhash64("doc.text") == F.col("of.text_key")), "left"
     )
     is_cut = F.col("cuts").isNotNull()
-    # Other texts stay out of Python.
-    cut = joined.withColumn("left", _without(F.when(is_cut, F.col("doc.text")), F.col("cuts")))
+    text = F.col("doc.text")
+    begins = F.concat(F.array(F.lit(0).cast("long")), F.col("cuts.end"))
+    ends = F.concat(F.col("cuts.start"), F.array(F.length(text).cast("long")))
+    between = F.zip_with(begins, ends, lambda begin, end: F.substring(text, (begin + 1).cast("int"), (end - begin).cast("int")))
+    cut = joined.withColumn("left", F.when(is_cut, F.array_join(between, "")))
     new = {"text": F.col("left")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("left").cast(docs.schema["n_chars"].dataType)

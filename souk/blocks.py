@@ -48,8 +48,8 @@ def load_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scan_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the raw layer, then resolve the declared source ``order_headers`` from it."""
-    load_full_refresh(spark, source_dir).collect()
+    """Load the raw table ``order_headers``, then resolve it as a declared source."""
+    catalog.publish_table(Warehouse(spark, source_dir).raw("order_headers"), "order_headers", "raw")
     return catalog.scan_source(spark, "order_headers")
 
 

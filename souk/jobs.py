@@ -7,6 +7,8 @@ store a relation (the marts) write it first and return the stored table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from souk.plans import backlog as BL
 from souk.plans import baskets as B
 from souk.plans import buyers as BU
 from souk.plans import customers as C
+from souk.plans import marts as M
 from souk.plans import models as ML
 from souk.plans import delivery as D
 from souk.plans import documents as DOC
@@ -30,7 +33,7 @@ from souk.sources.catalog import computed_once, publish_table
 from souk.sources.raw import raw_glob
 from souk.streaming import jobs as ST
 from souk.streaming import matching as MA
-from souk.warehouse import Warehouse
+from souk.warehouse import STAGING_RELATIONS, Warehouse
 
 
 def _store_mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -96,7 +99,7 @@ def kpi_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     w = Warehouse(spark, source_dir)
     fact = publish_table(w.order_fact, "order_fact", "marts")
-    return publish_table(w.marts(fact)["kpi_table"], "kpi_table", "marts")
+    return publish_table(M.kpi_table(fact, w.stg_order_items, w.stg_payments, w.stg_products), "kpi_table", "marts")
 
 
 # Data quality.
@@ -108,7 +111,11 @@ def _built(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per check: model, column, check, failures and whether it passed."""
-    return Q.quality_report(_built(spark, source_dir))
+    relations = _built(spark, source_dir)
+    # The views clean raw text anew for each check, so what is checked is kept.
+    with ThreadPoolExecutor() as pool:
+        kept = {name: pool.submit(computed_once, relations[name].select(*Q.checked_columns(name))) for name in STAGING_RELATIONS}
+    return Q.quality_report(relations | {name: result.result() for name, result in kept.items()})
 
 
 def duplicate_key_values(spark: SparkSession, source_dir: str) -> DataFrame:

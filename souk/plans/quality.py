@@ -71,6 +71,13 @@ ACCEPTED_VALUE_CHECKS = (
 REPORT_COLUMNS = ("model", "column_name", "check_name", "failures", "passed")
 
 
+def checked_columns(model: str) -> list[str]:
+    """The columns of a relation that some check reads."""
+    read = [check[:2] for check in (*NOT_NULL_CHECKS, *UNIQUE_CHECKS, *ACCEPTED_VALUE_CHECKS, *RELATIONSHIP_CHECKS)]
+    read += [check[2:] for check in RELATIONSHIP_CHECKS]
+    return sorted({column for name, column in read if name == model})
+
+
 def _stack(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from souk.plans import marts as M
 from souk.plans.marts import MONTHLY_CATEGORY_SALES_SQL
 from souk.plans.views import CLEANING_VIEWS
-from souk.sources.catalog import ensure_layers, publish_lasting_view, publish_table, scan_source
+from souk.sources.catalog import ensure_layers, publish_lasting_view, publish_tables, scan_source
 from souk.sources.raw import RAW_TABLES
 from souk.warehouse import MART_RELATIONS, STAGING_RELATIONS, Warehouse
 
@@ -31,20 +31,12 @@ def refresh_warehouse(warehouse: Warehouse) -> DataFrame:
     """
     spark = warehouse.spark
     ensure_layers(spark)
-    warehouse = Warehouse(spark, raw={t: publish_table(df, t, "raw") for t, df in warehouse.raw_tables().items()})
+    warehouse = Warehouse(spark, raw=publish_tables(warehouse.raw_tables(), "raw"))
     staged = {name: publish_lasting_view(spark, name, CLEANING_VIEWS[name], "staging") for name in STAGING_RELATIONS}
-    stored = {
-        "order_fact": publish_table(warehouse.order_fact, "order_fact", "marts"),
-        "monthly_category_sales": publish_table(warehouse.monthly_category_sales, "monthly_category_sales", "marts"),
-        "payment_mix": publish_table(warehouse.payment_mix, "payment_mix", "marts"),
-    }
+    stored = publish_tables({name: getattr(warehouse, name) for name in ("order_fact", "monthly_category_sales", "payment_mix")}, "marts")
     fact = stored["order_fact"]
-    stored["sales_by_state"] = publish_table(M.sales_by_state(fact), "sales_by_state", "marts")
-    stored["kpi_table"] = publish_table(
-        M.kpi_table(fact, staged["stg_order_items"], staged["stg_payments"], staged["stg_products"]),
-        "kpi_table",
-        "marts",
-    )
+    kpis = M.kpi_table(fact, staged["stg_order_items"], staged["stg_payments"], staged["stg_products"])
+    stored |= publish_tables({"sales_by_state": M.sales_by_state(fact), "kpi_table": kpis}, "marts")
     counts = [
         staged[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit("staging").alias("layer"), F.lit(name).alias("relation"), "row_count"

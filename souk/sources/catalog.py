@@ -2,9 +2,10 @@
 
 Stored tables live in a shared folder (``spark.checkpoint.dir``) so every
 executor of a cluster can reach them.  Each write of a table goes to a new
-folder, over which the table is then registered: readers see either the old
-rows or the new ones, a DataFrame read earlier stays valid, and a stop halfway
-leaves the old table.  Folders of earlier writes stay until their owner
+folder, to which the catalog then points the table in one step: readers see
+either the old rows or the new ones, a DataFrame read earlier stays valid, and
+a stop at any point leaves one of the two.  Only a table whose columns change is
+dropped and created anew.  Folders of earlier writes stay until their owner
 removes them.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,9 +102,22 @@ def publish_table(df: DataFrame, name: str, layer: str | None = None) -> DataFra
     layer = ensure_layer(spark, layer)
     path = f"{table_path(spark, name, layer)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{path}'")
-    return spark.table(f"`{layer}`.`{name}`")
+    table = f"`{layer}`.`{name}`"
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    return spark.table(table)
+
+
+def publish_tables(tables: dict[str, DataFrame], layer: str) -> dict[str, DataFrame]:
+    """Store several tables at once, so that small ones don't wait for each other."""
+    ensure_layer(next(iter(tables.values())).sparkSession, layer)
+    with ThreadPoolExecutor(len(tables)) as pool:
+        stored = {name: pool.submit(publish_table, df, name, layer) for name, df in tables.items()}
+        return {name: result.result() for name, result in stored.items()}
 
 
 def scan_source(spark: SparkSession, entity: str, layer: str = "raw") -> DataFrame:

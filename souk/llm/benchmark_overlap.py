@@ -1,13 +1,14 @@
 """Benchmark passages inside documents, by a prefix-filtered containment join.
 
 An item's windows are its runs of ten words. A document can only hold a
-window if it holds the window's rarest word, so that one word is all that is
-joined (the prefix of a set that must be contained whole). Position and length
-bounds then say where the window would have to lie, and its words are compared
-there one by one. Rarity is counted over all documents.
-
-The prefix words are broadcast in blocks of bounded size, one pass over the
-documents for each, so texts are never shuffled, however many items there are.
+window if it holds the window's rarest word next to the same neighbour, so
+that pair is all that is joined (the prefix of a set that must be contained
+whole). Rarity is counted over all documents. Position and length bounds then
+say where the window would have to lie, and its words are compared there.
+
+Documents are read once for the counts and once for the join, however many
+items there are. A compact filter of the pairs picks the places worth a look,
+and only the few words around such a place are joined, never a whole text.
 """
 
 from __future__ import annotations
@@ -15,14 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.storage import new_folder, read_table, stored, text_key
+from souk.llm.storage import likely_among, read_table, stored, text_key
 
 WINDOW = 10
 # What separates words: all ASCII but letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Windows whose prefix words are broadcast at a time (about 200 bytes each).
-BROADCAST_WINDOWS = 100_000
 
 
 def _pieces(text: str | Column) -> Column:
@@ -61,7 +60,6 @@ def overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFra
     ``begin`` (word number from 0) and ``size`` in words.
     """
     windows = stored(item_windows(items, window), "windows")
-    blocks = max(1, -(-windows.count() // BROADCAST_WINDOWS))
 
     # lower() is fast but also folds other letters; the exact comparison follows.
     vocabulary = windows.select(F.explode("words").alias("w")).select(F.lower("w").alias("token")).distinct()
@@ -75,35 +73,46 @@ def overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFra
         .groupBy("item_id", "words")
         .agg(F.count(F.lit(1)).alias("found"), F.min(F.struct("n", "token", "place")).alias("rare"))
         .where(F.col("found") == F.size("words"))
-        .select("item_id", F.array_join("words", " ").alias("phrase"), F.size("words").alias("n_words"), "rare.token", "rare.place")
+        .select("item_id", "words", F.size("words").alias("n_words"), "rare.place")
+    )
+    # The rarest word and the next one; the last word of a window goes with the one before.
+    first = F.greatest(F.least("place", F.col("n_words") - 2), F.lit(0))
+    prefix = prefix.withColumn("place", first).select(
+        "item_id", F.array_join("words", " ").alias("phrase"), "n_words", "place", _pair("words", F.col("place")).alias("key")
     )
-    prefix = stored(prefix.withColumn("block", F.pmod(F.xxhash64("item_id", "phrase"), F.lit(blocks))), "prefix")
-    path = new_folder(docs.sparkSession, "overlaps")
-    for block in range(blocks):
-        found = _occurrences(docs, prefix.where(F.col("block") == block))
-        found.write.mode("append").parquet(path)
-    return docs.sparkSession.read.schema(found.schema).parquet(path)
+    prefix = stored(prefix, "prefix")
+    found = _occurrences(docs, prefix.where("n_words > 1"), window)
+    single = prefix.where("n_words = 1")
+    return found if single.isEmpty() else found.union(_occurrences(docs, single, 1))
+
 
+def _pair(words: str, at: Column) -> Column:
+    """Hash of the word at ``at`` and the next one, if there is one."""
+    return F.xxhash64(F.lower(F.get(words, at)), F.lower(F.get(words, at + 1)))
 
-def _occurrences(docs: DataFrame, prefix: DataFrame) -> DataFrame:
-    """Where the windows of ``prefix``, few enough to broadcast, occur in ``docs``."""
+
+def _occurrences(docs: DataFrame, prefix: DataFrame, window: int) -> DataFrame:
+    """Where the windows of ``prefix``, of at most ``window`` words, occur in ``docs``."""
     placed = docs.select("doc_id", text_key().alias("text_key"), _pieces("text").alias("pieces")).select(
         "doc_id", "text_key", "pieces", F.posexplode("pieces").alias("at", "w")
     )
-    begin = F.col("at") - F.col("place")
+    key = _pair("pieces", F.col("at")) if window > 1 else F.xxhash64(F.lower("w"), F.lit(None).cast("string"))
     # Only compiled expressions here: then no row with a whole text is built
     # for a word that doesn't match.
-    there = _ascii_lower(F.array_join(F.slice("pieces", begin + 1, F.col("n_words")), " "))
+    likely = likely_among(placed.withColumn("key", key), F.col("key"), prefix.select("key"))
+    before = F.least("at", F.lit(window - 1))
+    places = likely.select(
+        "doc_id", "text_key", "key", before.alias("before"),
+        F.array_join(F.slice("pieces", F.col("at") - before + 1, before + window), " ").alias("around"),
+        # Word numbers count from the first word, after an empty first piece.
+        (F.col("at") - F.when(F.element_at("pieces", 1) == "", 1).otherwise(0)).alias("at"),
+    )
+    skipped = F.col("before") - F.col("place")
+    there = F.slice(F.split("around", " "), F.greatest(skipped, F.lit(0)) + 1, F.col("n_words"))
     return (
-        placed.withColumn("token", F.lower("w"))
-        .join(F.broadcast(prefix), "token")
-        .where((begin >= 0) & (begin + F.col("n_words") <= F.size("pieces")) & (there == F.col("phrase")))
-        .select(
-            "doc_id", "text_key", "item_id",
-            # Word numbers count from the first word, after an empty first piece.
-            (begin - F.when(F.element_at("pieces", 1) == "", 1).otherwise(0)).alias("begin"),
-            F.col("n_words").alias("size"),
-        )
+        places.join(prefix, "key")
+        .where((skipped >= 0) & (_ascii_lower(F.array_join(there, " ")) == F.col("phrase")))
+        .select("doc_id", "text_key", "item_id", (F.col("at") - F.col("place")).alias("begin"), F.col("n_words").alias("size"))
     )
 
 

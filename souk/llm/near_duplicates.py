@@ -26,14 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.fingerprints import BASE, mix, shingle_set
-from souk.llm.storage import read_table, stored
+from souk.llm.storage import likely_among, read_table, stored
 
 # Signature positions; a prime, so that every step below walks all of them.
 POSITIONS = 101
 BANDS, ROWS = 20, 5
 # Members of one block when a bucket is compared in full.
 BLOCK = 256
-SLOTS = 1 << 21
 
 
 def signature(items: np.ndarray, positions: int = POSITIONS) -> np.ndarray:
@@ -176,11 +175,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(members.join(shared, "key"), "members")
 
-    # Most texts share no key. A table of at most SLOTS hashed ids, whatever the
-    # input, keeps them out of the exact join's shuffle.
-    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(SLOTS))
-    slots = members.select(slot("first").alias("slot")).distinct()
-    texts = docs.join(F.broadcast(slots), slot("doc_id") == F.col("slot"), "left_semi")
+    # Most texts share no key and stay out of the exact join's shuffle.
+    texts = likely_among(docs, F.xxhash64("doc_id"), members.select(F.xxhash64("first")))
     texts = texts.join(members.select("first").distinct(), texts["doc_id"].eqNullSafe(F.col("first")), "left_semi")
     sets = stored(texts.select("text").mapInArrow(_sets, "node binary, items binary"), "sets")
 

@@ -283,9 +283,9 @@ def ascii_words(text):
 
 def test_benchmark_overlap_matches_scan(spark, sample, texts):
     items = [(r.item_id, r.text) for r in read_table(spark, sample, "benchmark").collect()]
-    items += [(9001, "Short É item"), (9002, "..."), (9003, None), (9004, "the the the the the the the the the the the")]
+    items += [(9001, "Short É item"), (9002, "..."), (9003, None), (9004, "the the the the the the the the the the the"), (9005, "Qwxyz")]
     long = dict(items)[items[0][0]]
-    rows = [*list(texts.items()), (5001, "x short É ITEM y"), (5002, "short é item"), (5003, None), (5004, "the " * 12), (5005, f"...{long.upper()}!")]
+    rows = [*list(texts.items()), (5001, "x short É ITEM y"), (5002, "short é item"), (5003, None), (5004, "the " * 12), (5005, f"...{long.upper()}!"), (5006, "a qwxyz"), (5007, "QWXYZ")]
     windows = collections.defaultdict(set)
     for item_id, text in items:
         words = ascii_words(text)
@@ -307,19 +307,15 @@ def test_benchmark_overlap_matches_scan(spark, sample, texts):
     assert sum(v[4] for v in want.values()) > 5
 
 
-def test_many_benchmark_windows_are_broadcast_in_blocks(spark, sample, monkeypatch):
+def test_benchmark_windows_too_many_to_broadcast(spark, sample):
     docs, items = read_table(spark, sample, "documents"), read_table(spark, sample, "benchmark")
     want = sorted(benchmark_overlap.overlaps(docs, items).collect())
-    sizes, broadcast = [], F.broadcast
-
-    def counted(df):
-        sizes.append(df.count())
-        return broadcast(df)
-
-    monkeypatch.setattr(F, "broadcast", counted)
-    monkeypatch.setattr(benchmark_overlap, "BROADCAST_WINDOWS", 200)
-    assert sorted(benchmark_overlap.overlaps(docs, items).collect()) == want != []
-    assert len(sizes) > 1 and 0 < max(sizes) < 300
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(benchmark_overlap.overlaps(docs, items).collect()) == want != []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_archive_round_trip(spark):

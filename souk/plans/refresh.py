@@ -32,11 +32,7 @@ def refresh_warehouse(warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     ensure_layers(spark)
     warehouse = Warehouse(spark, raw=publish_tables(warehouse.raw_tables(), "raw"))
-    staged = {name: publish_lasting_view(spark, name, CLEANING_VIEWS[name], "staging") for name in STAGING_RELATIONS}
-    stored = publish_tables({name: getattr(warehouse, name) for name in ("order_fact", "monthly_category_sales", "payment_mix")}, "marts")
-    fact = stored["order_fact"]
-    kpis = M.kpi_table(fact, staged["stg_order_items"], staged["stg_payments"], staged["stg_products"])
-    stored |= publish_tables({"sales_by_state": M.sales_by_state(fact), "kpi_table": kpis}, "marts")
+    staged, stored = build_relations(warehouse)
     counts = [
         staged[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit("staging").alias("layer"), F.lit(name).alias("relation"), "row_count"
@@ -51,6 +47,17 @@ def refresh_warehouse(warehouse: Warehouse) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
+def build_relations(warehouse: Warehouse) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Publish the cleaned views and store the marts over the stored raw tables; both by name."""
+    spark = warehouse.spark
+    staged = {name: publish_lasting_view(spark, name, CLEANING_VIEWS[name], "staging") for name in STAGING_RELATIONS}
+    stored = publish_tables({name: getattr(warehouse, name) for name in ("order_fact", "monthly_category_sales", "payment_mix")}, "marts")
+    fact = stored["order_fact"]
+    kpis = M.kpi_table(fact, staged["stg_order_items"], staged["stg_payments"], staged["stg_products"])
+    stored |= publish_tables({"sales_by_state": M.sales_by_state(fact), "kpi_table": kpis}, "marts")
+    return staged, stored
+
+
 def published(spark: SparkSession) -> dict[str, DataFrame]:
     """The views and stored marts of the last refresh, as any reader finds them."""
     return {name: scan_source(spark, name, "staging") for name in STAGING_RELATIONS} | {

@@ -5,15 +5,17 @@ executor of a cluster can reach them.  Each write of a table goes to a new
 folder, to which the catalog then points the table in one step: readers see
 either the old rows or the new ones, a DataFrame read earlier stays valid, and
 a stop at any point leaves one of the two.  Only a table whose columns change is
-dropped and created anew.  Folders of earlier writes stay until their owner
-removes them.
+dropped and created anew.  Folders of earlier writes stay until
+``remove_replaced`` or, for those of other processes, their owner removes them.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 LAYERS = ("raw", "staging", "marts")
 DEFAULT_LAYER = "staging"
 
+# Table folders that this process wrote. No others are ever removed.
+_written: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder named by ``spark.checkpoint.dir``.
@@ -76,8 +81,22 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     mistakes it for a missing one.
     """
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    exists = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
-    return spark.read.parquet(path) if exists else None
+    return spark.read.parquet(path) if _file_system(spark, place).exists(place) else None
+
+
+def _file_system(spark: SparkSession, place):
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+@contextmanager
+def working_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder in the shared folder that is removed at the end of the block."""
+    path = f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        yield path
+    finally:
+        _file_system(spark, place).delete(place, True)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -101,6 +120,7 @@ def publish_table(df: DataFrame, name: str, layer: str | None = None) -> DataFra
     spark = df.sparkSession
     layer = ensure_layer(spark, layer)
     path = f"{table_path(spark, name, layer)}/{uuid.uuid4().hex}"
+    _written.add(path)
     df.write.parquet(path)
     table = f"`{layer}`.`{name}`"
     if spark.catalog.tableExists(table) and spark.table(table).dtypes == df.dtypes:
@@ -120,6 +140,40 @@ def publish_tables(tables: dict[str, DataFrame], layer: str) -> dict[str, DataFr
         return {name: result.result() for name, result in stored.items()}
 
 
+def stored_tables(spark: SparkSession) -> list[tuple[str, str]]:
+    """Layer and name of every table, not view, of the warehouse layers."""
+    layers = [layer for layer in LAYERS if spark.catalog.databaseExists(layer)]
+    return [
+        (layer, table.name)
+        for layer in layers
+        for table in spark.catalog.listTables(layer)
+        if not table.isTemporary and table.tableType != "VIEW"
+    ]
+
+
+def remove_replaced(spark: SparkSession, name: str, layer: str) -> list[str]:
+    """Remove the folders of ``layer.name`` that this process wrote and has replaced since.
+
+    Returns the other folders of earlier writes, which are left to their owner.
+    """
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{name}`")
+    current = details.where("col_name = 'Location'").first()["data_type"].rstrip("/").rsplit("/", 1)[-1]
+    home = spark._jvm.org.apache.hadoop.fs.Path(table_path(spark, name, layer))
+    files = _file_system(spark, home)
+    left = []
+    for status in files.listStatus(home) if files.exists(home) else []:
+        folder = status.getPath()
+        path = f"{table_path(spark, name, layer)}/{folder.getName()}"
+        if folder.getName() == current:
+            continue
+        if path in _written:
+            files.delete(folder, True)
+            _written.discard(path)
+        else:
+            left.append(path)
+    return left
+
+
 def scan_source(spark: SparkSession, entity: str, layer: str = "raw") -> DataFrame:
     """Resolve a declared source name to its stored raw table."""
     return spark.table(f"`{layer}`.`{entity}`")

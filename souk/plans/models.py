@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.feature import Normalizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,9 @@ HOLDOUT_SUFFIXES = ("c", "d", "e", "f")
 SEGMENTS = 5
 FORECAST_MONTHS = 6
 RECOMMENDATIONS_PER_PERSON = 10
+# Groups of persons with similar taste, and products offered to each group's members.
+TASTES = 64
+PRODUCTS_PER_TASTE = 100
 
 
 def is_holdout(order_id: str = "order_id") -> F.Column:
@@ -220,13 +223,38 @@ def _bought_together(baskets: DataFrame, top: int) -> DataFrame:
     return best.select(F.col("first").alias("item"), F.col("second").alias("near"))
 
 
-def product_recommendations(fact: DataFrame, items: DataFrame, top: int = RECOMMENDATIONS_PER_PERSON) -> DataFrame:
+def _by_taste(model: ALSModel, tastes: int, per_taste: int) -> DataFrame:
+    """``user``, ``item``: the products that fit persons of similar taste best.
+
+    Persons are grouped by the direction of their factors.  Every product is
+    ranked for each group's mean, so the work grows with persons plus
+    products, not with their pairs.
+    """
+    factors = model.userFactors.select(F.col("id").alias("user"), array_to_vector("features").alias("factors"))
+    users = Normalizer(inputCol="factors", outputCol="direction").transform(factors)
+    groups = KMeans(k=tastes, seed=SEED, featuresCol="direction", predictionCol="taste").fit(users)
+    means = [[float(x) for x in center] for center in groups.clusterCenters()]
+    offers = model.itemFactors.select(F.col("id").alias("item"), "features", F.posexplode(F.lit(means)).alias("taste", "mean"))
+    offers = offers.withColumn("fit", sum(F.col("features")[i] * F.col("mean")[i] for i in range(model.rank)))
+    w = Window.partitionBy("taste").orderBy(F.desc("fit"), "item")
+    best = offers.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= per_taste).select("taste", "item")
+    return groups.transform(users).select("user", "taste").join(best, "taste").select("user", "item")
+
+
+def product_recommendations(
+    fact: DataFrame,
+    items: DataFrame,
+    top: int = RECOMMENDATIONS_PER_PERSON,
+    tastes: int = TASTES,
+    per_taste: int = PRODUCTS_PER_TASTE,
+) -> DataFrame:
     """Products each person has not bought yet, ranked by implicit-feedback ALS.
 
     Purchases of all persons form the implicit ratings.  Candidates are the
-    products bought together with a person's own and the most popular ones,
-    as many as the person bought plus ``top``; so everyone gets ``top``
-    products while that many are left, and only candidates are scored.
+    products that fit persons of similar taste, those bought together with a
+    person's own and the most popular ones, as many as the person bought plus
+    ``top``; so everyone gets ``top`` products while that many are left, and
+    only candidates are scored.
     Products are numbered by popularity with a distributed rank.
     """
     lines = (
@@ -262,7 +290,8 @@ def product_recommendations(fact: DataFrame, items: DataFrame, top: int = RECOMM
         "user", F.explode(F.sequence(F.lit(0), F.col("_reach"))).alias("item")
     )
     near = ratings.select("user", "item").join(_bought_together(lines.select("order_id", "item"), top), "item")
-    candidates = popular.union(near.select("user", "near")).distinct().join(ratings, ["user", "item"], "left_anti")
+    offered = popular.union(near.select("user", "near")).union(_by_taste(model, tastes, per_taste))
+    candidates = offered.distinct().join(ratings, ["user", "item"], "left_anti")
     w = Window.partitionBy("user").orderBy(F.col("prediction").desc(), F.col("item").asc())
     best = model.transform(candidates).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return best.join(people, "user").join(products, "item").select(

@@ -66,6 +66,17 @@ def test_segments_and_recommendations(spark, data_dir):
     assert len(forecast) == models.FORECAST_MONTHS
 
 
+def test_recommendations_agree_with_a_full_ranking(spark, data_dir):
+    w = Warehouse(spark, os.path.join(data_dir, "sf0.01"))
+    fact, items = w.order_fact, w.stg_order_items
+    pairs = lambda df: {(r.customer_unique_id, r.product_id) for r in df.collect()}
+    # With every product offered to each taste, all products are ranked for all persons.
+    full = pairs(models.product_recommendations(fact, items, tastes=2, per_taste=1_000_000))
+    found = pairs(models.product_recommendations(fact, items))
+    assert len(found) == len(full)
+    assert len(found & full) >= 0.95 * len(full)
+
+
 def test_complaint_topics_tell_subjects_apart(spark):
     # Comments made up for the test: three subjects, praise, and a word that all hold.
     subjects = ["late delivery weeks waiting carrier", "broken glass box damaged cracked", "refund money invoice charged twice"]

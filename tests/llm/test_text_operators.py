@@ -354,6 +354,20 @@ def test_nearest_neighbours_match_brute_force(spark, monkeypatch):
         assert np.allclose([s for s, _ in found], [s for s, _ in exact[:10]], rtol=1e-12)
 
 
+def test_only_vectors_within_reach_leave_a_tile(spark):
+    rng = np.random.default_rng(8)
+    rows = spark.createDataFrame([(k, rng.normal(size=8).tolist(), 2.0) for k in range(2000)], "vec_id long, embedding array<double>, reach double")
+    vectors = nearest_neighbours.usable(rows).join(rows.select("vec_id", "reach"), "vec_id")
+    block = nearest_neighbours._in_blocks(vectors, 1).toArrow()
+    side = nearest_neighbours.Side({x: block[x][0].as_buffer() for x in nearest_neighbours.SIDE}, 8)
+    exact = np.sqrt(((side.vectors[:, None] - side.vectors) ** 2).sum(axis=2))
+    np.fill_diagonal(exact, np.inf)
+    found = [np.concatenate(x) for x in zip(*nearest_neighbours.within_reach(side, side, 5), strict=True)]
+    assert len(found[0]) == np.minimum((exact <= 2).sum(axis=1), 5).sum()
+    assert np.array_equal(found[2], exact[found[0], found[1]])
+    assert (nearest_neighbours.farthest(side, side, 5).max(axis=1) >= np.sort(exact, axis=1)[:, 4]).all()
+
+
 def area_under_curve(scores, labels):
     order = np.argsort(scores, kind="stable")
     _, inverse, counts = np.unique(np.array(scores)[order], return_inverse=True, return_counts=True)

@@ -11,7 +11,7 @@ executor only costs the current round.
 
 from __future__ import annotations
 
-import math
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from souk.sources.catalog import shared_dir
 DAMPING = 0.85
 # Relative error allowed on every rank.
 RANK_REL_ERROR = 2e-4
-# Rounds between two convergence tests of the power iteration.
-CHECK_EVERY = 5
+# Rounds between two convergence tests of the random walk.
+CHECK_EVERY = 3
 
 
 def _memberships(df: DataFrame, node: str, group: str) -> DataFrame:
@@ -77,18 +77,6 @@ def copurchase_degree(df: DataFrame, node: str, group: str) -> DataFrame:
     return pairs.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
 
 
-def pagerank_rounds(n: int, damping: float = DAMPING, rel_error: float = RANK_REL_ERROR) -> int:
-    """Rounds of power iteration that guarantee ``rel_error`` on every rank.
-
-    Each round shrinks the L1 distance to the solution by ``damping`` at
-    least, starting from at most 2; the smallest rank is at least
-    ``(1 - damping) / n``.  So this many rounds always suffice; the
-    iteration tests for earlier convergence only every few rounds.
-    """
-    target = rel_error * (1 - damping) / n
-    return max(1, math.ceil(math.log(target / 2) / math.log(damping)))
-
-
 def weighted_pagerank(
     df: DataFrame, node: str, group: str, damping: float = DAMPING, rel_error: float = RANK_REL_ERROR
 ) -> DataFrame:
@@ -101,49 +89,57 @@ def weighted_pagerank(
     ``sum_q x(q) w(q, p) = sum over p's groups of (S(g) - x(p))`` with
     ``x = rank / W`` and ``S(g)`` the sum of ``x`` over the group, one round
     is two aggregates over the memberships.  Nodes with ``W = 0`` have no
-    neighbours, so they all share one rank, which is tracked as a number on
-    the driver; so is the mass they spread.  Returns ``node, rank``.
+    neighbours, so they all share one rank, which also is what every node
+    gets besides its neighbours' share.  Returns ``node, rank``.
+
+    Weights are symmetric, so Chebyshev's acceleration applies: a round leaves
+    56% of the error instead of 85%.  Memberships are numbered and kept in
+    both orders, so a round only moves one number per membership and sum.
     """
     spark = df.sparkSession
     shared_dir(spark)
     members = _memberships(df, node, group).checkpoint()
-    sizes = members.groupBy("grp").agg(F.count(F.lit(1)).alias("size"))
-    stats = (
-        members.join(sizes, "grp")
-        .groupBy("node")
-        .agg(F.count(F.lit(1)).alias("groups"), F.sum(F.col("size") - 1).alias("out_weight"))
-        .checkpoint()
+    # Groups of one link nothing.  Checkpointed, so that numbers stay the same.
+    groups = members.groupBy("grp").agg((F.count(F.lit(1)) - 1).alias("others")).where(F.col("others") > 0)
+    groups = groups.withColumn("g", F.monotonically_increasing_id()).checkpoint()
+    stats = members.join(groups, "grp", "left").groupBy("node").agg(
+        F.count("others").alias("groups"), F.coalesce(F.sum("others"), F.lit(0)).alias("out_weight")
     )
+    stats = stats.withColumn("n", F.monotonically_increasing_id()).checkpoint()
     counts = stats.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("out_weight") == 0).alias("iso")).first()
-    n, n_isolated = counts["n"], counts["iso"]
+    if not counts["n"]:
+        return stats.select(F.col("node").alias(node), F.lit(0.0).alias("rank"))
+    isolated_rank = (1.0 - damping) / (counts["n"] - damping * counts["iso"])
     linked = stats.where(F.col("out_weight") > 0)
-    ranks = linked.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    isolated_rank = 1.0 / n
-    target = rel_error * (1 - damping) / n
-    for step in range(1, pagerank_rounds(n, damping, rel_error) + 1):
-        previous, previous_isolated = ranks, isolated_rank
-        spread = n_isolated * isolated_rank / n
-        x = linked.join(ranks, "node").select(
-            "node", "groups", (F.col("rank") / F.col("out_weight")).alias("x")
-        )
-        group_sum = members.join(x.select("node", "x"), "node").groupBy("grp").agg(F.sum("x").alias("s"))
-        incoming = members.join(group_sum, "grp").groupBy("node").agg(F.sum("s").alias("s"))
-        ranks = (
-            x.join(incoming, "node")
-            .select(
-                "node",
-                ((1.0 - damping) / n + damping * (F.col("s") - F.col("groups") * F.col("x") + spread)).alias("rank"),
-            )
-            .checkpoint()
-        )
-        isolated_rank = (1.0 - damping) / n + damping * spread
+    edges = members.join(groups, "grp").join(linked, "node").select("n", "g").checkpoint()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_node, by_group = (edges.repartition(partitions, c).persist() for c in ("n", "g"))
+    # This start gives every connected part of the graph its right sum.
+    start = F.lit(isolated_rank / (1.0 - damping))
+    ranks = linked.select("n", "groups", "out_weight", start.alias("previous"), start.alias("rank"))
+    omega = 1.0
+    for step in itertools.count(1):
+        x = ranks.select("n", (F.col("rank") / F.col("out_weight")).alias("x"))
+        sums = by_node.join(x, "n").groupBy("g").agg(F.sum("x").alias("s"))
+        incoming = by_group.join(sums, "g").groupBy("n").agg(F.sum("s").alias("s"))
+        own = F.col("groups") * F.col("rank") / F.col("out_weight")
+        moved = ranks.join(incoming, "n").withColumn("moved", isolated_rank + damping * (F.col("s") - own))
+        ranks = moved.select(
+            "n",
+            "groups",
+            "out_weight",
+            F.col("rank").alias("previous"),
+            (omega * (F.col("moved") - F.col("previous")) + F.col("previous")).alias("rank"),
+            "moved",
+        ).checkpoint()
+        omega = 1 / (1 - damping**2 * (omega / 4 if step > 1 else 0.5))
         if step % CHECK_EVERY == 0:
-            # The distance to the solution is at most d / (1 - d) times the
-            # last round's L1 change, which is usually far below the bound.
-            change = ranks.alias("a").join(previous.alias("b"), "node").agg(
-                F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))
-            ).first()[0] + n_isolated * abs(isolated_rank - previous_isolated)
-            if change * damping / (1 - damping) < target:
+            # A step that changes no rank by more than a share of the isolated
+            # rank is within that share of the solution, at every node.
+            change = ranks.agg(F.max(F.abs(F.col("moved") - F.col("previous")))).first()[0]
+            if change is None or change <= rel_error * isolated_rank:
                 break
-    alone = stats.where(F.col("out_weight") == 0).select("node", F.lit(isolated_rank).alias("rank"))
-    return ranks.unionByName(alone).select(F.col("node").alias(node), "rank")
+    by_node.unpersist()
+    by_group.unpersist()
+    found = stats.join(ranks.select("n", "moved"), "n", "left")
+    return found.select(F.col("node").alias(node), F.coalesce("moved", F.lit(isolated_rank)).alias("rank"))

@@ -86,3 +86,21 @@ def test_components_of_a_long_chain(spark):
     ).select("order_id", F.lpad(F.col("p").cast("string"), 6, "0").alias("product_id"))
     got = connected_components(df, "product_id", "order_id").collect()
     assert len(got) == 201 and {r.component for r in got} == {"000000"}
+
+
+def test_rank_of_a_long_chain_needs_few_rounds(spark, monkeypatch):
+    from souk.operators.graph import weighted_pagerank
+
+    # A made-up chain of 60 products; order i holds products i and i+1, and product 99 is bought alone.
+    rows = [(i, p) for i in range(59) for p in (i, i + 1)] + [(100, 99)]
+    frame = type(spark.range(1))
+    written, checkpoint = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: written.append(1) or checkpoint(df, *a))
+    got = {r.p: r.rank for r in weighted_pagerank(spark.createDataFrame(rows, "o int, p int"), "p", "o").collect()}
+    w = np.zeros((61, 61))
+    for i in range(59):
+        w[i, i + 1] = w[i + 1, i] = 1
+    walk = np.vstack([w[:60] / w[:60].sum(axis=1)[:, None], np.full((1, 61), 1 / 61)])
+    exact = np.linalg.solve(np.eye(61) - 0.85 * walk.T, np.full(61, 0.15 / 61))
+    assert np.allclose([got[p] for p in [*range(60), 99]], exact, rtol=2e-4)
+    assert len(written) <= 25

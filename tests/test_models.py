@@ -77,6 +77,17 @@ def test_recommendations_agree_with_a_full_ranking(spark, data_dir):
     assert len(found & full) >= 0.95 * len(full)
 
 
+def test_only_products_from_shared_orders_are_joined_to_persons(spark, data_dir, monkeypatch):
+    w = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    scored, transform = [], models.ALSModel.transform
+    monkeypatch.setattr(models.ALSModel, "transform", lambda model, df: scored.append(df) or transform(model, df))
+    found = models.product_recommendations(w.order_fact, w.stg_order_items)
+    bought = w.order_fact.join(w.stg_order_items.select("order_id", "product_id"), "order_id").select("customer_unique_id", "product_id")
+    # Popular products and those for a taste are scored in place.
+    assert found.count() > 0
+    assert scored[0].count() <= models.RECOMMENDATIONS_PER_PERSON * bought.distinct().count()
+
+
 def test_complaint_topics_tell_subjects_apart(spark):
     # Comments made up for the test: three subjects, praise, and a word that all hold.
     subjects = ["late delivery weeks waiting carrier", "broken glass box damaged cracked", "refund money invoice charged twice"]

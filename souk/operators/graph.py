@@ -21,7 +21,7 @@ from souk.sources.catalog import shared_dir
 
 DAMPING = 0.85
 # Relative error allowed on every rank.
-RANK_REL_ERROR = 2e-4
+RANK_REL_ERROR = 1e-7
 # Rounds between two convergence tests of the random walk.
 CHECK_EVERY = 3
 

@@ -96,7 +96,7 @@ def test_rank_of_a_long_chain_needs_few_rounds(spark, monkeypatch):
     frame = type(spark.range(1))
     written, checkpoint = [], frame.checkpoint
     monkeypatch.setattr(frame, "checkpoint", lambda df, *a: written.append(1) or checkpoint(df, *a))
-    got = {r.p: r.rank for r in weighted_pagerank(spark.createDataFrame(rows, "o int, p int"), "p", "o").collect()}
+    got = {r.p: r.rank for r in weighted_pagerank(spark.createDataFrame(rows, "o int, p int"), "p", "o", rel_error=2e-4).collect()}
     w = np.zeros((61, 61))
     for i in range(59):
         w[i, i + 1] = w[i + 1, i] = 1

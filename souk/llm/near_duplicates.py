@@ -177,7 +177,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     # Most texts share no key and stay out of the exact join's shuffle.
     texts = likely_among(docs, F.xxhash64("doc_id"), members.select(F.xxhash64("first")))
-    texts = texts.join(members.select("first").distinct(), texts["doc_id"].eqNullSafe(F.col("first")), "left_semi")
+    # An inner join: Spark would run a semi join first, on all texts.
+    texts = texts.join(members.select("first").distinct(), texts["doc_id"].eqNullSafe(F.col("first")))
     sets = stored(texts.select("text").mapInArrow(_sets, "node binary, items binary"), "sets")
 
     rank = members.groupBy("node").agg(F.sum("size").alias("weight"))

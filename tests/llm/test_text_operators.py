@@ -368,6 +368,21 @@ def test_only_vectors_within_reach_leave_a_tile(spark):
     assert (nearest_neighbours.farthest(side, side, 5).max(axis=1) >= np.sort(exact, axis=1)[:, 4]).all()
 
 
+def test_near_duplicates_shuffle_only_likely_texts(spark, sample, monkeypatch):
+    plans = {}
+    keep = near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, name: plans.setdefault(name, df) and keep(df, name))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near_duplicates.near_duplicate_groups(spark, sample)
+        plan = plans["sets"]._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The exact join comes first in the plan's tree, so it runs after the bitmap filter.
+    assert [("getbit" in line) for line in plan.splitlines() if "Join" in line][:2] == [False, True]
+
+
 def area_under_curve(scores, labels):
     order = np.argsort(scores, kind="stable")
     _, inverse, counts = np.unique(np.array(scores)[order], return_inverse=True, return_counts=True)

@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 VOCABULARY = "word_bpe_49k.json"
 # Distinct words remembered per worker process. When so many are new, those not
-# seen since the last time are forgotten.
-REMEMBERED = 700_000
+# seen since the last time are forgotten. Workers stay alive for later jobs, and
+# this memory with them: up to about 70 MB.
+REMEMBERED = 200_000
+# Longer runs hardly recur and are not remembered. Languages written without
+# spaces have whole paragraphs in one run.
+LONGEST = 64
 PUNCTUATION = ".,;:!?*%$&#|)"
 # Up to here, letters have one composed form and one lower-case letter each.
 LAST_LATIN = "\u024f"
@@ -33,7 +36,12 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.bytes_as_letters = ByteLevel(add_prefix_space=False, use_regex=False)
+        # Taken once: each access to ``tokenizer.model`` makes a new object.
+        self.model = self.tokenizer.model
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        # Some of these letters have a lower-case form beyond the last one.
+        lower = "".join(map(chr, range(0x80, ord(LAST_LATIN) + 1))).lower()
+        self.bytes_as_letters = {ord(letter): spell(letter)[0][0] for letter in lower}
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -49,23 +57,25 @@ class WordEncoder:
         if text.isalpha() and max(text) <= LAST_LATIN and len(lower := text.lower()) == len(text):
             # A run of letters is one unit of the vocabulary's merge rules.
             if not lower.isascii():
-                lower = self.bytes_as_letters.pre_tokenize_str(lower)[0][0]
-            ids = [token.id for token in self.tokenizer.model.tokenize(lower)]
+                lower = lower.translate(self.bytes_as_letters)
+            ids = [token.id for token in self.model.tokenize(lower)]
         else:
             stem = text.rstrip(PUNCTUATION)
             if stem != text and stem.isalpha() and max(stem) <= LAST_LATIN:
                 size = len(stem.encode())
-                return self.lookup(word[:size]) + self.lookup(word[size:])
+                return self.lookup(word[:size], remember=False) + self.lookup(word[size:])
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return b"".join([token_id.to_bytes(4, "little") for token_id in ids])
 
-    def lookup(self, word: bytes) -> bytes:
+    def lookup(self, word: bytes, remember: bool = True) -> bytes:
         ids = self.known.get(word)
         if ids is None:
-            if len(self.known) >= REMEMBERED:
-                self.older, self.known = self.known, {}
             ids = self.older.get(word)
-            ids = self.known[word] = self._word(word) if ids is None else ids
+            ids = self._word(word) if ids is None else ids
+            if remember and len(word) <= LONGEST:
+                if len(self.known) >= REMEMBERED:
+                    self.older, self.known = self.known, {}
+                self.known[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import re
+import sys
 import zlib
 
 import numpy as np
@@ -188,11 +189,26 @@ ODD_TEXTS = [None, "", "  \n", "it's o'clock, DON'T!", "a.'s b—c x,—y é, é
 
 def test_word_encoder_equals_the_library(texts, tokenizer):
     encoder = token_ids.WordEncoder(token_ids.default_tokenizer())
-    for text in [*ODD_TEXTS, *list(texts.values())[:150]]:
+    letters = [f"{chr(code)} a{chr(code)}b" for code in range(0xA1, 0x260)]
+    for text in [*ODD_TEXTS, *letters, *list(texts.values())[:150]]:
         want = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, text
 
 
+def test_word_encoder_stays_small(tokenizer):
+    encoder = token_ids.WordEncoder(token_ids.default_tokenizer())
+    # Made up: long texts without spaces, then more different words than are worth keeping.
+    for k in range(50):
+        text = f"{k}日本語の文章には空白がない。" * 100
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(map(len, encoder.known)) < 10_000
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    for a in letters:
+        encoder.encode(" ".join(a + b + c + d + "é." for b in letters for c in letters for d in letters))
+    held = [*encoder.known.items(), *encoder.older.items()]
+    assert sum(sys.getsizeof(x) for pair in held for x in pair) < 50_000_000
+
+
 def test_packing_places_every_token_once(spark, sample, texts, tokenizer):
     rows = packing.packed_documents(spark, sample).collect()
     by_doc, by_sequence = collections.defaultdict(list), collections.defaultdict(list)

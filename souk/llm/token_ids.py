@@ -1,14 +1,20 @@
 """Token ids of whole texts, exactly as the tokenizers library gives them.
 
-Words recur, so each distinct word goes through the library once per worker
-and its ids are looked up from then on. Words are runs between ASCII white
-space, where the tokenizer drops the white space and never joins across it.
+Words recur, so texts are encoded several at a time, each distinct word of
+theirs once, and workers remember the ids of words. Words are runs between
+ASCII white space, where the tokenizer drops the white space and never joins
+across it.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -20,7 +26,9 @@ REMEMBERED = 200_000
 # Longer runs hardly recur and are not remembered. Languages written without
 # spaces have whole paragraphs in one run.
 LONGEST = 64
-PUNCTUATION = ".,;:!?*%$&#|)"
+PUNCTUATION = b".,;:!?*%$&#|)"
+# Bytes of text encoded at a time, or one text if that is longer.
+AT_ONCE = 1 << 22
 # Up to here, letters have one composed form and one lower-case letter each.
 LAST_LATIN = "\u024f"
 
@@ -52,36 +60,62 @@ class WordEncoder:
             _encoders[path] = cls(path)
         return _encoders[path]
 
-    def _word(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if text.isalpha() and max(text) <= LAST_LATIN and len(lower := text.lower()) == len(text):
-            # A run of letters is one unit of the vocabulary's merge rules.
-            if not lower.isascii():
-                lower = lower.translate(self.bytes_as_letters)
-            ids = [token.id for token in self.model.tokenize(lower)]
-        else:
-            stem = text.rstrip(PUNCTUATION)
-            if stem != text and stem.isalpha() and max(stem) <= LAST_LATIN:
-                size = len(stem.encode())
-                return self.lookup(word[:size], remember=False) + self.lookup(word[size:])
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([token_id.to_bytes(4, "little") for token_id in ids])
-
-    def lookup(self, word: bytes, remember: bool = True) -> bytes:
-        ids = self.known.get(word)
+    def _kept(self, key: bytes) -> bytes | None:
+        ids = self.known.get(key)
+        if ids is None and (ids := self.older.get(key)) is not None:
+            self._keep(key, ids)
+        return ids
+
+    def _keep(self, key: bytes, ids: bytes) -> None:
+        if len(key) <= LONGEST:
+            if len(self.known) >= REMEMBERED:
+                self.older, self.known = self.known, {}
+            self.known[key] = ids
+
+    def _letters(self, text: str) -> bytes | None:
+        """Ids of a run of letters, which is one unit of the vocabulary's merge rules; None for other texts."""
+        if not text.isalpha() or not (text.isascii() or max(text) <= LAST_LATIN) or len(lower := text.lower()) != len(text):
+            return None
+        if not lower.isascii():
+            lower = lower.translate(self.bytes_as_letters)
+        return array("I", [token.id for token in self.model.tokenize(lower)]).tobytes()
+
+    def lookup(self, word: bytes) -> bytes:
+        """Ids of a word.
+
+        Runs of letters are remembered without capitals and the punctuation
+        behind them, other words whole and with a space, so that neither is
+        taken for the other.
+        """
+        stem = word.rstrip(PUNCTUATION)
+        key = stem.lower()
+        ids = self.known.get(key) or self._kept(key)
+        if ids is None and (ids := self._letters(stem.decode("utf-8", "replace"))) is not None:
+            self._keep(key, ids)
+        if ids is not None:
+            return ids if len(stem) == len(word) else ids + self._other(word[len(stem) :])
+        return self._other(word)
+
+    def _other(self, word: bytes) -> bytes:
+        ids = self._kept(word + b" ")
         if ids is None:
-            ids = self.older.get(word)
-            ids = self._word(word) if ids is None else ids
-            if remember and len(word) <= LONGEST:
-                if len(self.known) >= REMEMBERED:
-                    self.older, self.known = self.known, {}
-                self.known[word] = ids
+            ids = array("I", self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
+            self._keep(word + b" ", ids)
         return ids
 
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; NULL has none."""
+        texts = texts.fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        starts = np.unique(ends // AT_ONCE, return_index=True)[1].tolist()
+        for start, end in zip(starts, [*starts[1:], len(texts)], strict=True):
+            words = pc.ascii_split_whitespace(texts[start:end])
+            each = words.flatten().dictionary_encode()
+            distinct = each.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+            ids = pa.array([self.lookup(word) for word in distinct], pa.large_binary()).take(each.indices)
+            joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", pa.large_binary()))
+            yield from joined.to_pylist()
+
     def encode(self, text: str | None) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers; NULL has none."""
-        words = (text or "").encode("utf-8", "replace").split()
-        try:
-            return b"".join([self.known[word] for word in words])
-        except KeyError:
-            return b"".join([self.lookup(word) for word in words])
+        """Ids of one text, as ``encode_all`` gives them."""
+        return next(self.encode_all(pa.array([text], pa.string())))

@@ -49,7 +49,7 @@ class WaveletMatrix:
         for bit in range(bits - 1, -1, -1):
             ones = (ids & (1 << bit)) != 0
             planes.append(np.packbits(ones))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -71,9 +71,10 @@ class WaveletMatrix:
         for bit, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane, count=self.n).view(bool)
             zeros = self.n - int(np.count_nonzero(ones))
+            found[zeros:] |= found.dtype.type(1 << bit)
             before = np.empty_like(found)
-            before[~ones] = found[:zeros]
-            before[ones] = found[zeros:] | found.dtype.type(1 << bit)
+            before[np.flatnonzero(~ones)] = found[:zeros]
+            before[np.flatnonzero(ones)] = found[zeros:]
             found = before
         return found
 
@@ -162,10 +163,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, kinds, strict=True)], names)
 
         for batch in batches:
-            for k, text in enumerate(batch.column(1)):
-                part = batch.column(2)[k].as_py()
-                doc_ids.append(batch.column(0)[k].as_py())
-                parts.append(encoder.encode(text.as_py()) + end)
+            for doc_id, ids, part in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1)), batch.column(2).to_pylist(), strict=True):
+                doc_ids.append(doc_id)
+                parts.append(ids + end)
                 size += len(parts[-1]) // 4
                 if size >= shard_tokens:
                     yield close()

@@ -8,6 +8,7 @@ import sys
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -209,6 +210,24 @@ def test_word_encoder_stays_small(tokenizer):
     assert sum(sys.getsizeof(x) for pair in held for x in pair) < 50_000_000
 
 
+def test_a_word_is_tokenized_once_whatever_its_capitals_and_punctuation(tokenizer, monkeypatch):
+    encoder = token_ids.WordEncoder(token_ids.default_tokenizer())
+    seen, model = [], encoder.model
+
+    class Counting:
+        def tokenize(self, word):
+            seen.append(word)
+            return model.tokenize(word)
+
+    monkeypatch.setattr(encoder, "model", Counting())
+    # Made up: one word in several forms, and odd words that end like it.
+    texts = ["Zorgle, zorgle. ZORGLE!", None, "", " zorgle zorgle?! x—zorgle, x—. x— x—, İ. İ ", "zorgle*** 12.5% 12.5"]
+    monkeypatch.setattr(token_ids, "AT_ONCE", 30)
+    for ids, text in zip(encoder.encode_all(pa.array(texts)), texts, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
+    assert seen.count("zorgle") == 1
+
+
 def test_packing_places_every_token_once(spark, sample, texts, tokenizer):
     rows = packing.packed_documents(spark, sample).collect()
     by_doc, by_sequence = collections.defaultdict(list), collections.defaultdict(list)

@@ -156,8 +156,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, unit: int = UNIT, bundle:
     offsets = counts.select("_size", "_slice", before.alias("_before"))
 
     histogram = {row["_size"]: row["n"] for row in sized.groupBy("_size").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = plan(histogram, room)
-    places = spark.createDataFrame(rows, "_size int, _low long, _high long, _each long, _first long")
+    columns = np.array(plan(histogram, room), np.int64).reshape(-1, 5).T
+    # From an Arrow table, which executors read without Python workers; from tuples they would start more of them.
+    places = spark.createDataFrame(pa.table(list(columns), names=["_size", "_low", "_high", "_each", "_first"]))
+    places = places.withColumn("_size", F.col("_size").cast("int"))
 
     within = Window.partitionBy("_size", "_slice").orderBy("_bundle")
     ranked = sized.withColumn("_n", F.row_number().over(within)).join(offsets, ["_size", "_slice"])

@@ -105,16 +105,18 @@ class WordEncoder:
 
     def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; NULL has none."""
-        texts = texts.fill_null("")
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         starts = np.unique(ends // AT_ONCE, return_index=True)[1].tolist()
         for start, end in zip(starts, [*starts[1:], len(texts)], strict=True):
-            words = pc.ascii_split_whitespace(texts[start:end])
+            words = pc.ascii_split_whitespace(texts[start:end].fill_null(""))
             each = words.flatten().dictionary_encode()
             distinct = each.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
             ids = pa.array([self.lookup(word) for word in distinct], pa.large_binary()).take(each.indices)
-            joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", pa.large_binary()))
-            yield from joined.to_pylist()
+            joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
+            del words, each, distinct, ids
+            yield from joined
+        # Arrow holds on to freed memory, and workers stay alive for later jobs.
+        pa.default_memory_pool().release_unused()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text, as ``encode_all`` gives them."""

@@ -37,6 +37,8 @@ CONTEXT = 16
 PENALTY = 1.0
 # Training sequences whose messages are held at a time.
 BLOCK = 4_000
+# Rows that filtering returns at a time, so that texts aren't all held twice.
+RETURNED = 500
 
 NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -282,8 +284,10 @@ def without_toxic(docs: DataFrame, model: ToxicModel, threshold: float = 0.5) ->
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            clean = [document_score(model, text.as_py())[0] < threshold for text in batch.column(at)]
-            yield batch.filter(pa.array(clean, pa.bool_()))
+            for start in range(0, batch.num_rows, RETURNED):
+                part = batch.slice(start, RETURNED)
+                clean = [document_score(model, text.as_py())[0] < threshold for text in part.column(at)]
+                yield part.filter(pa.array(clean, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -210,6 +210,15 @@ def test_word_encoder_stays_small(tokenizer):
     assert sum(sys.getsizeof(x) for pair in held for x in pair) < 50_000_000
 
 
+def test_encoding_holds_no_second_copy_of_all_texts(monkeypatch):
+    encoder = token_ids.WordEncoder(token_ids.default_tokenizer())
+    monkeypatch.setattr(token_ids, "AT_ONCE", 1 << 16)
+    texts = pa.array([None, *["some words " * 1000] * 1000])
+    before = pa.total_allocated_bytes()
+    most = max(pa.total_allocated_bytes() - before for _ in encoder.encode_all(texts))
+    assert most < texts.nbytes / 4
+
+
 def test_a_word_is_tokenized_once_whatever_its_capitals_and_punctuation(tokenizer, monkeypatch):
     encoder = token_ids.WordEncoder(token_ids.default_tokenizer())
     seen, model = [], encoder.model
@@ -228,6 +237,11 @@ def test_a_word_is_tokenized_once_whatever_its_capitals_and_punctuation(tokenize
     assert seen.count("zorgle") == 1
 
 
+def test_packing_starts_no_python_workers_for_its_plan(spark):
+    pieces = spark.range(50).selectExpr("id AS doc_id", "0L AS start", "id * 80 + 1 AS length")
+    assert "ExistingRDD" not in packing.pack(pieces)._jdf.queryExecution().toString()
+
+
 def test_packing_places_every_token_once(spark, sample, texts, tokenizer):
     rows = packing.packed_documents(spark, sample).collect()
     by_doc, by_sequence = collections.defaultdict(list), collections.defaultdict(list)
